@@ -42,6 +42,7 @@ OUTCOME_COLUMNS = ["file_name", "status", "patient_id", "patient_added",
 @dataclass
 class IngestPlan:
     """Lazy pieces of one ingest run, all derived from one checkpointed parse."""
+
     pending: DataFrame        # file_name
     parsed: DataFrame         # latest parse of each landed pending name
     outcomes: DataFrame       # OUTCOME_COLUMNS
@@ -56,37 +57,24 @@ def _max_id(table: DataFrame):
     return table.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
 
 
-def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
-                load_time: dt.datetime, names: DataFrame | None = None,
-                order_cols: tuple[str, ...] = ("file_name",)) -> IngestPlan:
-    """Build the lazy outputs of one ingest run over the store's current state.
+def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
+                   order_cols: tuple[str, ...] = ("file_name",), commits=None):
+    """Rows that ``ok`` files (one parsed row per file) add to the store.
 
-    ``names`` optionally restricts the run to some pending names (bounded
-    batches).  ``order_cols`` set the file order used for "first file wins"
-    and for numbering facts (file name by default).
+    Returns (patients, conditions, medications, ledger, added_files).
+    Patients: NULL ids always, other ids only if neither stored nor seen in
+    an earlier file (by ``order_cols``).  Facts: ids continue after the
+    stored maximum, in (file order, entry position).
     """
-    spark = store.spark
-    configure(spark)
-    ensure_checkpoint_dir(spark)
-    commits = store.commits()
-    ledger_now = store.read("processed_files", commits)
-    pending = pending_files(file_manifest(listing), ledger_now)
-    if names is not None:
-        pending = pending.join(names.select("file_name"), "file_name", "left_semi")
-    pending = pending.checkpoint(eager=True)
-
-    parsed = with_fact_counts(latest_parsed(landed, pending)).checkpoint(eager=True)
+    commits = store.commits() if commits is None else commits
     ts = F.lit(load_time).cast("timestamp")
-
-    ok = parsed.where(F.col("status") == F.lit("ok"))
     incoming = ok.select("file_name", *[c for c in order_cols if c != "file_name"],
                          F.col("owner_id").alias("patient_id"),
                          F.col("owner_gender").alias("gender"))
     order_col = "file_name" if tuple(order_cols) == ("file_name",) else "_order"
     if order_col == "_order":
         incoming = incoming.withColumn("_order", F.struct(*order_cols))
-    stored_patients = store.read("patients", commits)
-    added = new_patients(incoming, stored_patients, order_col)
+    added = new_patients(incoming, store.read("patients", commits), order_col)
     added_files = added.select("file_name", F.lit(True).alias("patient_added"))
 
     # Fact ids: stored maximum + facts in earlier files + rank within the file.
@@ -102,10 +90,36 @@ def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
             numbered.select("file_name", "owner_id", "entries", before_col), kind, text_col,
             keep=(before_col,))
         return (rows.select((base + F.col(before_col) + F.col("fact_index") + F.lit(1)).cast("long").alias("id"),
-                        "patient_id", text_col, ts.alias("data_inclusao"), "file_name", "position"))
+                            "patient_id", text_col, ts.alias("data_inclusao"), "file_name", "position"))
+
+    return (added.select("patient_id", "gender", "file_name", ts.alias("data_inclusao")),
+            facts("condition", "condition_text", "conditions_found_before", base_cond),
+            facts("medication", "medication_text", "medications_found_before", base_med),
+            ok.select("file_name", ts.alias("data_inclusao")),
+            added_files)
+
 
-    conditions = facts("condition", "condition_text", "conditions_found_before", base_cond)
-    medications = facts("medication", "medication_text", "medications_found_before", base_med)
+def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
+                load_time: dt.datetime, names: DataFrame | None = None) -> IngestPlan:
+    """Build the lazy outputs of one ingest run over the store's current state.
+
+    ``names`` optionally restricts the run to some pending names (bounded
+    batches).
+    """
+    spark = store.spark
+    configure(spark)
+    ensure_checkpoint_dir(spark)
+    commits = store.commits()
+    ledger_now = store.read("processed_files", commits)
+    pending = pending_files(file_manifest(listing), ledger_now)
+    if names is not None:
+        pending = pending.join(names.select("file_name"), "file_name", "left_semi")
+    pending = pending.checkpoint(eager=True)
+
+    parsed = with_fact_counts(latest_parsed(landed, pending)).checkpoint(eager=True)
+    ok = parsed.where(F.col("status") == F.lit("ok"))
+    patients, conditions, medications, ledger, added_files = merge_ok_files(
+        store, ok, load_time, ("file_name",), commits)
 
     outcomes = (pending.join(parsed.select("file_name", "status", "owner_id",
                                            "conditions_found", "medications_found"),
@@ -121,13 +135,23 @@ def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
         F.when(is_ok, F.col("medications_found")).otherwise(F.lit(0)).cast("long").alias("medications_added"))
 
     return IngestPlan(
-        pending=pending, parsed=parsed, outcomes=outcomes,
-        patients=added.select("patient_id", "gender", "file_name", ts.alias("data_inclusao")),
-        conditions=conditions, medications=medications,
-        ledger=ok.select("file_name", ts.alias("data_inclusao")),
+        pending=pending, parsed=parsed, outcomes=outcomes, patients=patients,
+        conditions=conditions, medications=medications, ledger=ledger,
         rejects=parsed.where(~is_ok).select("file_name", "fetched_at", "reason", "size_bytes"))
 
 
+def write_core_batches(store: TableStore, run_id: str, tables: dict[str, DataFrame],
+                       on_write: Callable[[str], None] | None = None) -> None:
+    """Write patients, conditions, medications and then the ledger; commit them together."""
+    entries = []
+    for name in ("patients", "conditions", "medications", "processed_files"):
+        store.write_batch(name, tables[name], run_id)
+        entries.append((name, run_id, "append"))
+        if on_write:
+            on_write(name)
+    store.commit(run_id, entries)
+
+
 def write_quarantine(store: TableStore, plan: IngestPlan, landed: DataFrame, batch: str) -> None:
     """Copy each rejected file's bytes and reason to ``<work>/quarantine/batch=<id>``."""
     keys = plan.rejects.select("file_name", "fetched_at", "reason")
@@ -139,7 +163,7 @@ def write_quarantine(store: TableStore, plan: IngestPlan, landed: DataFrame, bat
 
 def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
                load_time: dt.datetime, names: DataFrame | None = None,
-               order_cols: tuple[str, ...] = ("file_name",), run_id: str | None = None,
+               run_id: str | None = None,
                on_write: Callable[[str], None] | None = None) -> DataFrame:
     """Ingest pending files into ``store`` and return one outcome row per pending name.
 
@@ -150,7 +174,7 @@ def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
     run_id = run_id or uuid.uuid4().hex
     if run_id in store.committed_runs():
         raise ValueError(f"run {run_id} is already committed")
-    plan = plan_ingest(store, listing, landed, load_time, names, order_cols)
+    plan = plan_ingest(store, listing, landed, load_time, names)
     result_path = f"{store.work_dir}/runs/{run_id}/outcomes"
     plan.outcomes.write.mode("overwrite").parquet(result_path)
     outcomes = spark.read.parquet(result_path)
@@ -160,14 +184,9 @@ def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
     if on_write:
         on_write("quarantine")
     if ingested:
-        entries = []
-        for name, df in (("patients", plan.patients), ("conditions", plan.conditions),
-                         ("medications", plan.medications), ("processed_files", plan.ledger)):
-            store.write_batch(name, df, run_id)
-            entries.append((name, run_id, "append"))
-            if on_write:
-                on_write(name)
-        store.commit(run_id, entries)
+        write_core_batches(store, run_id, {"patients": plan.patients, "conditions": plan.conditions,
+                                           "medications": plan.medications,
+                                           "processed_files": plan.ledger}, on_write)
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
