@@ -56,53 +56,91 @@ def _string_or_null(v: Column) -> Column:
     return F.when(_is_string(v), F.variant_get(v, "$", "string"))
 
 
-def _label(holder: Column):
-    """Raw text of a code-like object and whether the object or its text is malformed.
+# Spark does not share repeated sub-expressions inside a lambda, so the
+# per-entry work is split into stages where every Variant cast happens once
+# per entry and later stages only read struct fields.
 
-    ``holder`` is the Variant of ``code`` or ``medicationCodeableConcept``
-    (SQL NULL when the key is absent).  Malformed: present but not an
-    object, or holding a ``text`` that is not a string (JSON null included).
-    """
-    obj = F.try_variant_get(holder, "$", "struct<text: variant>")
-    text = obj.getField("text")
-    malformed = holder.isNotNull() & (obj.isNull() | (text.isNotNull() & ~_is_string(text)))
-    return _string_or_null(text), malformed
-
-
-def _entry(x: Column, i: Column) -> Column:
-    """Fields of one ``entry`` element, as a struct."""
-    ent = F.try_variant_get(x, "$", "struct<resource: variant>")
-    res_v = ent.getField("resource")
-    res = F.try_variant_get(res_v, "$", RESOURCE_FIELDS)
-    bad_shape = ent.isNull() | (res_v.isNotNull() & res.isNull())
-    rtype = _string_or_null(res.getField("resourceType"))
+def _stage_object(x: Column, i: Column) -> Column:
+    """Entry element -> the element as an object (NULL if it is not one)."""
+    return F.struct(i.cast("int").alias("position"),
+                    F.try_variant_get(x, "$", "struct<resource: variant>").alias("obj"))
+
+
+def _stage_resource(e: Column) -> Column:
+    """Entry object -> its resource cast to the fields the loader reads."""
+    res_v = e.getField("obj").getField("resource")
+    return F.struct(e.getField("position").alias("position"),
+                    e.getField("obj").isNull().alias("not_object"),
+                    res_v.isNotNull().alias("resource_present"),
+                    F.try_variant_get(res_v, "$", RESOURCE_FIELDS).alias("res"))
+
+
+def _stage_fields(e: Column) -> Column:
+    """Resource fields -> type tag, label holders and patient fields."""
+    res = e.getField("res")
+    rtype_v = res.getField("resourceType")
+    return F.struct(
+        e.getField("position").alias("position"),
+        (e.getField("not_object") | (e.getField("resource_present") & res.isNull())).alias("bad_shape"),
+        F.schema_of_variant(rtype_v).alias("rtype_schema"),
+        F.variant_get(rtype_v, "$", "string").alias("rtype_text"),
+        res.getField("code").isNotNull().alias("code_present"),
+        F.try_variant_get(res.getField("code"), "$", "struct<text: variant>").alias("code"),
+        res.getField("medicationCodeableConcept").isNotNull().alias("med_present"),
+        F.try_variant_get(res.getField("medicationCodeableConcept"), "$",
+                          "struct<text: variant>").alias("med"),
+        res.getField("id").alias("id_v"),
+        res.getField("gender").alias("gender_v"))
+
+
+def _stage_label(e: Column) -> Column:
+    """Pick the label holder by type and read the patient fields."""
+    rtype = F.when(e.getField("rtype_schema") == F.lit("STRING"), e.getField("rtype_text"))
     is_patient = F.coalesce(rtype == F.lit(PATIENT), F.lit(False))
     is_condition = F.coalesce(rtype == F.lit(CONDITION), F.lit(False))
     is_medication = F.coalesce(rtype == F.lit(MEDICATION_REQUEST), F.lit(False))
-    cond_text, cond_bad = _label(res.getField("code"))
-    med_text, med_bad = _label(res.getField("medicationCodeableConcept"))
-    id_v = res.getField("id")
-    gender_v = res.getField("gender")
-    patient_id = (F.when(id_v.isNull() | F.is_variant_null(id_v), F.lit(None).cast("string"))
-                   .otherwise(F.try_variant_get(id_v, "$", "string")))
-    gender = (F.when(gender_v.isNull(), F.lit("unknown"))
-               .when(F.is_variant_null(gender_v), F.lit(None).cast("string"))
-               .otherwise(F.try_variant_get(gender_v, "$", "string")))
-    kind = (F.when(is_condition, F.lit("condition"))
-             .when(is_medication, F.lit("medication")))
-    raw_label = F.when(is_condition, cond_text).when(is_medication, med_text)
-    label_bad = (is_condition & cond_bad) | (is_medication & med_bad)
+    holder_present = (F.when(is_condition, e.getField("code_present"))
+                       .when(is_medication, e.getField("med_present")).otherwise(F.lit(False)))
+    holder = F.when(is_condition, e.getField("code")).when(is_medication, e.getField("med"))
+    id_v = e.getField("id_v")
+    gender_v = e.getField("gender_v")
+    patient_id = (F.when(~is_patient | id_v.isNull() | F.is_variant_null(id_v), F.lit(None).cast("string"))
+                  .otherwise(F.try_variant_get(id_v, "$", "string")))
+    gender = (F.when(~is_patient, F.lit(None).cast("string"))
+              .when(gender_v.isNull(), F.lit("unknown"))
+              .when(F.is_variant_null(gender_v), F.lit(None).cast("string"))
+              .otherwise(F.try_variant_get(gender_v, "$", "string")))
+    text_v = holder.getField("text")
     return F.struct(
-        i.cast("int").alias("position"),
-        bad_shape.alias("bad_shape"),
+        e.getField("position").alias("position"),
+        e.getField("bad_shape").alias("bad_shape"),
         rtype.alias("resource_type"),
         is_patient.alias("is_patient"),
-        F.when(is_patient, patient_id).alias("patient_id"),
-        F.when(is_patient, gender).alias("gender"),
-        kind.alias("kind"),
-        raw_label.alias("raw_label"),
-        label_bad.alias("label_bad"),
-    )
+        patient_id.alias("patient_id"),
+        gender.alias("gender"),
+        F.when(is_condition, F.lit("condition")).when(is_medication, F.lit("medication")).alias("kind"),
+        holder_present.alias("holder_present"),
+        holder.isNull().alias("holder_not_object"),
+        text_v.isNotNull().alias("text_present"),
+        F.schema_of_variant(text_v).alias("text_schema"),
+        F.variant_get(text_v, "$", "string").alias("text_value"))
+
+
+def _stage_final(e: Column) -> Column:
+    """Raw label (strings only) and whether the label holder or its text is malformed."""
+    text_is_string = F.coalesce(e.getField("text_schema") == F.lit("STRING"), F.lit(False))
+    label_bad = e.getField("holder_present") & (
+        e.getField("holder_not_object") | (e.getField("text_present") & ~text_is_string))
+    return F.struct(
+        e.getField("position").alias("position"),
+        e.getField("bad_shape").alias("bad_shape"),
+        e.getField("resource_type").alias("resource_type"),
+        e.getField("is_patient").alias("is_patient"),
+        e.getField("patient_id").alias("patient_id"),
+        e.getField("gender").alias("gender"),
+        e.getField("kind").alias("kind"),
+        F.when(text_is_string, e.getField("text_value")).alias("raw_label"),
+        label_bad.alias("label_bad"))
 
 
 def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
@@ -118,55 +156,73 @@ def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
     content = F.col(content_col)
     text = content.cast("string")
     encoding_ok = F.is_valid_utf8(text) & (F.hex(F.substring(content, 1, 3)) != F.lit(UTF8_BOM_HEX))
-    wrapped = F.when(encoding_ok, F.from_json(
-        F.concat(F.lit("["), text, F.lit("\n," + END_MARKER_JSON + "]")), "variant", JSON_OPTIONS))
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = F.coalesce(
-        encoding_ok & (F.size(parts) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)),
-        F.lit(False))
-    root = F.when(single, F.try_variant_get(wrapped, "$[0]", "struct<entry: variant>"))
     out = (landed
            .withColumn("size_bytes", F.length(content).cast("long"))
            .withColumn("_encoding_ok", encoding_ok)
-           .withColumn("_single", single)
-           .withColumn("_root", root)
+           .withColumn("_wrapped", F.when(F.col("_encoding_ok"), F.from_json(
+               F.concat(F.lit("["), text, F.lit("\n," + END_MARKER_JSON + "]")), "variant", JSON_OPTIONS)))
            .drop(content_col))
-    root = F.col("_root")
-    readable = F.col("_single") & root.isNotNull()
-    entry_v = root.getField("entry")
-    entry_arr = F.try_variant_get(entry_v, "$", "array<variant>")
+    wrapped = F.col("_wrapped")
+    single = F.coalesce(
+        F.col("_encoding_ok")
+        & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)),
+        F.lit(False))
+    out = (out.withColumn("_single", single)
+           .withColumn("_root", F.when(F.col("_single"),
+                                       F.try_variant_get(wrapped, "$[0]", "struct<entry: variant>")))
+           .drop("_wrapped"))
+    readable = F.col("_single") & F.col("_root").isNotNull()
+    entry_v = F.col("_root").getField("entry")
+    out = (out.withColumn("readable", readable)
+           .withColumn("_entry_v", F.when(readable, entry_v))
+           .withColumn("_entry_schema", F.schema_of_variant(F.col("_entry_v")))
+           .withColumn("_arr", F.try_variant_get(F.col("_entry_v"), "$", "array<variant>"))
+           .drop("_root"))
+    readable = F.col("readable")
+    entry_v = F.col("_entry_v")
+    schema = F.col("_entry_schema")
+    is_array = F.coalesce(schema.startswith("ARRAY"), F.lit(False))
     counts_as_empty = (entry_v.isNull()
-                       | (_is_string(entry_v) & (F.variant_get(entry_v, "$", "string") == F.lit("")))
-                       | (F.schema_of_variant(entry_v) == F.lit("OBJECT<>")))
+                       | ((schema == F.lit("STRING")) & (F.variant_get(entry_v, "$", "string") == F.lit("")))
+                       | (schema == F.lit("OBJECT<>")))
+    arr = F.col("_arr")
+    entry_count = F.when(readable & entry_v.isNull(), F.lit(0)).when(readable & is_array, F.size(arr))
     out = (out
-           .withColumn("readable", readable)
-           .withColumn("has_entry_array", readable & entry_arr.isNotNull())
-           .withColumn("entry_count", F.when(readable & entry_v.isNull(), F.lit(0))
-                       .when(readable & entry_arr.isNotNull(), F.size(entry_arr)))
-           .withColumn("_entry_bad", readable & entry_arr.isNull() & ~F.coalesce(counts_as_empty, F.lit(False)))
-           .withColumn("entries", F.when(readable & entry_arr.isNotNull(), F.transform(entry_arr, _entry)))
-           .drop("_root"))
+           .withColumn("has_entry_array", readable & is_array)
+           .withColumn("entry_count", entry_count.cast("int"))
+           .withColumn("_entry_bad", readable & ~is_array & ~F.coalesce(counts_as_empty, F.lit(False)))
+           .withColumn("_s0", F.when(readable & is_array, F.transform(arr, _stage_object)))
+           .drop("_entry_v", "_entry_schema", "_arr"))
+    out = out.withColumn("_s1", F.transform("_s0", _stage_resource)).drop("_s0")
+    out = out.withColumn("_s2", F.transform("_s1", _stage_fields)).drop("_s1")
+    out = out.withColumn("_s3", F.transform("_s2", _stage_label)).drop("_s2")
+    out = out.withColumn("entries", F.transform("_s3", _stage_final)).drop("_s3")
     entries = F.col("entries")
     any_bad_entry = F.coalesce(F.exists(entries, lambda e: e["bad_shape"]), F.lit(False))
     has_patient = F.coalesce(F.exists(entries, lambda e: e["is_patient"]), F.lit(False))
     any_bad_label = F.coalesce(F.exists(entries, lambda e: e["label_bad"]), F.lit(False))
     shape_bad = ~F.col("readable") | F.col("_entry_bad") | any_bad_entry
     label_bad = has_patient & any_bad_label
-    patients = F.filter(entries, lambda e: e["is_patient"])
-    owner = F.get(patients, 0)
     out = (out
-           .withColumn("status", F.when(shape_bad | label_bad, F.lit("error"))
-                       .when(~has_patient, F.lit("no_patient")).otherwise(F.lit("ok")))
+           .withColumn("_shape_bad", shape_bad)
+           .withColumn("_label_bad", label_bad)
+           .withColumn("_has_patient", has_patient)
+           .withColumn("_patients", F.filter(entries, lambda e: e["is_patient"])))
+    owner = F.get(F.col("_patients"), 0)
+    out = (out
+           .withColumn("status", F.when(F.col("_shape_bad") | F.col("_label_bad"), F.lit("error"))
+                       .when(~F.col("_has_patient"), F.lit("no_patient")).otherwise(F.lit("ok")))
            .withColumn("reason", F.when(~F.col("_encoding_ok"), F.lit("encoding"))
                        .when(~F.col("_single"), F.lit("syntax"))
-                       .when(shape_bad, F.lit("shape"))
-                       .when(label_bad, F.lit("label"))
-                       .when(~has_patient, F.lit("no_patient")))
+                       .when(F.col("_shape_bad"), F.lit("shape"))
+                       .when(F.col("_label_bad"), F.lit("label"))
+                       .when(~F.col("_has_patient"), F.lit("no_patient")))
            .withColumn("owner_id", owner.getField("patient_id"))
            .withColumn("owner_gender", owner.getField("gender"))
-           .withColumn("patient_count", F.coalesce(F.size(patients), F.lit(0)))
-           .drop("_encoding_ok", "_single", "_entry_bad"))
+           .withColumn("patient_count", F.coalesce(F.size("_patients"), F.lit(0)))
+           .drop("_encoding_ok", "_single", "_entry_bad", "_shape_bad", "_label_bad",
+                 "_has_patient", "_patients"))
     return out
 
 

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from clinicalflow.operators.bundles import explode_facts, with_fact_counts
 from clinicalflow.operators.merge import exclusive_prefix_sums, new_patients
 from clinicalflow.session import configure, ensure_checkpoint_dir
-from clinicalflow.sources.landing import (file_manifest, join_keys, latest_parsed,
-                                          pending_files)
+from clinicalflow.sources.landing import (file_manifest, join_keys, latest_landed,
+                                          latest_parsed, pending_files)
 from clinicalflow.sources.store import TableStore
 
 OUTCOME_COLUMNS = ["file_name", "status", "patient_id", "patient_added",
@@ -78,10 +78,12 @@ def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
     added_files = added.select("file_name", F.lit(True).alias("patient_added"))
 
     # Fact ids: stored maximum + facts in earlier files + rank within the file.
-    numbered = exclusive_prefix_sums(
-        ok.select(*dict.fromkeys(["file_name", *order_cols]), "owner_id", "entries",
-                  "conditions_found", "medications_found"),
-        list(order_cols), ["conditions_found", "medications_found"])
+    # Offsets are computed on (order, counts) only, then joined back per file.
+    offsets = exclusive_prefix_sums(
+        ok.select(*dict.fromkeys(["file_name", *order_cols]), "conditions_found", "medications_found"),
+        list(order_cols), ["conditions_found", "medications_found"]
+    ).select("file_name", "conditions_found_before", "medications_found_before")
+    numbered = join_keys(ok.select("file_name", "owner_id", "entries"), offsets, "file_name")
     base_cond = _max_id(store.read("conditions", commits))
     base_med = _max_id(store.read("medications", commits))
 
@@ -155,9 +157,8 @@ def write_core_batches(store: TableStore, run_id: str, tables: dict[str, DataFra
 def write_quarantine(store: TableStore, plan: IngestPlan, landed: DataFrame, batch: str) -> None:
     """Copy each rejected file's bytes and reason to ``<work>/quarantine/batch=<id>``."""
     keys = plan.rejects.select("file_name", "fetched_at", "reason")
-    rows = join_keys(landed, keys, ["file_name", "fetched_at"])
-    (rows.dropDuplicates(["file_name"])
-         .select("file_name", "fetched_at", "reason", "content")
+    rows = join_keys(latest_landed(landed, keys), keys, ["file_name", "fetched_at"])
+    (rows.select("file_name", "fetched_at", "reason", "content")
          .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={batch}"))
 
 

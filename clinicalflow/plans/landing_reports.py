@@ -51,7 +51,7 @@ WHERE entry_type = 'file' AND suffix(file_name, '.json')
 
 def read_bundles(spark, root):
     """Per distinct landed row: SHA-256, whether it is one JSON object, and its entry count."""
-    landed = landing.landed_with_hash(_t(spark, root, "bundle_files"))
+    landed = landing.landed_with_hash(landing.spread(_t(spark, root, "bundle_files")))
     return bundles.read_bundles(bundles.parse_bundles(landed))
 
 

@@ -513,3 +513,46 @@ def approx_top_conditions(spark, root):
     """Condition texts holding at least 1% of condition rows, with their counts."""
     (conditions,) = _tables(spark, root, "conditions")
     return sketches.heavy_labels(conditions, "condition_text", 0.01)
+
+
+# -- summaries ---------------------------------------------------------------
+
+def stale_summary_labels(spark, root):
+    """Published summary labels that have left the current top 10, with stored and current counts.
+
+    Upserting keeps such rows with their old counts; this report shows how
+    far they have drifted so a replace can be scheduled.
+    """
+    from pyspark.sql import functions as F
+    parts = []
+    for summary, table, facts_table, text_col in (
+            ("conditions", "aggregated_conditions", "conditions", "condition_text"),
+            ("medications", "aggregated_medications", "medications", "medication_text")):
+        stored, facts = _tables(spark, root, table, facts_table)
+        top = counts.top_labels(facts, text_col).select(text_col)
+        current = counts.label_counts(facts.where(F.col(text_col).isNotNull()), text_col)
+        stale = stored.join(top, text_col, "left_anti").join(current.withColumnRenamed(
+            "count", "current_count"), text_col, "left")
+        parts.append(stale.select(
+            F.lit(summary).alias("summary"), F.col(text_col).alias("label"),
+            F.col("count").alias("stored_count"),
+            F.coalesce(F.col("current_count"), F.lit(0)).cast("long").alias("current_count"),
+            "data_inclusao"))
+    return parts[0].unionByName(parts[1])
+
+
+def _stale_sql(summary: str, table: str, facts: str, text_col: str, top_sql: str) -> str:
+    return f"""
+SELECT '{summary}' AS summary, s.{text_col} AS label, s.count AS stored_count,
+       coalesce((SELECT count(*) FROM {facts} f WHERE f.{text_col} = s.{text_col}), 0) AS current_count,
+       s.data_inclusao
+FROM {table} s
+WHERE s.{text_col} NOT IN (SELECT {text_col} FROM ({top_sql}) WHERE {text_col} IS NOT NULL)
+"""
+
+
+STALE_SUMMARY_LABELS_SQL = (
+    _stale_sql("conditions", "aggregated_conditions", "conditions", "condition_text", TOP_CONDITIONS_SQL)
+    + " UNION ALL "
+    + _stale_sql("medications", "aggregated_medications", "medications", "medication_text",
+                 TOP_MEDICATIONS_SQL))

@@ -7,6 +7,7 @@ the scan), and bytes are read only for the names a job actually needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,18 +57,68 @@ def latest_landed_keys(bundle_files: DataFrame, names: DataFrame | None = None)
     return meta.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
 
 
-def latest_parsed(bundle_files: DataFrame, names: DataFrame | None = None,
-                  max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """Parse the latest landed bytes of each name (optionally only of ``names``).
+ROW_ID = ["_row_file", "_row_index"]
+
+
+def _with_row_ids(bundle_files: DataFrame) -> DataFrame | None:
+    """Add each row's physical identity (Parquet file and row number), if the source has one."""
+    try:
+        return bundle_files.withColumns({
+            "_row_file": F.col("_metadata.file_path"),
+            "_row_index": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return None
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Large inputs already have many scan splits and pass through untouched;
+    a small file with few row groups would otherwise be parsed by one or
+    two tasks.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
-    Bytes are read only for the selected (name, time) keys and parsed where
-    they are scanned; rows repeated at the same time are reduced to one per
-    name after parsing, so raw bytes are never shuffled when the key set is
-    broadcast.
+
+def latest_landed(bundle_files: DataFrame, names: DataFrame | None = None,
+                  max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Exactly one landed row per name (optionally only ``names``): its latest landing.
+
+    The choice is made on metadata alone: each row's physical identity
+    (Parquet file and row number) competes by (fetched_at, identity), so
+    rows repeated at the same time resolve deterministically and no bytes
+    are shuffled to drop them.  Bytes are then selected by identity with a
+    size-checked broadcast join.  Sources without row identities fall back
+    to a join on (file_name, fetched_at) plus a de-duplication.
     """
-    keys = latest_landed_keys(bundle_files, names)
-    rows = join_keys(bundle_files, keys, ["file_name", "fetched_at"], "inner", max_broadcast_rows)
-    return parse_bundles(rows).dropDuplicates(["file_name"])
+    rows = _with_row_ids(bundle_files)
+    if rows is None:
+        keys = latest_landed_keys(bundle_files, names)
+        joined = join_keys(bundle_files, keys, ["file_name", "fetched_at"], "inner", max_broadcast_rows)
+        return joined.dropDuplicates(["file_name"])
+    meta = rows.select("file_name", "fetched_at", *ROW_ID)
+    if names is not None:
+        meta = meta.join(names.select("file_name"), "file_name", "left_semi")
+    pick = F.max_by(F.struct(*ROW_ID), F.struct("fetched_at", *ROW_ID))
+    chosen = (meta.groupBy("file_name").agg(pick.alias("_k"))
+              .select(*[F.col(f"_k.{c}").alias(c) for c in ROW_ID]))
+    if names is None:
+        # Usually only stale copies lose; drop those rather than select the winners.
+        losers = meta.select(*ROW_ID).join(chosen, ROW_ID, "left_anti")
+        out = join_keys(rows, losers, ROW_ID, "left_anti", max_broadcast_rows)
+    else:
+        out = join_keys(rows, chosen, ROW_ID, "inner", max_broadcast_rows)
+    return out.drop(*ROW_ID)
+
+
+def latest_parsed(bundle_files: DataFrame, names: DataFrame | None = None,
+                  max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Parse the latest landed bytes of each name (optionally only of ``names``)."""
+    return parse_bundles(spread(latest_landed(bundle_files, names, max_broadcast_rows)))
 
 
 def landed_with_hash(bundle_files: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clinicalflow.operators.bundles import parse_bundles, with_fact_counts
 from clinicalflow.plans.ingest import DEFAULT_LOAD_TIME, merge_ok_files, write_core_batches
 from clinicalflow.session import configure, ensure_checkpoint_dir, work_root
-from clinicalflow.sources.landing import file_manifest
+from clinicalflow.sources.landing import file_manifest, spread
 from clinicalflow.sources.store import TableStore, _read_parquet_or_none
 from clinicalflow.streaming.running import table_stream
 
@@ -38,7 +38,7 @@ def arrivals_so_far(store: TableStore) -> DataFrame | None:
 
 def judge_arrivals(store: TableStore, batch: DataFrame) -> DataFrame:
     """Parse one micro-batch of arrivals and give each its stream status."""
-    arrivals = with_fact_counts(parse_bundles(batch)).dropDuplicates(["file_name", "fetched_at"])
+    arrivals = with_fact_counts(parse_bundles(spread(batch))).dropDuplicates(["file_name", "fetched_at"])
     seen = arrivals_so_far(store)
     if seen is not None:
         arrivals = arrivals.join(seen.select("file_name", "fetched_at"),
