@@ -53,10 +53,6 @@ class IngestPlan:
     rejects: DataFrame        # file_name, fetched_at, reason, size_bytes
 
 
-def _max_id(table: DataFrame):
-    return table.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
-
-
 def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
                    order_cols: tuple[str, ...] = ("file_name",), commits=None):
     """Rows that ``ok`` files (one parsed row per file) add to the store.
@@ -84,8 +80,8 @@ def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
         list(order_cols), ["conditions_found", "medications_found"]
     ).select("file_name", "conditions_found_before", "medications_found_before")
     numbered = join_keys(ok.select("file_name", "owner_id", "entries"), offsets, "file_name")
-    base_cond = _max_id(store.read("conditions", commits))
-    base_med = _max_id(store.read("medications", commits))
+    base_cond = F.lit(store.max_id("conditions", commits)).cast("long")
+    base_med = F.lit(store.max_id("medications", commits)).cast("long")
 
     def facts(kind, text_col, before_col, base):
         rows = explode_facts(

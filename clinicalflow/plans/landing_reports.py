@@ -79,8 +79,25 @@ def classify_bundles(spark, root):
 
 
 def quarantine_rejects(spark, root):
-    """Pending landed bundles that cannot be ingested, with the first reason that applies."""
-    return bundles.quarantine_rejects(_pending_parsed(spark, root))
+    """Set aside pending landed bundles that cannot be ingested, with the first reason that applies.
+
+    The rejected files' bytes and reasons are copied to a fresh quarantine
+    folder under the shared checkpoint folder; the ledger is not touched, so
+    they stay pending for a later retry.
+    """
+    from clinicalflow.session import work_root
+    landed = _t(spark, root, "bundle_files")
+    rejects = bundles.quarantine_rejects(_pending_parsed(spark, root))
+    folder = work_root(spark, "quarantine_rejects")
+    report = f"{folder}/report"
+    rejects.write.mode("overwrite").parquet(report)
+    rejects = spark.read.parquet(report)
+    keys = rejects.select("file_name", "fetched_at", "reason")
+    latest = landing.latest_landed(landed, keys)
+    (landing.join_keys(latest, keys, ["file_name", "fetched_at"])
+        .select("file_name", "fetched_at", "reason", "content")
+        .write.mode("overwrite").parquet(f"{folder}/files"))
+    return rejects
 
 
 def explode_entries(spark, root):

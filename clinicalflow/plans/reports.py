@@ -510,7 +510,7 @@ def approx_patients_per_medication(spark, root):
 
 
 def approx_top_conditions(spark, root):
-    """Condition texts holding at least 1% of condition rows, with their counts."""
+    """Condition texts holding at least 1% of condition rows, with estimated counts (one pass)."""
     (conditions,) = _tables(spark, root, "conditions")
     return sketches.heavy_labels(conditions, "condition_text", 0.01)
 

@@ -75,7 +75,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     Large inputs already have many scan splits and pass through untouched;
     a small file with few row groups would otherwise be parsed by one or
-    two tasks.
+    two tasks.  Apply it to a plain scan: counting a scan's partitions only
+    lists files.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
@@ -98,9 +99,11 @@ def latest_landed(bundle_files: DataFrame, names: DataFrame | None = None,
     rows = _with_row_ids(bundle_files)
     if rows is None:
         keys = latest_landed_keys(bundle_files, names)
-        joined = join_keys(bundle_files, keys, ["file_name", "fetched_at"], "inner", max_broadcast_rows)
+        joined = join_keys(spread(bundle_files), keys, ["file_name", "fetched_at"], "inner",
+                           max_broadcast_rows)
         return joined.dropDuplicates(["file_name"])
     meta = rows.select("file_name", "fetched_at", *ROW_ID)
+    content = spread(rows)
     if names is not None:
         meta = meta.join(names.select("file_name"), "file_name", "left_semi")
     pick = F.max_by(F.struct(*ROW_ID), F.struct("fetched_at", *ROW_ID))
@@ -109,16 +112,16 @@ def latest_landed(bundle_files: DataFrame, names: DataFrame | None = None,
     if names is None:
         # Usually only stale copies lose; drop those rather than select the winners.
         losers = meta.select(*ROW_ID).join(chosen, ROW_ID, "left_anti")
-        out = join_keys(rows, losers, ROW_ID, "left_anti", max_broadcast_rows)
+        out = join_keys(content, losers, ROW_ID, "left_anti", max_broadcast_rows)
     else:
-        out = join_keys(rows, chosen, ROW_ID, "inner", max_broadcast_rows)
+        out = join_keys(content, chosen, ROW_ID, "inner", max_broadcast_rows)
     return out.drop(*ROW_ID)
 
 
 def latest_parsed(bundle_files: DataFrame, names: DataFrame | None = None,
                   max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Parse the latest landed bytes of each name (optionally only of ``names``)."""
-    return parse_bundles(spread(latest_landed(bundle_files, names, max_broadcast_rows)))
+    return parse_bundles(latest_landed(bundle_files, names, max_broadcast_rows))
 
 
 def landed_with_hash(bundle_files: DataFrame) -> DataFrame:

@@ -108,6 +108,37 @@ class TableStore:
             out = out.unionByName(frame)
         return out
 
+    def max_id(self, name: str, commits: list[CommitEntry] | None = None) -> int:
+        """Largest ``id`` of a fact table, without scanning the whole table.
+
+        Ids grow with load order, so the newest committed batch that has
+        rows holds the maximum; before any batch it is the base table's
+        maximum, computed once and kept in the work folder (the base is
+        read-only).
+        """
+        entries = [c for c in (self.commits() if commits is None else commits)
+                   if c.table_name == name]
+        for entry in reversed(entries):
+            top = (self.spark.read.schema(schemas.TABLES[name])
+                   .parquet(self.batch_path(name, entry.batch)).agg(F.max("id")).collect()[0][0])
+            if top is not None:
+                return int(top)
+            if entry.mode == "replace":
+                return 0
+        return self._base_max_id(name)
+
+    def _base_max_id(self, name: str) -> int:
+        cache = f"{self.work_dir}/stats/{name}_base_max_id" if self.work_dir else None
+        if cache:
+            cached = _read_parquet_or_none(self.spark, cache)
+            if cached is not None:
+                return int(cached.collect()[0][0])
+        top = self.base(name).agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).collect()[0][0]
+        if cache:
+            self.spark.createDataFrame([(int(top),)], "max_id long").coalesce(1) \
+                .write.mode("overwrite").parquet(cache)
+        return int(top)
+
     def committed_runs(self) -> set[str]:
         return {c.run_id for c in self.commits()}
 
