@@ -150,8 +150,10 @@ def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
     (NULL unless readable with an array or absent ``entry``), ``has_entry_array``,
     ``status`` (ok / no_patient / error), ``reason`` (encoding / syntax / shape /
     label / no_patient, NULL for ok), ``owner_id`` and ``owner_gender`` (first
-    Patient), ``patient_count`` and ``entries`` (array of per-entry structs).
-    The content column is dropped.
+    Patient), ``patient_count``, ``entries`` (array of per-entry structs) and
+    ``rejected_content`` (the bytes, kept only for files that are not ok, so
+    a quarantine copy needs no second read; pruned away when unused).  The
+    content column itself is dropped.
     """
     content = F.col(content_col)
     text = content.cast("string")
@@ -161,7 +163,7 @@ def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
            .withColumn("_encoding_ok", encoding_ok)
            .withColumn("_wrapped", F.when(F.col("_encoding_ok"), F.from_json(
                F.concat(F.lit("["), text, F.lit("\n," + END_MARKER_JSON + "]")), "variant", JSON_OPTIONS)))
-           .drop(content_col))
+           .withColumnRenamed(content_col, "_content"))
     wrapped = F.col("_wrapped")
     single = F.coalesce(
         F.col("_encoding_ok")
@@ -221,8 +223,9 @@ def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
            .withColumn("owner_id", owner.getField("patient_id"))
            .withColumn("owner_gender", owner.getField("gender"))
            .withColumn("patient_count", F.coalesce(F.size("_patients"), F.lit(0)))
+           .withColumn("rejected_content", F.when(F.col("status") != F.lit("ok"), F.col("_content")))
            .drop("_encoding_ok", "_single", "_entry_bad", "_shape_bad", "_label_bad",
-                 "_has_patient", "_patients"))
+                 "_has_patient", "_patients", "_content"))
     return out
 
 

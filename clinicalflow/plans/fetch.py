@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicalflow.session import configure, work_root
-from clinicalflow.sources.landing import (file_manifest, join_keys, latest_landed_keys,
-                                          pending_files)
+from clinicalflow.sources.landing import file_manifest, latest_landed, pending_files
 from clinicalflow.sources.store import TableStore
 
 WRITTEN_SCHEMA = "file_name string, size_bytes bigint"
@@ -60,8 +59,7 @@ def fetch_pending(store: TableStore, listing: DataFrame, remote: DataFrame,
     """Write the latest remote bytes of every pending name; one result row per pending name."""
     spark = store.spark
     pending = pending_files(file_manifest(listing), store.read("processed_files"))
-    keys = latest_landed_keys(remote, pending)
-    rows = join_keys(remote, keys, ["file_name", "fetched_at"]).select("file_name", "content")
+    rows = latest_landed(remote, pending).select("file_name", "content")
     written = rows.mapInArrow(_file_writer(landing_dir), WRITTEN_SCHEMA)
     result = (pending.join(written.dropDuplicates(["file_name"]), "file_name", "left")
               .select("file_name", F.col("size_bytes").isNotNull().alias("fetched"), "size_bytes"))

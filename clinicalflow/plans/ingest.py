@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from clinicalflow.operators.bundles import explode_facts, with_fact_counts
 from clinicalflow.operators.merge import exclusive_prefix_sums, new_patients
 from clinicalflow.session import configure, ensure_checkpoint_dir
-from clinicalflow.sources.landing import (file_manifest, join_keys, latest_landed,
-                                          latest_parsed, pending_files)
+from clinicalflow.sources.landing import (file_manifest, join_keys, latest_parsed,
+                                          pending_files)
 from clinicalflow.sources.store import TableStore
 
 OUTCOME_COLUMNS = ["file_name", "status", "patient_id", "patient_added",
@@ -150,12 +150,11 @@ def write_core_batches(store: TableStore, run_id: str, tables: dict[str, DataFra
     store.commit(run_id, entries)
 
 
-def write_quarantine(store: TableStore, plan: IngestPlan, landed: DataFrame, batch: str) -> None:
+def write_quarantine(store: TableStore, plan: IngestPlan, batch: str) -> None:
     """Copy each rejected file's bytes and reason to ``<work>/quarantine/batch=<id>``."""
-    keys = plan.rejects.select("file_name", "fetched_at", "reason")
-    rows = join_keys(latest_landed(landed, keys), keys, ["file_name", "fetched_at"])
-    (rows.select("file_name", "fetched_at", "reason", "content")
-         .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={batch}"))
+    (plan.parsed.where(F.col("status") != F.lit("ok"))
+        .select("file_name", "fetched_at", "reason", F.col("rejected_content").alias("content"))
+        .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={batch}"))
 
 
 def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
@@ -177,7 +176,7 @@ def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
     outcomes = spark.read.parquet(result_path)
     ingested = outcomes.where(F.col("status") == F.lit("ok")).limit(1).count() > 0
 
-    write_quarantine(store, plan, landed, run_id)
+    write_quarantine(store, plan, run_id)
     if on_write:
         on_write("quarantine")
     if ingested:

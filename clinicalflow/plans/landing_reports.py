@@ -86,18 +86,13 @@ def quarantine_rejects(spark, root):
     they stay pending for a later retry.
     """
     from clinicalflow.session import work_root
-    landed = _t(spark, root, "bundle_files")
-    rejects = bundles.quarantine_rejects(_pending_parsed(spark, root))
     folder = work_root(spark, "quarantine_rejects")
-    report = f"{folder}/report"
-    rejects.write.mode("overwrite").parquet(report)
-    rejects = spark.read.parquet(report)
-    keys = rejects.select("file_name", "fetched_at", "reason")
-    latest = landing.latest_landed(landed, keys)
-    (landing.join_keys(latest, keys, ["file_name", "fetched_at"])
-        .select("file_name", "fetched_at", "reason", "content")
+    rejected = _pending_parsed(spark, root).where(F.col("status") != F.lit("ok"))
+    (rejected.select("file_name", "fetched_at", "reason", "size_bytes",
+                     F.col("rejected_content").alias("content"))
         .write.mode("overwrite").parquet(f"{folder}/files"))
-    return rejects
+    return spark.read.parquet(f"{folder}/files").select("file_name", "fetched_at", "reason",
+                                                        "size_bytes")
 
 
 def explode_entries(spark, root):

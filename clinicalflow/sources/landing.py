@@ -127,3 +127,25 @@ def latest_parsed(bundle_files: DataFrame, names: DataFrame | None = None,
 def landed_with_hash(bundle_files: DataFrame) -> DataFrame:
     """Every landed row with the lower-case hex SHA-256 of its bytes."""
     return bundle_files.withColumn("content_sha256", F.sha2(F.col("content"), 256))
+
+
+def landed_files(spark, folder: str, stream: bool = False) -> DataFrame:
+    """Landed bundle files of a folder as (file_name, fetched_at, content).
+
+    Plain files ending in '.json' (case-sensitive, not recursive) are read
+    with Spark's ``binaryFile`` source; the modification time stands for the
+    landing time and the name is the last segment of the path, as written.  Spark
+    file sources skip names starting with '_' or '.', so such files must be
+    landed through a table instead.  With ``stream=True`` the folder is read
+    as a file stream that picks up new files as they land.
+    """
+    from clinicalflow.schemas import TABLES
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("binaryFile").option("pathGlobFilter", "*.json")
+    if stream:
+        reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    files = reader.load(folder)
+    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    return files.select(name.alias("file_name"),
+                        F.col("modificationTime").alias("fetched_at"), "content") \
+        .select([F.col(f.name).cast(f.dataType) for f in TABLES["bundle_files"].fields])

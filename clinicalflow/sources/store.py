@@ -154,6 +154,25 @@ class TableStore:
         (df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
            .write.mode("overwrite").parquet(self.batch_path(name, batch)))
 
+    def create_tables(self, names, run_id: str | None = None) -> list[str]:
+        """Create the named tables, empty, where neither the base nor a commit has them.
+
+        Returns the names created; existing tables are left alone.
+        """
+        import uuid
+        self._require_work()
+        commits = self.commits()
+        have = {c.table_name for c in commits}
+        missing = [n for n in names if n not in have and
+                   (not self.base_dir or
+                    _read_parquet_or_none(self.spark, f"{self.base_dir}/{n}.parquet") is None)]
+        if missing:
+            run_id = run_id or f"create-{uuid.uuid4().hex}"
+            for n in missing:
+                self.write_batch(n, self.spark.createDataFrame([], schemas.TABLES[n]), run_id)
+            self.commit(run_id, [(n, run_id, "append") for n in missing])
+        return missing
+
     def commit(self, run_id: str, entries: list[tuple[str, str, str]]) -> None:
         """Make the listed (table, batch, mode) writes visible together.
 

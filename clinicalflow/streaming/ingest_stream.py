@@ -75,7 +75,8 @@ def ingest_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
         F.when(is_ok, F.col("medications_found")).otherwise(F.lit(0)).cast("long").alias("medications_added"))
     outcomes.write.mode("overwrite").parquet(f"{_outcomes_path(store)}/batch={batch_id:012d}")
     rejects = judged.where(F.col("stream_status").isin("error", "no_patient"))
-    (rejects.select("file_name", "fetched_at", "reason", "size_bytes")
+    (rejects.select("file_name", "fetched_at", "reason", "size_bytes",
+                    F.col("rejected_content").alias("content"))
         .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={run_id}"))
     write_core_batches(store, run_id, {"patients": patients, "conditions": conditions,
                                        "medications": medications, "processed_files": ledger})

@@ -109,3 +109,12 @@ def test_upsert_twice_equals_once(spark, scratch):
     once = sorted(tuple(r) for r in publish.publish_aggregates(src, target, T).collect())
     twice = sorted(tuple(r) for r in publish.publish_aggregates(src, target, T).collect())
     assert once == twice
+
+
+def test_create_tables_makes_empty_tables_once(spark, scratch):
+    target = TableStore(spark, work_dir=f"{scratch}/target")
+    created = target.create_tables(publish.PUBLISHED)
+    assert sorted(created) == sorted(publish.PUBLISHED)
+    status = {r.table_name: (r.exists, r.has_rows) for r in publish.publish_status(target).collect()}
+    assert status["patients"] == (True, False) and status["all"] == (True, False)
+    assert target.create_tables(publish.PUBLISHED) == []
