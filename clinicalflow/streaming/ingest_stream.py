@@ -1,7 +1,7 @@
 """Ingest bundle files as they land, read as a stream.
 
 Each micro-batch is one ingest run keyed by the batch id: arrivals of
-listed names are parsed, judged against the ledger as it stands, and the
+listed names are parsed, checked against the ledger as it stands, and the
 ok ones are merged and committed like a batch run, with files ordered by
 (fetched_at, file_name).  The ledger stays the truth for what is ingested,
 so a rejected arrival does not block a later arrival of the same name, and
@@ -36,7 +36,7 @@ def arrivals_so_far(store: TableStore) -> DataFrame | None:
     return _read_parquet_or_none(store.spark, _outcomes_path(store))
 
 
-def judge_arrivals(store: TableStore, batch: DataFrame) -> DataFrame:
+def classify_arrivals(store: TableStore, batch: DataFrame) -> DataFrame:
     """Parse one micro-batch of arrivals and give each its stream status."""
     arrivals = with_fact_counts(parse_bundles(batch)).dropDuplicates(["file_name", "fetched_at"])
     seen = arrivals_so_far(store)
@@ -49,11 +49,11 @@ def judge_arrivals(store: TableStore, batch: DataFrame) -> DataFrame:
     first_ok = (arrivals.where((F.col("status") == F.lit("ok")) & F.col("in_ledger").isNull())
                 .groupBy("file_name").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first_ok")))
     order = F.struct(*ARRIVAL_ORDER)
-    judged = arrivals.join(first_ok, "file_name", "left")
+    rated = arrivals.join(first_ok, "file_name", "left")
     status = (F.when(F.col("in_ledger").isNotNull(), F.lit("skipped"))
               .when(F.col("_first_ok").isNotNull() & (order > F.col("_first_ok")), F.lit("skipped"))
               .otherwise(F.col("status")))
-    return judged.withColumn("stream_status", status).drop("in_ledger", "_first_ok")
+    return rated.withColumn("stream_status", status).drop("in_ledger", "_first_ok")
 
 
 def ingest_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
@@ -63,18 +63,18 @@ def ingest_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
     if run_id in store.committed_runs():
         return
     ensure_checkpoint_dir(store.spark)
-    judged = judge_arrivals(store, batch).checkpoint(eager=True)
-    ok = judged.where(F.col("stream_status") == F.lit("ok"))
+    rated = classify_arrivals(store, batch).checkpoint(eager=True)
+    ok = rated.where(F.col("stream_status") == F.lit("ok"))
     patients, conditions, medications, ledger, _ = merge_ok_files(
         store, ok, load_time, ARRIVAL_ORDER)
     is_ok = F.col("stream_status") == F.lit("ok")
-    outcomes = judged.select(
+    outcomes = rated.select(
         "file_name", "fetched_at", F.col("stream_status").alias("status"),
         F.when(is_ok, F.col("owner_id")).alias("patient_id"),
         F.when(is_ok, F.col("conditions_found")).otherwise(F.lit(0)).cast("long").alias("conditions_added"),
         F.when(is_ok, F.col("medications_found")).otherwise(F.lit(0)).cast("long").alias("medications_added"))
     outcomes.write.mode("overwrite").parquet(f"{_outcomes_path(store)}/batch={batch_id:012d}")
-    rejects = judged.where(F.col("stream_status").isin("error", "no_patient"))
+    rejects = rated.where(F.col("stream_status").isin("error", "no_patient"))
     (rejects.select("file_name", "fetched_at", "reason", "size_bytes",
                     F.col("rejected_content").alias("content"))
         .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={run_id}"))

@@ -1,4 +1,4 @@
-"""Plain-Python statement of how one bundle file is judged, for tests only.
+"""Plain-Python statement of how one bundle file is classified, for tests only.
 
 It mirrors the rules the Spark parser implements so the two can be compared
 row by row on real and hand-made bytes.
@@ -23,7 +23,7 @@ def _label(holder_present, holder):
     return text, False
 
 
-def judge(content: bytes) -> dict:
+def expected_outcome(content: bytes) -> dict:
     out = {"readable": False, "entry_count": None, "status": "error", "reason": None,
            "owner_id": None, "owner_gender": None, "entries": None}
     try:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bundle_oracle import judge
+from bundle_rules import expected_outcome
 from clinicalflow.plans.ingest import run_ingest
 from clinicalflow.sources.store import TableStore
 
@@ -35,7 +35,7 @@ def brute_force(root):
         if n not in latest:
             outcomes[n] = ("not_fetched", None, False, 0, 0)
             continue
-        j = judge(latest[n]["content"])
+        j = expected_outcome(latest[n]["content"])
         if j["status"] != "ok":
             outcomes[n] = (j["status"], None, False, 0, 0)
             continue
