@@ -154,6 +154,24 @@ class TableStore:
         (df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
            .write.mode("overwrite").parquet(self.batch_path(name, batch)))
 
+    def compact(self, names, partitions: int | None = None) -> None:
+        """Rewrite each named table as one replacing batch, committed together.
+
+        After many appends a table is the base plus many small batch
+        folders; compaction turns them into one set of evenly sized files.
+        Readers see the old or the new layout, never a mix.
+        """
+        import uuid
+        self._require_work()
+        run_id = f"compact-{uuid.uuid4().hex}"
+        commits = self.commits()
+        for name in names:
+            df = self.read(name, commits)
+            if partitions:
+                df = df.repartition(partitions)
+            self.write_batch(name, df, run_id)
+        self.commit(run_id, [(name, run_id, "replace") for name in names])
+
     def create_tables(self, names, run_id: str | None = None) -> list[str]:
         """Create the named tables, empty, where neither the base nor a commit has them.
 

@@ -150,3 +150,15 @@ def test_stream_matches_batch_and_restarts(spark, scratch):
     again = run().collect()
     assert len(again) == len(final)
     assert snapshot(store) == got
+
+
+def test_compaction_keeps_rows_and_ids(spark, scratch):
+    listing, landed = golden_tables(spark)
+    store = TableStore(spark, work_dir=scratch)
+    run_ingest(store, listing, landed, T).collect()
+    before = snapshot(store)
+    store.compact(["patients", "conditions", "medications", "processed_files"], partitions=2)
+    assert snapshot(store) == before
+    assert store.max_id("conditions") == 7
+    run_ingest(store, listing, landed, T).collect()
+    assert snapshot(store) == before

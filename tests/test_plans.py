@@ -37,3 +37,15 @@ def test_parsing_runs_without_python(spark, data_dir):
 def test_aggregations_combine_before_the_shuffle(spark, data_dir):
     plan = plan_of(reports.condition_counts(spark, f"{data_dir}/sf0.001"))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_latest_landing_selects_bytes_by_broadcast(spark, data_dir):
+    from clinicalflow.sources.landing import file_manifest, latest_landed, pending_files
+    from clinicalflow.sources.store import read_table
+    root = f"{data_dir}/sf0.01"
+    pending = pending_files(file_manifest(read_table(spark, root, "file_listing")),
+                            read_table(spark, root, "processed_files"))
+    plan = plan_of(latest_landed(read_table(spark, root, "bundle_files"), pending))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    assert "_metadata" in plan or "row_index" in plan
