@@ -83,3 +83,24 @@ def near_duplicate_labels(conditions: DataFrame, medications: DataFrame) -> Data
                  F.max_by("text", F.struct("rows", "text")).alias("canonical"),
                  F.sum("rows").cast("long").alias("occurrences"))
             .where(F.size("variants") >= 2))
+
+
+def merged_label_counts(facts: DataFrame, text_col: str) -> DataFrame:
+    """Occurrences per label after merging spellings that share a normal form.
+
+    Each group of spellings is reported under its most frequent spelling
+    (ties: the smallest in binary order), with the number of spellings it
+    merges.  Texts whose normal form is empty stay as they are, and NULL
+    text stays its own group.
+    """
+    normal_form = _series_udf(_by_value(normal_form_py))
+    per_text = (facts.groupBy(text_col).agg(F.count(F.lit(1)).alias("rows"))
+                .withColumn("_nf", normal_form(F.col(text_col))))
+    key = F.when(F.col("_nf") != F.lit(""), F.concat(F.lit("n:"), F.col("_nf"))) \
+        .otherwise(F.concat(F.lit("t:"), F.col(text_col)))
+    return (per_text.withColumn("_key", key)
+            .groupBy("_key")
+            .agg(F.min(F.struct(F.col("rows") * F.lit(-1), F.col(text_col))).getField(text_col).alias(text_col),
+                 F.sum("rows").cast("long").alias("count"),
+                 F.count(F.lit(1)).alias("spellings"))
+            .drop("_key"))

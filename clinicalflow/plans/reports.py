@@ -374,6 +374,18 @@ def near_duplicate_labels(spark, root):
     return variants.near_duplicate_labels(conditions, medications)
 
 
+def merged_top_conditions(spark, root):
+    """The 10 most frequent conditions after merging case, space and Unicode spelling variants."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    (conditions,) = _tables(spark, root, "conditions")
+    merged = variants.merged_label_counts(conditions, "condition_text")
+    order = [F.col("count").desc(), F.col("condition_text").asc_nulls_first()]
+    top = merged.orderBy(*order).limit(counts.TOP_K)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "condition_text", "count", "spellings")
+
+
 # -- table-level counts --------------------------------------------------
 
 def _core(spark, root):

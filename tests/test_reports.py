@@ -85,3 +85,24 @@ def test_label_variants_laws(spark, data_dir):
         assert len(r.variants) >= 2 and r.variants == sorted(r.variants)
         assert {normal_form_py(v) for v in r.variants} == {r.normal_form}
     assert normal_form_py("  Café  AU  lait ") == "café au lait"
+
+
+def test_merged_top_conditions_adds_up_spellings(spark, data_dir):
+    from clinicalflow.operators.variants import normal_form_py
+    from compare import duck
+    root = f"{data_dir}/odd"
+    counts = dict(duck(root).execute(
+        "SELECT condition_text, count(*) FROM conditions GROUP BY 1").fetchall())
+    groups = {}
+    for text, n in counts.items():
+        nf = normal_form_py(text) if text is not None else None
+        key = ("n", nf) if nf else ("t", text)
+        groups.setdefault(key, []).append((text, n))
+    expected = []
+    for members in groups.values():
+        best = sorted(members, key=lambda m: (-m[1], m[0] is not None, (m[0] or "").encode()))[0][0]
+        expected.append((best, sum(n for _, n in members), len(members)))
+    expected.sort(key=lambda r: (-r[1], r[0] is not None, (r[0] or "").encode()))
+    got = [(r.condition_text, r["count"], r.spellings)
+           for r in reports.merged_top_conditions(spark, root).orderBy("rank").collect()]
+    assert got == expected[:10]
