@@ -48,14 +48,6 @@ CONDITION = "Condition"
 MEDICATION_REQUEST = "MedicationRequest"
 
 
-def _is_string(v: Column) -> Column:
-    return F.schema_of_variant(v) == F.lit("STRING")
-
-
-def _string_or_null(v: Column) -> Column:
-    return F.when(_is_string(v), F.variant_get(v, "$", "string"))
-
-
 # Spark does not share repeated sub-expressions inside a lambda, so the
 # per-entry work is split into stages where every Variant cast happens once
 # per entry and later stages only read struct fields.

@@ -70,17 +70,20 @@ def _with_row_ids(bundle_files: DataFrame) -> DataFrame | None:
         return None
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+def spread(df: DataFrame, min_partitions: int | None = None, fan_out: int = 8) -> DataFrame:
+    """Spread a scan with few partitions over more tasks before CPU-heavy parsing.
 
     Large inputs already have many scan splits and pass through untouched;
     a small file with few row groups would otherwise be parsed by one or
-    two tasks.  Apply it to a plain scan: counting a scan's partitions only
-    lists files.
+    two tasks.  The target is the cluster's parallelism (or
+    ``min_partitions``), but never more than ``fan_out`` times the scan's
+    own partitions, so a tiny input on a big cluster stays a few tasks.
+    Apply it to a plain scan: counting a scan's partitions only lists files.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    current = df.rdd.getNumPartitions()
+    target = min(min_partitions or spark.sparkContext.defaultParallelism, current * fan_out)
+    if current < target:
         return df.repartition(target)
     return df
 
