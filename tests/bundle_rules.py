@@ -9,6 +9,15 @@ from __future__ import annotations
 import json
 
 
+# A value the loader's rules leave open (a non-string id or gender).
+OPEN = object()
+
+
+def same_owner(got, expected) -> bool:
+    """Owner (id, gender) equality where open values match anything."""
+    return all(e is OPEN or g == e for g, e in zip(got, expected))
+
+
 def _label(holder_present, holder):
     """(text or None, malformed?) for a code-like object."""
     if not holder_present:
@@ -81,8 +90,11 @@ def expected_outcome(content: bytes) -> dict:
             raw, bad = _label("medicationCodeableConcept" in res, res.get("medicationCodeableConcept"))
         elif rtype == "Patient":
             pid = res.get("id")
-            pid = pid if (pid is None or isinstance(pid, str)) else str(pid)
+            if not (pid is None or isinstance(pid, str)):
+                pid = OPEN
             gender = res.get("gender", "unknown")
+            if not (gender is None or isinstance(gender, str)):
+                gender = OPEN
         rows.append((pos, rtype, kind, raw, (pid, gender), bad))
     if out["entries"] is not None:
         out["entries"] = [(r[0], r[1]) for r in rows]

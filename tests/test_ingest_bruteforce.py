@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bundle_rules import expected_outcome
+from bundle_rules import OPEN, expected_outcome
 from clinicalflow.plans.ingest import run_ingest
 from clinicalflow.sources.store import TableStore
 
@@ -40,6 +40,9 @@ def brute_force(root):
             outcomes[n] = (j["status"], None, False, 0, 0)
             continue
         pid = j["owner_id"]
+        if pid is OPEN:
+            ambiguous.add(n)
+            pid = None
         added = pid is None or pid not in known
         if pid is not None:
             known.add(pid)
