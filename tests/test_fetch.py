@@ -53,3 +53,27 @@ def test_fetched_folder_feeds_the_parser(spark, scratch):
     fetch_pending(store, listing, remote, f"{scratch}/landing").collect()
     rows = parse_bundles(landed_files(spark, f"{scratch}/landing")).collect()
     assert [(r.file_name, r.status, r.owner_id) for r in rows] == [("x y.json", "ok", "p1")]
+
+
+def test_landing_folder_stream_feeds_the_ingest(spark, scratch):
+    from bundles import GOLDEN, golden_tables
+    from clinicalflow.sources.landing import landed_files
+    from clinicalflow.streaming.ingest_stream import run_ingest_stream
+    listing, _ = golden_tables(spark)
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    for name in ("01.json", "02.json", "09.json"):
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(GOLDEN[name])
+    store = TableStore(spark, work_dir=f"{scratch}/store")
+    out = run_ingest_stream(store, listing, landed_files(spark, folder, stream=True),
+                            f"{scratch}/checkpoint", lambda batch_id: T0)
+    got = {r.file_name: r.status for r in out.collect()}
+    assert got == {"01.json": "ok", "02.json": "ok", "09.json": "error"}
+    with open(f"{folder}/05.json", "wb") as fh:
+        fh.write(GOLDEN["05.json"])
+    out = run_ingest_stream(store, listing, landed_files(spark, folder, stream=True),
+                            f"{scratch}/checkpoint", lambda batch_id: T0)
+    assert {r.file_name: r.status for r in out.collect()}["05.json"] == "ok"
+    assert store.read("conditions").count() == 5
+    assert sorted(r.patient_id for r in store.read("patients").collect()) == ["p1", "p2"]
