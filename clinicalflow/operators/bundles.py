@@ -214,7 +214,8 @@ def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
                        .when(~F.col("_has_patient"), F.lit("no_patient")))
            .withColumn("owner_id", owner.getField("patient_id"))
            .withColumn("owner_gender", owner.getField("gender"))
-           .withColumn("patient_count", F.coalesce(F.size("_patients"), F.lit(0)))
+           .withColumn("patient_count", F.when(F.col("_patients").isNotNull(),
+                                               F.size("_patients")).otherwise(F.lit(0)))
            .withColumn("rejected_content", F.when(F.col("status") != F.lit("ok"), F.col("_content")))
            .drop("_encoding_ok", "_single", "_entry_bad", "_shape_bad", "_label_bad",
                  "_has_patient", "_patients", "_content"))
@@ -233,9 +234,14 @@ def fact_entries(kind: str) -> Column:
 
 def with_fact_counts(parsed: DataFrame) -> DataFrame:
     """Add ``conditions_found`` and ``medications_found`` (facts the file yields if ok)."""
+    def found(kind):
+        # size(NULL) is -1 when ANSI mode is off, so test for NULL explicitly.
+        return (F.when(F.col("entries").isNotNull(), F.size(fact_entries(kind)))
+                .otherwise(F.lit(0)).cast("long"))
+
     return (parsed
-            .withColumn("conditions_found", F.coalesce(F.size(fact_entries("condition")), F.lit(0)).cast("long"))
-            .withColumn("medications_found", F.coalesce(F.size(fact_entries("medication")), F.lit(0)).cast("long")))
+            .withColumn("conditions_found", found("condition"))
+            .withColumn("medications_found", found("medication")))
 
 
 def explode_facts(parsed: DataFrame, kind: str, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:

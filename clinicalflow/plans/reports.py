@@ -6,7 +6,8 @@ the parameterised functions take any value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from clinicalflow.operators import cohorts, counts, profiles, quality, sketches, variants
 from clinicalflow.session import configure
@@ -376,8 +377,6 @@ def near_duplicate_labels(spark, root):
 
 def merged_top_conditions(spark, root):
     """The 10 most frequent conditions after merging case, space and Unicode spelling variants."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
     (conditions,) = _tables(spark, root, "conditions")
     merged = variants.merged_label_counts(conditions, "condition_text")
     order = [F.col("count").desc(), F.col("condition_text").asc_nulls_first()]
@@ -535,7 +534,6 @@ def stale_summary_labels(spark, root):
     Upserting keeps such rows with their old counts; this report shows how
     far they have drifted so a replace can be scheduled.
     """
-    from pyspark.sql import functions as F
     parts = []
     for summary, table, facts_table, text_col in (
             ("conditions", "aggregated_conditions", "conditions", "condition_text"),
