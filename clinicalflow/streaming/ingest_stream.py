@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clinicalflow.operators.bundles import parse_bundles, with_fact_counts
 from clinicalflow.plans.ingest import DEFAULT_LOAD_TIME, merge_ok_files, write_core_batches
 from clinicalflow.session import configure, ensure_checkpoint_dir, work_root
-from clinicalflow.sources.landing import file_manifest
+from clinicalflow.sources.landing import file_manifest, join_keys
 from clinicalflow.sources.store import TableStore, _read_parquet_or_none
 from clinicalflow.streaming.running import table_stream
 
@@ -56,13 +56,32 @@ def classify_arrivals(store: TableStore, batch: DataFrame) -> DataFrame:
     return rated.withColumn("stream_status", status).drop("in_ledger", "_first_ok")
 
 
+def listed_arrivals(batch: DataFrame, listing: DataFrame) -> DataFrame:
+    """Rows of one micro-batch whose names the listing shows as plain '.json' files.
+
+    Only the listing rows of this batch's names are aggregated: the batch's
+    names reach the listing scan as a size-checked broadcast, so the whole
+    listing is never shuffled per micro-batch.
+    """
+    names = batch.select("file_name").distinct()
+    listed = join_keys(listing, names, "file_name", "left_semi")
+    qualifying = file_manifest(listed).select("file_name")
+    return join_keys(batch, qualifying, "file_name", "left_semi")
+
+
 def ingest_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
-                       load_time: dt.datetime) -> None:
-    """Ingest one micro-batch of landed rows (file_name, fetched_at, content)."""
+                       load_time: dt.datetime, listing: DataFrame | None = None) -> None:
+    """Ingest one micro-batch of landed rows (file_name, fetched_at, content).
+
+    With ``listing`` given, rows of names not listed as plain '.json' files
+    are ignored.
+    """
     run_id = f"stream-{batch_id}"
     if run_id in store.committed_runs():
         return
     ensure_checkpoint_dir(store.spark)
+    if listing is not None:
+        batch = listed_arrivals(batch, listing)
     rated = classify_arrivals(store, batch).checkpoint(eager=True)
     ok = rated.where(F.col("stream_status") == F.lit("ok"))
     patients, conditions, medications, ledger, _ = merge_ok_files(
@@ -92,12 +111,10 @@ def run_ingest_stream(store: TableStore, listing: DataFrame, landing_stream: Dat
     """
     spark = store.spark
     configure(spark)
-    names = file_manifest(listing).select("file_name")
-    arrivals = landing_stream.join(names, "file_name", "left_semi")
-    query = (arrivals.writeStream
+    query = (landing_stream.writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, batch_id: ingest_micro_batch(store, df, batch_id,
-                                                                   load_time(batch_id)))
+                                                                   load_time(batch_id), listing))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     seen = arrivals_so_far(store)
