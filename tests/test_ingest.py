@@ -19,7 +19,8 @@ def snapshot(store):
                        ("conditions", ["id", "patient_id", "condition_text"]),
                        ("medications", ["id", "patient_id", "medication_text"]),
                        ("processed_files", ["file_name"])):
-        out[name] = sorted(tuple(r) for r in store.read(name).select(*cols).collect())
+        rows = [tuple(r) for r in store.read(name).select(*cols).collect()]
+        out[name] = sorted(rows, key=lambda r: tuple((v is None, "" if v is None else v) for v in r))
     return out
 
 
@@ -162,3 +163,17 @@ def test_compaction_keeps_rows_and_ids(spark, scratch):
     assert store.max_id("conditions") == 7
     run_ingest(store, listing, landed, T).collect()
     assert snapshot(store) == before
+
+
+def test_backlog_batches_equal_one_run_on_landed_data(spark, scratch, data_dir):
+    root = f"{data_dir}/sf0.001"
+    one = TableStore(spark, base_dir=root, work_dir=f"{scratch}/one")
+    whole = {r.file_name: tuple(r)[1:] for r in
+             run_ingest(one, one.base("file_listing"), one.base("bundle_files"), T).collect()}
+    many = TableStore(spark, base_dir=root, work_dir=f"{scratch}/many")
+    rows = run_ingest_in_batches(many, many.base("file_listing"), many.base("bundle_files"), T, 16).collect()
+    batched = {r.file_name: (r.status, r.patient_id, r.patient_added, r.conditions_added,
+                             r.medications_added) for r in rows}
+    assert batched == whole
+    assert max(r.batch for r in rows) == -(-len(rows) // 16)
+    assert snapshot(many) == snapshot(one)
