@@ -1,7 +1,7 @@
 """Words of Arrow text columns as numpy arrays of 64-bit codes, without a Python object per word.
 
-A word is a longest run of bytes other than space and the ASCII controls tab
-to carriage return.  Equal words have equal codes; different words share a
+By default a word is a longest run of bytes other than space and the ASCII
+controls tab to carriage return.  Equal words have equal codes; different words share a
 code with a probability of about 2**-64 per pair, so results that must be
 exact compare two independent codes or the text itself.
 """
@@ -16,8 +16,6 @@ import pyarrow as pa
 SEPARATORS = (0x20, *range(0x09, 0x0E))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_IS_SEPARATOR = np.zeros(256, bool)
-_IS_SEPARATOR[list(SEPARATORS)] = True
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -27,15 +25,18 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(33))
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+def byte_values(separators, fold_case: bool) -> np.ndarray:
+    """A value for each byte: 0 for separators, and A-Z like a-z with ``fold_case``."""
     values = mix(np.arange(1, 257, dtype=np.uint64))
     if fold_case:
         values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    values[_IS_SEPARATOR] = 0
+    values[list(separators)] = 0
     return values
 
 
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
+WORDS = byte_values(SEPARATORS, fold_case=False)
+#: Words are runs of ASCII letters and digits and of non-ASCII characters, in any case.
+BARE_WORDS = byte_values([b for b in range(128) if not chr(b).isalnum()], fold_case=True)
 
 
 def powers(n: int, base: np.uint64) -> np.ndarray:
@@ -67,11 +68,11 @@ def small_slices(batch: pa.RecordBatch, text: str = "text",
         start = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts in ``data``, and for each row the index of its first word (n + 1)."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    solid = ~_IS_SEPARATOR[data]
+    solid = (values != 0)[data]
     fresh = np.ones(len(data), bool)
     fresh[1:] = ~solid[:-1]
     fresh[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -79,11 +80,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.searchsorted(starts, offsets)
 
 
-def word_codes(data: np.ndarray, starts: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """The 64-bit code of each word; with ``fold_case``, A-Z count as a-z."""
+def word_codes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = WORDS) -> np.ndarray:
+    """The 64-bit code of each word."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    terms = _VALUES[fold_case][data] * powers(len(data), _BASE)
+    terms = values[data] * powers(len(data), _BASE)
     return mix(np.add.reduceat(terms, starts) * powers(len(data), _INVERSE)[starts])
 
 
