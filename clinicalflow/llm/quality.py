@@ -153,15 +153,16 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unla
                     cells.append(pa.ListArray.from_arrays(pa.array(rows.ends, pa.int32()), pa.array(rows.indexes, pa.int32())))
                 yield pa.record_batch([part.column("doc_id"), *cells], names=["doc_id", "words", "metadata"])
 
-    rows = sorted(chosen.select("doc_id", "text", "source", "lang").mapInArrow(
-        features, "doc_id long, words array<int>, metadata array<int>").collect(), key=lambda r: (r["doc_id"], r["words"]))
+    rows = chosen.select("doc_id", "text", "source", "lang").mapInArrow(
+        features, "doc_id long, words array<int>, metadata array<int>").toArrow().sort_by("doc_id")
 
     def view(name: str) -> Features:
-        sizes = np.array([len(r[name]) for r in rows], np.int64)
-        flat = np.array([i for r in rows for i in r[name]], np.int64)
-        return Features(np.concatenate([[0], np.cumsum(sizes)]), flat, np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes))
+        column = rows.column(name).combine_chunks()
+        sizes = column.value_lengths().to_numpy().astype(np.int64)
+        values = np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
+        return Features(np.concatenate([[0], np.cumsum(sizes)]), column.flatten().to_numpy(), values)
 
-    return co_train(view("words"), view("metadata"), np.array([labelled.get(r["doc_id"], -1) for r in rows]))
+    return co_train(view("words"), view("metadata"), np.array([labelled.get(i, -1) for i in rows.column("doc_id").to_pylist()]))
 
 
 def score_documents(docs: DataFrame, models: dict[str, QualityModel | None]) -> DataFrame:
