@@ -39,6 +39,11 @@ JSON_OPTIONS = {
 
 UTF8_BOM_HEX = "EFBBBF"
 
+# A Variant has a size limit, so larger documents are read as an array of one
+# Variant per entry.  Such a document whose ``entry`` is no array counts as
+# empty, and one whose root is no object as a syntax error.
+ONE_VARIANT_BYTES = 16 << 20
+
 # The resource fields the loader reads; other fields are never extracted.
 RESOURCE_FIELDS = ("struct<resourceType: variant, id: variant, gender: variant, "
                    "code: variant, medicationCodeableConcept: variant>")
@@ -135,7 +140,8 @@ def _stage_final(e: Column) -> Column:
         label_bad.alias("label_bad"))
 
 
-def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
+def parse_bundles(landed: DataFrame, content_col: str = "content",
+                  one_variant_bytes: int = ONE_VARIANT_BYTES) -> DataFrame:
     """Add the parse outcome of each row's bytes.
 
     Added columns: ``size_bytes``, ``readable`` (one JSON object), ``entry_count``
@@ -153,11 +159,15 @@ def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
     out = (landed
            .withColumn("size_bytes", F.length(content).cast("long"))
            .withColumn("_encoding_ok", encoding_ok)
-           .withColumn("_wrapped", F.when(F.col("_encoding_ok"), F.from_json(
+           .withColumn("_large", F.when(F.col("_encoding_ok") & (F.length(content) > one_variant_bytes), F.from_json(
+               F.concat(F.lit("["), text, F.lit('\n,{"end": ' + END_MARKER_JSON + "}]")),
+               "array<struct<entry: array<variant>, end: string>>", JSON_OPTIONS)))
+           .withColumn("_wrapped", F.when(F.col("_encoding_ok") & (F.length(content) <= one_variant_bytes), F.from_json(
                F.concat(F.lit("["), text, F.lit("\n," + END_MARKER_JSON + "]")), "variant", JSON_OPTIONS)))
            .withColumnRenamed(content_col, "_content"))
-    wrapped = F.col("_wrapped")
-    single = F.coalesce(
+    wrapped, large = F.col("_wrapped"), F.col("_large")
+    large_single = F.coalesce((F.size(large) == 2) & (F.get(large, 1)["end"] == F.lit(END_MARKER)), F.lit(False))
+    single = large_single | F.coalesce(
         F.col("_encoding_ok")
         & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)),
@@ -165,29 +175,32 @@ def parse_bundles(landed: DataFrame, content_col: str = "content") -> DataFrame:
     out = (out.withColumn("_single", single)
            .withColumn("_root", F.when(F.col("_single"),
                                        F.try_variant_get(wrapped, "$[0]", "struct<entry: variant>")))
+           .withColumn("_large", F.when(F.col("_single"), F.get(large, 0)))
            .drop("_wrapped"))
-    readable = F.col("_single") & F.col("_root").isNotNull()
+    readable = F.col("_single") & (F.col("_root").isNotNull() | F.col("_large").isNotNull())
     entry_v = F.col("_root").getField("entry")
     out = (out.withColumn("readable", readable)
            .withColumn("_entry_v", F.when(readable, entry_v))
            .withColumn("_entry_schema", F.schema_of_variant(F.col("_entry_v")))
-           .withColumn("_arr", F.try_variant_get(F.col("_entry_v"), "$", "array<variant>"))
+           .withColumn("_arr", F.coalesce(F.try_variant_get(F.col("_entry_v"), "$", "array<variant>"),
+                                          F.col("_large.entry")))
+           .withColumn("_large", F.col("_large.entry").isNotNull())
            .drop("_root"))
     readable = F.col("readable")
     entry_v = F.col("_entry_v")
     schema = F.col("_entry_schema")
-    is_array = F.coalesce(schema.startswith("ARRAY"), F.lit(False))
+    is_array = F.col("_large") | F.coalesce(schema.startswith("ARRAY"), F.lit(False))
     counts_as_empty = (entry_v.isNull()
                        | ((schema == F.lit("STRING")) & (F.variant_get(entry_v, "$", "string") == F.lit("")))
                        | (schema == F.lit("OBJECT<>")))
     arr = F.col("_arr")
-    entry_count = F.when(readable & entry_v.isNull(), F.lit(0)).when(readable & is_array, F.size(arr))
+    entry_count = F.when(readable & is_array, F.size(arr)).when(readable & entry_v.isNull(), F.lit(0))
     out = (out
            .withColumn("has_entry_array", readable & is_array)
            .withColumn("entry_count", entry_count.cast("int"))
            .withColumn("_entry_bad", readable & ~is_array & ~F.coalesce(counts_as_empty, F.lit(False)))
            .withColumn("_s0", F.when(readable & is_array, F.transform(arr, _stage_object)))
-           .drop("_entry_v", "_entry_schema", "_arr"))
+           .drop("_entry_v", "_entry_schema", "_arr", "_large"))
     out = out.withColumn("_s1", F.transform("_s0", _stage_resource)).drop("_s0")
     out = out.withColumn("_s2", F.transform("_s1", _stage_fields)).drop("_s1")
     out = out.withColumn("_s3", F.transform("_s2", _stage_label)).drop("_s2")

@@ -62,7 +62,8 @@ def new_patients(incoming: DataFrame, stored: DataFrame, order_col: str = "file_
     """
     cols = ["gender"] + (["file_name"] if order_col != "file_name" else [])
     firsts = first_per_key(incoming, "patient_id", order_col, cols)
-    known = stored.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    # The stored ids are met by the few incoming ones, so they needn't be sorted or made distinct.
+    known = stored.select("patient_id").join(firsts.select("patient_id"), "patient_id", "left_semi")
     fresh = firsts.join(known, "patient_id", "left_anti")
     nulls = incoming.where(F.col("patient_id").isNull())
     keep = ["patient_id", "gender", "file_name"] + ([order_col] if order_col != "file_name" else [])

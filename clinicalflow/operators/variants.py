@@ -11,11 +11,12 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+
 def normal_form_py(text: str | None) -> str | None:
     """NFC, lower case, white-space runs (no-break space included) to one space, trimmed."""
     if text is None:
@@ -23,13 +24,21 @@ def normal_form_py(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).lower().split())
 
 
+DOSE = re.compile(r"(\d+(?:[.,]\d+)*)[\s-]*(%|(?:mcg|mg|ug|kg|g|ml|l|mmol|meq|iu|unt|unit|mm|cm|hr|h)\b)?")
+
+
 def concept_key_py(text: str | None) -> str | None:
-    """Wording-insensitive key: accents and punctuation dropped, words sorted and de-duplicated."""
+    """Wording-insensitive key: accents and punctuation dropped, words sorted and de-duplicated.
+
+    Numbers stay whole, with their unit, and in order: other doses are other concepts.
+    """
     if text is None:
         return None
     folded = unicodedata.normalize("NFKD", text.casefold())
     folded = "".join(ch for ch in folded if not unicodedata.combining(ch))
-    return " ".join(sorted(set(w for w in re.split(r"[\W_]+", folded) if w)))
+    doses = [number.replace(",", ".") + unit for number, unit in DOSE.findall(folded)]
+    words = sorted(set(w for w in re.split(r"[\W_]+", DOSE.sub(" ", folded)) if w))
+    return " ".join(words + doses)
 
 
 def _series_udf(fn):
@@ -46,7 +55,7 @@ def _series_udf(fn):
 def _by_value(fn):
     """A copy of a module function that serialises by value rather than by import path."""
     import types
-    return types.FunctionType(fn.__code__, {"unicodedata": unicodedata, "re": re},
+    return types.FunctionType(fn.__code__, {"unicodedata": unicodedata, "re": re, "DOSE": DOSE},
                               fn.__name__, fn.__defaults__, fn.__closure__)
 
 
@@ -85,6 +94,31 @@ def near_duplicate_labels(conditions: DataFrame, medications: DataFrame) -> Data
             .where(F.size("variants") >= 2))
 
 
+def label_merge_map(conditions: DataFrame, medications: DataFrame) -> DataFrame:
+    """Each kind's stored texts with the spelling to merge them under: kind, label, canonical, occurrences.
+
+    Texts with one normal form are one group, blank texts and NULL one each;
+    the text with the most rows stands for it (ties: the first in binary order).
+    """
+    normal_form = _series_udf(_by_value(normal_form_py))
+    texts = [facts.select(F.lit(kind).alias("kind"), F.col(column).alias("label")) for kind, facts, column in (
+        ("condition", conditions, "condition_text"), ("medication", medications, "medication_text"))]
+    counted = (texts[0].unionByName(texts[1]).groupBy("kind", "label").agg(F.count("*").alias("occurrences"))
+               .withColumn("_form", normal_form(F.col("label"))))
+    groups = counted.groupBy("kind", "_form").agg(
+        F.min_by("label", F.struct(-F.col("occurrences"), F.col("label"))).alias("canonical"))
+    groups = groups.withColumnsRenamed({"kind": "_kind", "_form": "_group"})
+    return (counted.join(groups, (F.col("kind") == F.col("_kind")) & F.col("_form").eqNullSafe(F.col("_group")))
+            .select("kind", "label", "canonical", "occurrences"))
+
+
+def merged_top_labels(mapping: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent labels of each kind after merging: kind, canonical, merged_count, merged_rank."""
+    merged = mapping.groupBy("kind", "canonical").agg(F.sum("occurrences").alias("merged_count"))
+    order = Window.partitionBy("kind").orderBy(F.desc("merged_count"), F.asc_nulls_first("canonical"))
+    return merged.withColumn("merged_rank", F.row_number().over(order)).where(F.col("merged_rank") <= k)
+
+
 def merged_label_counts(facts: DataFrame, text_col: str) -> DataFrame:
     """Occurrences per label after merging spellings that share a normal form.
 

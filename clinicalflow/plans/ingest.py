@@ -27,11 +27,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clinicalflow.operators.bundles import explode_facts, with_fact_counts
 from clinicalflow.operators.merge import exclusive_prefix_sums, new_patients
-from clinicalflow.session import configure, ensure_checkpoint_dir
-from clinicalflow.sources.landing import (file_manifest, join_keys, latest_parsed,
+from clinicalflow.session import configure, current_load_time, ensure_checkpoint_dir
+from clinicalflow.schemas import TABLES
+from clinicalflow.sources.landing import (file_manifest, join_keys, latest_landed, latest_parsed,
                                           pending_files)
 from clinicalflow.sources.store import TableStore
 
@@ -51,6 +53,7 @@ class IngestPlan:
     medications: DataFrame    # id, patient_id, medication_text, data_inclusao, file_name, position
     ledger: DataFrame         # file_name, data_inclusao
     rejects: DataFrame        # file_name, fetched_at, reason, size_bytes
+    history: DataFrame        # file_name, run_at, outcome: what this run adds to the stored history
 
 
 def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
@@ -98,13 +101,13 @@ def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
 
 
 def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
-                load_time: dt.datetime, names: DataFrame | None = None) -> IngestPlan:
+                load_time: dt.datetime | None = None, names: DataFrame | None = None) -> IngestPlan:
     """Build the lazy outputs of one ingest run over the store's current state.
 
     ``names`` optionally restricts the run to some pending names (bounded
-    batches).
+    batches).  The load time defaults to now.
     """
-    spark = store.spark
+    spark, load_time = store.spark, load_time or current_load_time()
     configure(spark)
     ensure_checkpoint_dir(spark)
     commits = store.commits()
@@ -132,17 +135,28 @@ def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
         F.when(is_ok, F.col("conditions_found")).otherwise(F.lit(0)).cast("long").alias("conditions_added"),
         F.when(is_ok, F.col("medications_found")).otherwise(F.lit(0)).cast("long").alias("medications_added"))
 
+    history = pending.join(parsed.select("file_name", "status", "reason"), "file_name", "left").select(
+        "file_name", F.lit(load_time).cast("timestamp").alias("run_at"),
+        F.when(F.col("status").isNull(), F.lit("not_fetched"))
+         .when(F.col("status") == F.lit("ok"), F.lit("ok")).otherwise(F.col("reason")).alias("outcome"))
     return IngestPlan(
+        history=unrecorded(store, history, load_time, commits),
         pending=pending, parsed=parsed, outcomes=outcomes, patients=patients,
         conditions=conditions, medications=medications, ledger=ledger,
         rejects=parsed.where(~is_ok).select("file_name", "fetched_at", "reason", "size_bytes"))
 
 
+def unrecorded(store: TableStore, history: DataFrame, load_time: dt.datetime, commits=None) -> DataFrame:
+    """Rows of ``history`` that the stored outcomes lack, so a repeated run time adds nothing twice."""
+    same_time = store.read("ingest_outcomes", commits).where(F.col("run_at") == F.lit(load_time).cast("timestamp"))
+    return history.join(same_time, ["file_name", "outcome"], "left_anti")
+
+
 def write_core_batches(store: TableStore, run_id: str, tables: dict[str, DataFrame],
                        on_write: Callable[[str], None] | None = None) -> None:
-    """Write patients, conditions, medications and then the ledger; commit them together."""
+    """Write the given tables in their order, parents and facts before the ledger; commit them together."""
     entries = []
-    for name in ("patients", "conditions", "medications", "processed_files"):
+    for name in tables:
         store.write_batch(name, tables[name], run_id)
         entries.append((name, run_id, "append"))
         if on_write:
@@ -158,20 +172,21 @@ def write_quarantine(store: TableStore, plan: IngestPlan, batch: str) -> None:
 
 
 def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
-               load_time: dt.datetime, names: DataFrame | None = None,
-               run_id: str | None = None,
+               load_time: dt.datetime | None = None, names: DataFrame | None = None,
+               run_id: str | None = None, outcomes_path: str | None = None,
                on_write: Callable[[str], None] | None = None) -> DataFrame:
     """Ingest pending files into ``store`` and return one outcome row per pending name.
 
     ``on_write`` is called with each table name right after its batch is
-    written (before the commit); it lets callers observe progress.
+    written (before the commit); it lets callers observe progress.  Every
+    file's outcome, failures too, is added to the stored ingest outcomes.
     """
     spark = store.spark
     run_id = run_id or uuid.uuid4().hex
     if run_id in store.committed_runs():
         raise ValueError(f"run {run_id} is already committed")
     plan = plan_ingest(store, listing, landed, load_time, names)
-    result_path = f"{store.work_dir}/runs/{run_id}/outcomes"
+    result_path = outcomes_path or f"{store.work_dir}/runs/{run_id}/outcomes"
     plan.outcomes.write.mode("overwrite").parquet(result_path)
     outcomes = spark.read.parquet(result_path)
     ingested = outcomes.where(F.col("status") == F.lit("ok")).limit(1).count() > 0
@@ -179,52 +194,55 @@ def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
     write_quarantine(store, plan, run_id)
     if on_write:
         on_write("quarantine")
-    if ingested:
-        write_core_batches(store, run_id, {"patients": plan.patients, "conditions": plan.conditions,
-                                           "medications": plan.medications,
-                                           "processed_files": plan.ledger}, on_write)
+    tables = {"patients": plan.patients, "conditions": plan.conditions, "medications": plan.medications,
+              "processed_files": plan.ledger} if ingested else {}
+    write_core_batches(store, run_id, {**tables, "ingest_outcomes": plan.history}, on_write)
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
 def run_ingest_in_batches(store: TableStore, listing: DataFrame, landed: DataFrame,
-                          load_time: dt.datetime, batch_size: int,
+                          load_time: dt.datetime | None, batch_size: int,
                           on_write: Callable[[str], None] | None = None) -> DataFrame:
     """Work through the pending backlog in batches of ``batch_size`` names, in name order.
 
-    Each batch is a full ingest run over its own names, committed before the
-    next starts, so bytes read per batch are bounded by the batch size.
+    The pending files' latest bytes are first copied once into a folder with
+    one partition per batch.  Each batch is a full ingest run that reads only
+    its own partition and is committed before the next starts.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    spark = store.spark
+    spark, load_time = store.spark, load_time or current_load_time()
     configure(spark)
     pending = pending_files(file_manifest(listing), store.read("processed_files"))
     ranked = exclusive_prefix_sums(pending.withColumn("one", F.lit(1)), ["file_name"], ["one"])
     batches = (ranked.select("file_name", (F.floor(F.col("one_before") / batch_size) + 1)
                              .cast("long").alias("batch")))
-    batch_path = f"{store.work_dir}/runs/backlog-{uuid.uuid4().hex}/batches"
-    batches.write.mode("overwrite").parquet(batch_path)
-    batches = spark.read.parquet(batch_path)
+    folder = f"{store.work_dir}/runs/backlog-{uuid.uuid4().hex}"
+    batches.write.parquet(f"{folder}/batches")
+    batches = spark.read.parquet(f"{folder}/batches")
     last = batches.agg(F.max("batch")).collect()[0][0] or 0
-    results = []
-    for b in range(1, last + 1):
-        names = batches.where(F.col("batch") == F.lit(b)).select("file_name")
-        out = run_ingest(store, listing, landed, load_time, names=names, on_write=on_write)
-        results.append(out.withColumn("batch", F.lit(b).cast("long")))
-    if not results:
+    if not last:
         return spark.createDataFrame([], "file_name string, batch bigint, status string, "
                                      "patient_id string, patient_added boolean, "
                                      "conditions_added bigint, medications_added bigint")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("file_name", "batch", *OUTCOME_COLUMNS[1:])
+    staged = stage_batches(landed, batches, f"{folder}/landed")
+    for b in range(1, last + 1):
+        names = batches.where(F.col("batch") == F.lit(b)).select("file_name")
+        run_ingest(store, listing, staged.where(F.col("batch") == F.lit(b)).drop("batch"), load_time, names=names,
+                   outcomes_path=f"{folder}/outcomes/batch={b}", on_write=on_write)
+    return spark.read.parquet(f"{folder}/outcomes").select(
+        "file_name", F.col("batch").cast("long").alias("batch"), *OUTCOME_COLUMNS[1:])
 
 
-# -- jobs over a folder of stored tables ----------------------------------
+def stage_batches(landed: DataFrame, batches: DataFrame, path: str) -> DataFrame:
+    """Copy the latest landed bytes of the names in ``batches`` into one partition per batch."""
+    rows = latest_landed(landed, batches).join(batches, "file_name")
+    rows.repartitionByRange("batch", "file_name").write.partitionBy("batch").parquet(path)
+    schema = StructType([*TABLES["bundle_files"].fields, StructField("batch", LongType())])
+    return landed.sparkSession.read.schema(schema).parquet(path)
 
-DEFAULT_LOAD_TIME = dt.datetime(2026, 7, 2, 0, 0, 0)
 
+# -- jobs over a folder of stored tables ----------------------------------
 
 def _store(spark: SparkSession, root: str, job: str) -> TableStore:
     from clinicalflow.session import work_root
@@ -236,21 +254,21 @@ def _inputs(store: TableStore):
     return store.base("file_listing"), store.base("bundle_files")
 
 
-def ingest_bundles_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def ingest_bundles_job(spark, root, load_time=None):
     """Ingest every pending landed bundle into a copy-on-write store over ``root``."""
     store = _store(spark, root, "ingest_bundles")
     listing, landed = _inputs(store)
     return run_ingest(store, listing, landed, load_time)
 
 
-def ingest_backlog_in_batches_job(spark, root, batch_size=100, load_time=DEFAULT_LOAD_TIME):
+def ingest_backlog_in_batches_job(spark, root, batch_size=100, load_time=None):
     """Ingest the pending backlog in name-ordered batches of ``batch_size``."""
     store = _store(spark, root, "ingest_backlog")
     listing, landed = _inputs(store)
     return run_ingest_in_batches(store, listing, landed, load_time, batch_size)
 
 
-def _plan(spark, root, job, load_time=DEFAULT_LOAD_TIME) -> IngestPlan:
+def _plan(spark, root, job, load_time=None) -> IngestPlan:
     store = _store(spark, root, job)
     listing, landed = _inputs(store)
     return plan_ingest(store, listing, landed, load_time)
@@ -281,7 +299,25 @@ def ingest_summary(spark, root):
         n(s == F.lit("error")).alias("failed"))
 
 
-def insert_new_patients_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def failing_files(history: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Files that failed at ``load_time`` and at an earlier run: how often, since when and why."""
+    failed = history.where(F.col("outcome") != F.lit("ok"))
+    now = F.col("run_at") == F.lit(load_time).cast("timestamp")
+    return (failed.groupBy("file_name")
+            .agg(F.count_distinct("run_at").alias("failed_runs"), F.min("run_at").alias("first_failed_at"),
+                 F.max(F.when(now, F.col("outcome"))).alias("outcome"),
+                 F.array_sort(F.collect_set("outcome")).alias("all_outcomes"))
+            .where(F.col("outcome").isNotNull() & (F.col("failed_runs") > 1)))
+
+
+def ingest_outcome_history(spark, root, load_time=None):
+    """Run an ingest, add its outcomes to the stored history and report the pending files that keep failing."""
+    store, load_time = _store(spark, root, "ingest_outcome_history"), load_time or current_load_time()
+    run_ingest(store, *_inputs(store), load_time)
+    return failing_files(store.read("ingest_outcomes"), load_time)
+
+
+def insert_new_patients_job(spark, root, load_time=None):
     """Append the pending bundles' new patients to the store; return the inserted rows."""
     store = _store(spark, root, "insert_new_patients")
     listing, landed = _inputs(store)
@@ -294,7 +330,7 @@ def insert_new_patients_job(spark, root, load_time=DEFAULT_LOAD_TIME):
     return spark.read.parquet(path).select("patient_id", "gender", "file_name", "data_inclusao")
 
 
-def record_processed_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def record_processed_job(spark, root, load_time=None):
     """Append the names of ingestible pending files to the ledger; return the added rows."""
     store = _store(spark, root, "record_processed")
     listing, landed = _inputs(store)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from clinicalflow.operators import bundles
-from clinicalflow.session import configure
+from clinicalflow.session import configure, ensure_checkpoint_dir
 from clinicalflow.sources import landing
 from clinicalflow.sources.store import read_table
 
@@ -132,26 +132,17 @@ def multi_patient_bundles(spark, root):
 
 def patient_gender_conflicts(spark, root):
     """Patients whose pending bundles state a gender other than the one that will be kept."""
-    from clinicalflow.operators.merge import first_per_key
-    incoming = bundles.extract_patients(_pending_parsed(spark, root)).where(
-        F.col("patient_id").isNotNull())
-    stored = (_t(spark, root, "patients").where(F.col("patient_id").isNotNull())
-              .groupBy("patient_id").agg(F.first("gender").alias("stored_gender"),
-                                         F.lit(True).alias("is_stored")))
-    first = first_per_key(incoming, "patient_id", "file_name", ["gender"]).select(
-        "patient_id", F.col("gender").alias("first_gender"))
-    kept = (first.join(stored, "patient_id", "left")
-            .select("patient_id", F.when(F.col("is_stored"), F.col("stored_gender"))
-                    .otherwise(F.col("first_gender")).alias("kept_gender")))
-    joined = incoming.join(kept, "patient_id")
-    differs = ~F.col("gender").eqNullSafe(F.col("kept_gender"))
-    return (joined.groupBy("patient_id", "kept_gender")
-            .agg(F.count(F.lit(1)).alias("files"),
-                 F.sort_array(F.collect_set(F.when(differs, F.struct("gender")))).alias("_g"),
-                 F.count_if(differs).alias("_n"))
-            .where(F.col("_n") > 0)
-            .select("patient_id", "kept_gender",
-                    F.transform("_g", lambda x: x["gender"]).alias("stated_genders"), "files"))
+    ensure_checkpoint_dir(spark)
+    # Kept once: a filter on the parse result would otherwise repeat the parse for each use of a column.
+    incoming = bundles.extract_patients(_pending_parsed(spark, root)).checkpoint().where(F.col("patient_id").isNotNull())
+    stated = incoming.groupBy("patient_id").agg(
+        F.min_by(F.struct("gender"), "file_name").alias("first"), F.collect_set(F.struct("gender")).alias("genders"),
+        F.count("*").alias("files"))
+    stored = _t(spark, root, "patients").groupBy("patient_id").agg(F.first(F.struct("gender")).alias("stored"))
+    kept = stated.join(stored, "patient_id", "left").withColumn("kept_gender", F.coalesce("stored", "first")["gender"])
+    others = F.filter("genders", lambda g: ~g["gender"].eqNullSafe(F.col("kept_gender")))
+    return (kept.withColumn("others", F.sort_array(others)).where(F.size("others") > 0)
+            .select("patient_id", "kept_gender", F.transform("others", lambda g: g["gender"]).alias("stated_genders"), "files"))
 
 
 def duplicate_bundle_content(spark, root):

@@ -16,16 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicalflow.operators import counts, quality
-from clinicalflow.operators.merge import (NullKeyError, exclusive_prefix_sums,
-                                          require_non_null_keys, upsert_counts)
+from clinicalflow.operators.merge import NullKeyError, require_non_null_keys, upsert_counts
 from clinicalflow.schemas import SUMMARY_TABLES
-from clinicalflow.session import configure, work_root
+from clinicalflow.session import configure, current_load_time, work_root
 from clinicalflow.sources.store import TableStore
 
 LOG = logging.getLogger(__name__)
 
 PUBLISHED = ("patients", "conditions", "medications", "processed_files")
-DEFAULT_LOAD_TIME = dt.datetime(2026, 7, 2, 0, 0, 0)
 
 
 def publish_status(target: TableStore) -> DataFrame:
@@ -51,9 +49,8 @@ def is_published(target: TableStore) -> bool:
 
 
 def _with_fresh_ids(facts: DataFrame) -> DataFrame:
-    """Renumber fact rows 1..n in their stored id order (distributed prefix count)."""
-    ranked = exclusive_prefix_sums(facts.withColumn("_one", F.lit(1)), ["id"], ["_one"])
-    return ranked.withColumn("id", (F.col("_one_before") + F.lit(1)).cast("long")).drop("_one", "_one_before")
+    """Give fact rows new unique ids from 1, with gaps; they are numbered where they are read."""
+    return facts.withColumn("id", F.monotonically_increasing_id() + F.lit(1))
 
 
 def _copy_core(source: TableStore, target: TableStore, run_id: str) -> dict[str, int]:
@@ -86,23 +83,24 @@ def _validation_failed(source: TableStore) -> bool:
 
 
 def publish_tables(source: TableStore, target: TableStore,
-                   load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+                   load_time: dt.datetime | None = None) -> DataFrame:
     """Copy the core tables unless the target is already published; then publish summaries.
 
     Order: publish status, validation (any offender blocks), copy with
-    parents first, then the summary upsert.  A failing write raises.
+    parents first, then the summary upsert.  A failing write raises, and so
+    does a NULL summary key: the copied tables stay, and later runs try the
+    summaries again until they are there.
     """
     spark = source.spark
     configure(spark)
     if is_published(target):
+        if not {table for table, _ in SUMMARY_TABLES.values()} <= {c.table_name for c in target.commits()}:
+            publish_aggregates(source, target, load_time)
         return _action_rows(spark, "skipped")
     if _validation_failed(source):
         return _action_rows(spark, "blocked")
     written = _copy_core(source, target, uuid.uuid4().hex)
-    try:
-        publish_aggregates(source, target, load_time)
-    except NullKeyError as exc:
-        LOG.warning("summaries not published: %s", exc)
+    publish_aggregates(source, target, load_time)
     return _action_rows(spark, "copied", written)
 
 
@@ -150,13 +148,13 @@ def _commit_summaries(target: TableStore, new_versions: dict[str, DataFrame]) ->
     target.commit(run_id, entries)
 
 
-def upsert_summaries(source: TableStore, target: TableStore, load_time: dt.datetime,
+def upsert_summaries(source: TableStore, target: TableStore, load_time: dt.datetime | None = None,
                      which: tuple[str, ...] = tuple(SUMMARY_TABLES)) -> None:
     """Upsert the current values into the chosen summaries in one commit.
 
     Raises ``NullKeyError`` (and writes nothing) if any new key is NULL.
     """
-    values = _current_values(source)
+    values, load_time = _current_values(source), load_time or current_load_time()
     commits = target.commits()
     for summary in which:
         _, key = SUMMARY_TABLES[summary]
@@ -169,16 +167,16 @@ def upsert_summaries(source: TableStore, target: TableStore, load_time: dt.datet
 
 
 def publish_aggregates(source: TableStore, target: TableStore,
-                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+                       load_time: dt.datetime | None = None) -> DataFrame:
     """Upsert both top-10 lists and the gender counts together; return the summaries after."""
     upsert_summaries(source, target, load_time)
     return summaries_view(target)
 
 
 def replace_summaries(source: TableStore, target: TableStore,
-                      load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+                      load_time: dt.datetime | None = None) -> DataFrame:
     """Rewrite all three summaries to exactly the current values (NULL gender kept)."""
-    ts = F.lit(load_time).cast("timestamp")
+    ts = F.lit(load_time or current_load_time()).cast("timestamp")
     new_versions = {summary: df.withColumn("data_inclusao", ts)
                     for summary, df in _current_values(source).items()}
     _commit_summaries(target, new_versions)
@@ -194,12 +192,12 @@ def _stores(spark: SparkSession, root: str, job: str) -> tuple[TableStore, Table
     return source, target
 
 
-def publish_tables_job(spark, root, target_dir=None):
+def publish_tables_job(spark, root, target_dir=None, load_time=None):
     """Publish the stored tables to ``target_dir`` (a fresh folder by default)."""
     configure(spark)
     source = TableStore(spark, base_dir=root)
     target = TableStore(spark, work_dir=target_dir or work_root(spark, "publish_tables"))
-    return publish_tables(source, target)
+    return publish_tables(source, target, load_time)
 
 
 def refresh_publish_job(spark, root, target_dir=None):
@@ -218,13 +216,13 @@ def _guarded(job, source, target, load_time):
         return summaries_view(target)
 
 
-def publish_aggregates_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def publish_aggregates_job(spark, root, load_time=None):
     """Upsert current top lists and gender counts into the stored summaries (all or none)."""
     source, target = _stores(spark, root, "publish_aggregates")
     return _guarded(publish_aggregates, source, target, load_time)
 
 
-def replace_summaries_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def replace_summaries_job(spark, root, load_time=None):
     """Rewrite the stored summaries from scratch with the current values."""
     source, target = _stores(spark, root, "replace_summaries")
     return replace_summaries(source, target, load_time)
@@ -240,16 +238,16 @@ def _upsert_one(spark, root, summary, load_time):
     return target.read(table).select(key, "count", "data_inclusao")
 
 
-def upsert_condition_summary_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def upsert_condition_summary_job(spark, root, load_time=None):
     """Upsert the current top-10 conditions into the stored condition summary."""
     return _upsert_one(spark, root, "conditions", load_time)
 
 
-def upsert_medication_summary_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def upsert_medication_summary_job(spark, root, load_time=None):
     """Upsert the current top-10 medications into the stored medication summary."""
     return _upsert_one(spark, root, "medications", load_time)
 
 
-def upsert_gender_stats_job(spark, root, load_time=DEFAULT_LOAD_TIME):
+def upsert_gender_stats_job(spark, root, load_time=None):
     """Upsert current patient counts per gender into the stored gender summary."""
     return _upsert_one(spark, root, "gender", load_time)

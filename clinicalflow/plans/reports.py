@@ -1,6 +1,6 @@
 """Read-only reports over the stored tables.
 
-Default drill-down values are the two most common labels of the stored data;
+Drill-downs without a value are about the most common label of the stored data;
 the parameterised functions take any value.
 """
 
@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicalflow.operators import cohorts, counts, profiles, quality, sketches, variants
-from clinicalflow.session import configure
+from clinicalflow.schemas import FACT_TABLES
+from clinicalflow.session import configure, work_root
 from clinicalflow.sources.store import read_table
 
-DEFAULT_CONDITION = "Acute upper airway irritation (disorder)"
-DEFAULT_MEDICATION = "pelvorex 250 MG-ML Oral Suspension (Quatinmar)"
-
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     configure(spark)
@@ -164,6 +162,21 @@ SELECT 'gender', CAST(NULL AS INTEGER), 'other', other FROM ({GENDER_SUMMARY_SQL
 
 # -- cohorts and drill-downs ---------------------------------------------
 
+def most_common(spark, root, kind):
+    """The non-null label of ``kind`` with the most rows (ties: the first in binary order); None without any."""
+    table, text_col = FACT_TABLES[kind]
+    (facts,) = _tables(spark, root, table)
+    labels = counts.label_counts(facts.where(F.col(text_col).isNotNull()), text_col)
+    top = labels.orderBy(F.desc("count"), text_col).first()
+    return top[text_col] if top else None
+
+
+MOST_COMMON_CONDITION_SQL = """SELECT condition_text FROM conditions WHERE condition_text IS NOT NULL
+    GROUP BY condition_text ORDER BY count(*) DESC, condition_text LIMIT 1"""
+MOST_COMMON_MEDICATION_SQL = """SELECT medication_text FROM medications WHERE medication_text IS NOT NULL
+    GROUP BY medication_text ORDER BY count(*) DESC, medication_text LIMIT 1"""
+
+
 def condition_cohort_of(spark, root, value):
     patients, conditions = _tables(spark, root, "patients", "conditions")
     return cohorts.cohort(patients, conditions, "condition_text", value)
@@ -171,16 +184,12 @@ def condition_cohort_of(spark, root, value):
 
 def condition_cohort(spark, root):
     """Patients with at least one stored condition equal to the most common condition."""
-    return condition_cohort_of(spark, root, DEFAULT_CONDITION)
-
-
-def _sql_literal(value: str) -> str:
-    return "'" + value.replace("'", "''") + "'"
+    return condition_cohort_of(spark, root, most_common(spark, root, "condition"))
 
 
 CONDITION_COHORT_SQL = f"""
 SELECT * FROM patients WHERE patient_id IN
-  (SELECT patient_id FROM conditions WHERE condition_text = {_sql_literal(DEFAULT_CONDITION)})
+  (SELECT patient_id FROM conditions WHERE condition_text = ({MOST_COMMON_CONDITION_SQL}))
 """
 
 
@@ -191,12 +200,12 @@ def medication_cohort_of(spark, root, value):
 
 def medication_cohort(spark, root):
     """Patients with at least one stored medication equal to the most common medication."""
-    return medication_cohort_of(spark, root, DEFAULT_MEDICATION)
+    return medication_cohort_of(spark, root, most_common(spark, root, "medication"))
 
 
 MEDICATION_COHORT_SQL = f"""
 SELECT * FROM patients WHERE patient_id IN
-  (SELECT patient_id FROM medications WHERE medication_text = {_sql_literal(DEFAULT_MEDICATION)})
+  (SELECT patient_id FROM medications WHERE medication_text = ({MOST_COMMON_MEDICATION_SQL}))
 """
 
 
@@ -211,7 +220,7 @@ def gender_by_label_of(spark, root, kind, value):
 
 def gender_by_condition(spark, root):
     """Patients per gender among those having the most common condition."""
-    return gender_by_label_of(spark, root, "condition", DEFAULT_CONDITION)
+    return gender_by_label_of(spark, root, "condition", most_common(spark, root, "condition"))
 
 
 GENDER_BY_CONDITION_SQL = f"SELECT gender, count(*) AS count FROM ({CONDITION_COHORT_SQL}) GROUP BY gender"
@@ -226,7 +235,7 @@ def gender_by_medication_of(spark, root, kind, value):
 
 def gender_by_medication(spark, root):
     """Patients per gender among those having the most common medication."""
-    return gender_by_medication_of(spark, root, "medication", DEFAULT_MEDICATION)
+    return gender_by_medication_of(spark, root, "medication", most_common(spark, root, "medication"))
 
 
 GENDER_BY_MEDICATION_SQL = f"SELECT gender, count(*) AS count FROM ({MEDICATION_COHORT_SQL}) GROUP BY gender"
@@ -243,7 +252,7 @@ def gender_share_of(spark, root, kind, value):
 
 def gender_share(spark, root):
     """Gender breakdown, total and percentage for the most common condition."""
-    return gender_share_of(spark, root, "condition", DEFAULT_CONDITION)
+    return gender_share_of(spark, root, "condition", most_common(spark, root, "condition"))
 
 
 GENDER_SHARE_SQL = f"""
@@ -291,7 +300,7 @@ def cohort_chart_series_of(spark, root, kind, value):
 
 def cohort_chart_series(spark, root):
     """Pie-chart series for the most common condition."""
-    return cohort_chart_series_of(spark, root, "condition", DEFAULT_CONDITION)
+    return cohort_chart_series_of(spark, root, "condition", most_common(spark, root, "condition"))
 
 
 # -- integrity -----------------------------------------------------------
@@ -369,6 +378,18 @@ def label_variants(spark, root):
     return variants.label_variants(conditions, medications)
 
 
+def label_merge_map(spark, root):
+    """Store which label each text merges into, and rank the merged top-10 labels of both kinds from it."""
+    path = f"{work_root(spark, 'label_merge_map')}/mapping"
+    variants.label_merge_map(*_tables(spark, root, "conditions", "medications")).write.parquet(path)
+    mapping = spark.read.parquet(path)
+    merged = mapping.groupBy("kind", "canonical").agg(F.sum("occurrences").alias("merged_count"))
+    top = variants.merged_top_labels(mapping).select("kind", "canonical", "merged_rank")
+    same = lambda other: (F.col("m.kind") == F.col(f"{other}.kind")) & F.col("m.canonical").eqNullSafe(F.col(f"{other}.canonical"))
+    return (mapping.alias("m").join(merged.alias("g"), same("g")).join(top.alias("t"), same("t"), "left")
+            .select("m.kind", "m.label", "m.canonical", "m.occurrences", "g.merged_count", "t.merged_rank"))
+
+
 def near_duplicate_labels(spark, root):
     """Groups of texts naming one concept in different wording, with a canonical spelling."""
     conditions, medications = _tables(spark, root, "conditions", "medications")

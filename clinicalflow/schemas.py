@@ -24,6 +24,11 @@ AGGREGATED_CONDITIONS = _schema(("condition_text", StringType()), ("count", Long
                                 ("data_inclusao", TimestampType()))
 AGGREGATED_MEDICATIONS = _schema(("medication_text", StringType()), ("count", LongType()),
                                  ("data_inclusao", TimestampType()))
+# What each ingest run did with each file, and what the ingest stream did with each arrival.
+INGEST_OUTCOMES = _schema(("file_name", StringType()), ("run_at", TimestampType()), ("outcome", StringType()))
+STREAM_ARRIVALS = _schema(("file_name", StringType()), ("fetched_at", TimestampType()), ("status", StringType()),
+                          ("patient_id", StringType()), ("conditions_added", LongType()),
+                          ("medications_added", LongType()))
 GENDER_STATS = _schema(("gender", StringType()), ("count", LongType()),
                        ("data_inclusao", TimestampType()))
 
@@ -37,6 +42,8 @@ TABLES = {
     "aggregated_conditions": AGGREGATED_CONDITIONS,
     "aggregated_medications": AGGREGATED_MEDICATIONS,
     "gender_stats": GENDER_STATS,
+    "ingest_outcomes": INGEST_OUTCOMES,
+    "stream_arrivals": STREAM_ARRIVALS,
 }
 
 # The four core tables, parents first.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,11 @@ def get_session(master: str | None = None, app_name: str = "clinicalflow",
     return configure(builder.getOrCreate())
 
 
+def current_load_time() -> dt.datetime:
+    """Now, in whole seconds: the default load time of jobs that write."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -88,6 +88,21 @@ def spread(df: DataFrame, min_partitions: int | None = None, fan_out: int = 8) -
     return df
 
 
+def _latest_rows(meta: DataFrame, names: DataFrame | None) -> DataFrame:
+    """The row identity of each name's latest landing (optionally only of ``names``)."""
+    if names is not None:
+        meta = meta.join(names.select("file_name"), "file_name", "left_semi")
+    pick = F.max_by(F.struct(*ROW_ID), F.struct("fetched_at", *ROW_ID))
+    return (meta.groupBy("file_name").agg(pick.alias("_k"))
+            .select(*[F.col(f"_k.{c}").alias(c) for c in ROW_ID]))
+
+
+def _only_files_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Limit a scan to the Parquet files that hold ``chosen`` rows; the list has one path per file."""
+    files = [r[0] for r in chosen.select("_row_file").distinct().collect()]
+    return rows.where(F.col("_row_file").isin(files))
+
+
 def latest_landed(bundle_files: DataFrame, names: DataFrame | None = None,
                   max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Exactly one landed row per name (optionally only ``names``): its latest landing.
@@ -105,26 +120,23 @@ def latest_landed(bundle_files: DataFrame, names: DataFrame | None = None,
         joined = join_keys(spread(bundle_files), keys, ["file_name", "fetched_at"], "inner",
                            max_broadcast_rows)
         return joined.dropDuplicates(["file_name"])
-    meta = rows.select("file_name", "fetched_at", *ROW_ID)
-    content = spread(rows)
-    if names is not None:
-        meta = meta.join(names.select("file_name"), "file_name", "left_semi")
-    pick = F.max_by(F.struct(*ROW_ID), F.struct("fetched_at", *ROW_ID))
-    chosen = (meta.groupBy("file_name").agg(pick.alias("_k"))
-              .select(*[F.col(f"_k.{c}").alias(c) for c in ROW_ID]))
-    if names is None:
-        # Usually only stale copies lose; drop those rather than select the winners.
-        losers = meta.select(*ROW_ID).join(chosen, ROW_ID, "left_anti")
-        out = join_keys(content, losers, ROW_ID, "left_anti", max_broadcast_rows)
-    else:
-        out = join_keys(content, chosen, ROW_ID, "inner", max_broadcast_rows)
-    return out.drop(*ROW_ID)
-
-
-def latest_parsed(bundle_files: DataFrame, names: DataFrame | None = None,
-                  max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """Parse the latest landed bytes of each name (optionally only of ``names``)."""
-    return parse_bundles(latest_landed(bundle_files, names, max_broadcast_rows))
+    chosen = _latest_rows(rows.select("file_name", "fetched_at", *ROW_ID), names)
+    return join_keys(_only_files_of(rows, chosen), chosen, ROW_ID, "left_semi", max_broadcast_rows).drop(*ROW_ID)
+
+
+def latest_parsed(bundle_files: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Parse the latest landed bytes of each name (optionally only of ``names``).
+
+    Only Parquet files with a wanted row are read.  Their rows are parsed in
+    the task that reads them, and the small parse result, not the bytes, is
+    then joined to the wanted rows.
+    """
+    rows = _with_row_ids(bundle_files)
+    if rows is None:
+        return parse_bundles(latest_landed(bundle_files, names))
+    chosen = _latest_rows(rows.select("file_name", "fetched_at", *ROW_ID), names)
+    parsed = parse_bundles(spread(_only_files_of(rows, chosen)))
+    return parsed.join(chosen, ROW_ID, "left_semi").drop(*ROW_ID)
 
 
 def landed_with_hash(bundle_files: DataFrame) -> DataFrame:

@@ -208,5 +208,6 @@ class TableStore:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table from a folder of ``<name>.parquet`` datasets."""
-    return TableStore(spark, base_dir=root).base(name)
+    """Read one stored table from a folder of ``<name>.parquet`` datasets; a missing one is an error."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return df.select([F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields])

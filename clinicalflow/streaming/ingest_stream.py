@@ -11,40 +11,33 @@ a batch replayed after a restart finds its commit and does nothing.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicalflow.operators.bundles import parse_bundles, with_fact_counts
-from clinicalflow.plans.ingest import DEFAULT_LOAD_TIME, merge_ok_files, write_core_batches
-from clinicalflow.session import configure, ensure_checkpoint_dir, work_root
+from clinicalflow.plans.ingest import merge_ok_files, write_core_batches
+from clinicalflow.session import configure, current_load_time, ensure_checkpoint_dir, work_root
 from clinicalflow.sources.landing import file_manifest, join_keys
-from clinicalflow.sources.store import TableStore, _read_parquet_or_none
+from clinicalflow.sources.store import TableStore
 from clinicalflow.streaming.running import table_stream
 
 ARRIVAL_ORDER = ("fetched_at", "file_name")
-ARRIVAL_COLUMNS = ["file_name", "fetched_at", "status", "patient_id",
-                   "conditions_added", "medications_added"]
-
-
-def _outcomes_path(store: TableStore) -> str:
-    return f"{store.work_dir}/stream_arrivals"
-
-
-def arrivals_so_far(store: TableStore) -> DataFrame | None:
-    return _read_parquet_or_none(store.spark, _outcomes_path(store))
 
 
 def classify_arrivals(store: TableStore, batch: DataFrame) -> DataFrame:
     """Parse one micro-batch of arrivals and give each its stream status."""
-    arrivals = with_fact_counts(parse_bundles(batch)).dropDuplicates(["file_name", "fetched_at"])
-    seen = arrivals_so_far(store)
-    if seen is not None:
-        arrivals = arrivals.join(seen.select("file_name", "fetched_at"),
-                                 ["file_name", "fetched_at"], "left_anti")
-    ledger = store.read("processed_files").select("file_name").distinct() \
-        .withColumn("in_ledger", F.lit(True))
+    arrivals = with_fact_counts(parse_bundles(batch)).dropDuplicates(["file_name", "fetched_at"]).checkpoint()
+    names = arrivals.select("file_name").distinct()
+
+    def of_batch(table):  # only the batch's own names are looked up, so stored rows aren't shuffled
+        return join_keys(store.read(table), names, "file_name", "left_semi")
+
+    arrivals = arrivals.join(of_batch("stream_arrivals").select("file_name", "fetched_at"),
+                             ["file_name", "fetched_at"], "left_anti")
+    ledger = of_batch("processed_files").select("file_name").distinct().withColumn("in_ledger", F.lit(True))
     arrivals = arrivals.join(ledger, "file_name", "left")
     first_ok = (arrivals.where((F.col("status") == F.lit("ok")) & F.col("in_ledger").isNull())
                 .groupBy("file_name").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first_ok")))
@@ -69,14 +62,17 @@ def listed_arrivals(batch: DataFrame, listing: DataFrame) -> DataFrame:
     return join_keys(batch, qualifying, "file_name", "left_semi")
 
 
-def ingest_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
-                       load_time: dt.datetime, listing: DataFrame | None = None) -> None:
+def ingest_micro_batch(store: TableStore, batch: DataFrame, run_id: str,
+                       load_time: dt.datetime, listing: DataFrame | None = None,
+                       on_write: Callable[[str], None] | None = None) -> None:
     """Ingest one micro-batch of landed rows (file_name, fetched_at, content).
 
+    Its arrivals and what they add are committed together under ``run_id``, so
+    a batch that stopped half way is taken anew and a finished one is skipped.
+
     With ``listing`` given, rows of names not listed as plain '.json' files
     are ignored.
     """
-    run_id = f"stream-{batch_id}"
     if run_id in store.committed_runs():
         return
     ensure_checkpoint_dir(store.spark)
@@ -92,18 +88,26 @@ def ingest_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
         F.when(is_ok, F.col("owner_id")).alias("patient_id"),
         F.when(is_ok, F.col("conditions_found")).otherwise(F.lit(0)).cast("long").alias("conditions_added"),
         F.when(is_ok, F.col("medications_found")).otherwise(F.lit(0)).cast("long").alias("medications_added"))
-    outcomes.write.mode("overwrite").parquet(f"{_outcomes_path(store)}/batch={batch_id:012d}")
+    run_at = F.lit(load_time).cast("timestamp").alias("run_at")
+    history = rated.where(F.col("stream_status") != F.lit("skipped")).select(
+        "file_name", run_at, F.coalesce("reason", F.lit("ok")).alias("outcome")).distinct()
     rejects = rated.where(F.col("stream_status").isin("error", "no_patient"))
     (rejects.select("file_name", "fetched_at", "reason", "size_bytes",
                     F.col("rejected_content").alias("content"))
         .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={run_id}"))
     write_core_batches(store, run_id, {"patients": patients, "conditions": conditions,
-                                       "medications": medications, "processed_files": ledger})
+                                       "medications": medications, "processed_files": ledger,
+                                       "stream_arrivals": outcomes, "ingest_outcomes": history}, on_write)
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the streaming query of a checkpoint folder; it stays over restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def run_ingest_stream(store: TableStore, listing: DataFrame, landing_stream: DataFrame,
                       checkpoint: str,
-                      load_time: Callable[[int], dt.datetime] = lambda batch_id: DEFAULT_LOAD_TIME
+                      load_time: Callable[[int], dt.datetime] = lambda batch_id: current_load_time()
                       ) -> DataFrame:
     """Run the ingest stream until the landed files available now are processed.
 
@@ -113,16 +117,11 @@ def run_ingest_stream(store: TableStore, listing: DataFrame, landing_stream: Dat
     configure(spark)
     query = (landing_stream.writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: ingest_micro_batch(store, df, batch_id,
-                                                                   load_time(batch_id), listing))
+             .foreachBatch(lambda df, batch_id: ingest_micro_batch(
+                 store, df, f"stream-{_query_id(spark, checkpoint)}-{batch_id}", load_time(batch_id), listing))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    seen = arrivals_so_far(store)
-    if seen is None:
-        return spark.createDataFrame([], "file_name string, fetched_at timestamp, status string, "
-                                     "patient_id string, conditions_added bigint, "
-                                     "medications_added bigint")
-    return seen.select(*ARRIVAL_COLUMNS)
+    return store.read("stream_arrivals")
 
 
 def stream_summary(arrivals: DataFrame) -> DataFrame:
@@ -131,19 +130,20 @@ def stream_summary(arrivals: DataFrame) -> DataFrame:
                                           F.count_distinct("file_name").alias("files"))
 
 
-def _run(spark: SparkSession, root: str, job: str) -> DataFrame:
+def _run(spark: SparkSession, root: str, job: str, load_time: dt.datetime | None) -> DataFrame:
     configure(spark)
     work = work_root(spark, job)
     store = TableStore(spark, base_dir=root, work_dir=f"{work}/store")
     return run_ingest_stream(store, store.base("file_listing"),
-                             table_stream(spark, root, "bundle_files"), f"{work}/checkpoint")
+                             table_stream(spark, root, "bundle_files"), f"{work}/checkpoint",
+                             lambda batch_id: load_time or current_load_time())
 
 
-def ingest_bundle_stream(spark, root):
+def ingest_bundle_stream(spark, root, load_time=None):
     """Ingest the landed bundles as a stream into a copy-on-write store over ``root``."""
-    return _run(spark, root, "ingest_bundle_stream")
+    return _run(spark, root, "ingest_bundle_stream", load_time)
 
 
-def stream_ingest_summary(spark, root):
+def stream_ingest_summary(spark, root, load_time=None):
     """Arrivals and files per outcome of the bundle ingest stream."""
-    return stream_summary(_run(spark, root, "stream_ingest_summary"))
+    return stream_summary(_run(spark, root, "stream_ingest_summary", load_time))

@@ -43,7 +43,8 @@ def test_publish_copy_then_skip(spark, scratch):
     first = {r.table_name: (r.action, r.rows_copied) for r in publish.publish_tables(src, target, T).collect()}
     assert first == {"patients": ("copied", 3), "conditions": ("copied", 3),
                      "medications": ("copied", 1), "processed_files": ("copied", 2)}
-    assert sorted(r.id for r in target.read("conditions").collect()) == [1, 2, 3]
+    ids = [r.id for r in target.read("conditions").collect()]
+    assert len(set(ids)) == 3 and min(ids) > 0
     assert sorted(r.condition_text for r in target.read("conditions").collect()) == ["Asthma", "Asthma", "Flu"]
     summaries = {(r.summary, r.label): r["count"] for r in publish.summaries_view(target).collect()}
     assert summaries[("conditions", "Asthma")] == 2 and summaries[("gender", "male")] == 1
@@ -118,3 +119,17 @@ def test_create_tables_makes_empty_tables_once(spark, scratch):
     status = {r.table_name: (r.exists, r.has_rows) for r in publish.publish_status(target).collect()}
     assert status["patients"] == (True, False) and status["all"] == (True, False)
     assert target.create_tables(publish.PUBLISHED) == []
+
+
+def test_null_gender_fails_visibly_until_summaries_are_there(spark, scratch):
+    src = clean_source(spark, scratch, gender_null=True)
+    target = TableStore(spark, work_dir=f"{scratch}/target")
+    for _ in range(2):
+        with pytest.raises(NullKeyError):
+            publish.publish_tables(src, target, T)
+        assert target.read("conditions").count() == 3
+    fixed = spark.createDataFrame([("p1", "male", T0)], "patient_id string, gender string, data_inclusao timestamp")
+    src.write_batch("patients", fixed, "fixed")
+    src.commit("fixed", [("patients", "fixed", "replace")])
+    assert {r.action for r in publish.publish_tables(src, target, T).collect()} == {"skipped"}
+    assert publish.summaries_view(target).where("summary = 'gender'").count() == 1
