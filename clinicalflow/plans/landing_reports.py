@@ -69,6 +69,12 @@ FROM bundle_files
 """
 
 
+def _kept_parsed(spark, root):
+    """The parsed pending bundles, computed once: a filter on them would otherwise repeat the parse per column."""
+    ensure_checkpoint_dir(spark)
+    return _pending_parsed(spark, root).drop("rejected_content").checkpoint()
+
+
 def _latest_all(spark, root):
     return landing.latest_parsed(_t(spark, root, "bundle_files"))
 
@@ -112,29 +118,27 @@ def clean_labels(spark, root):
 
 def extract_patients(spark, root):
     """Owner (first Patient) of each ingestible pending bundle."""
-    return bundles.extract_patients(_pending_parsed(spark, root))
+    return bundles.extract_patients(_kept_parsed(spark, root))
 
 
 def extract_conditions(spark, root):
     """Cleaned condition rows of each ingestible pending bundle."""
-    return bundles.extract_conditions(_pending_parsed(spark, root))
+    return bundles.extract_conditions(_kept_parsed(spark, root))
 
 
 def extract_medications(spark, root):
     """Cleaned medication rows of each ingestible pending bundle."""
-    return bundles.extract_medications(_pending_parsed(spark, root))
+    return bundles.extract_medications(_kept_parsed(spark, root))
 
 
 def multi_patient_bundles(spark, root):
     """Ingestible pending bundles with more than one Patient."""
-    return bundles.multi_patient_bundles(_pending_parsed(spark, root))
+    return bundles.multi_patient_bundles(_kept_parsed(spark, root))
 
 
 def patient_gender_conflicts(spark, root):
     """Patients whose pending bundles state a gender other than the one that will be kept."""
-    ensure_checkpoint_dir(spark)
-    # Kept once: a filter on the parse result would otherwise repeat the parse for each use of a column.
-    incoming = bundles.extract_patients(_pending_parsed(spark, root)).checkpoint().where(F.col("patient_id").isNotNull())
+    incoming = bundles.extract_patients(_kept_parsed(spark, root)).where(F.col("patient_id").isNotNull())
     stated = incoming.groupBy("patient_id").agg(
         F.min_by(F.struct("gender"), "file_name").alias("first"), F.collect_set(F.struct("gender")).alias("genders"),
         F.count("*").alias("files"))
