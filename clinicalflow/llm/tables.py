@@ -26,7 +26,7 @@ def stored(df: DataFrame, step: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, order: list[Column], group: Column | None = None, name: str = "row_number",
-             rows_per_bucket: int = 20_000) -> DataFrame:
+             rows_per_bucket: int = 4_000) -> DataFrame:
     """Number rows from 0 without gaps, in an arbitrary but reproducible order (within ``group``).
 
     Rows are dealt to buckets by a hash of ``order``, whose values must tell
