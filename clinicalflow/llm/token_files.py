@@ -10,6 +10,7 @@ occurrence is.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,10 @@ from clinicalflow.llm.tables import read
 FILE_SCHEMA = ("shard long, n_tokens long, doc_ids array<long>, lengths array<long>, "
                "ones array<long>, planes array<binary>")
 SHARD_TOKENS = 2 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+
+# A single full stop or comma between a letter and white space is a token of its own.
+_LAST_MARKS = {mark: re.compile(re.escape(mark) + rb"(?=[ \n])(?<=[A-Za-z].)") for mark in (b".", b",")}
 
 
 class WaveletMatrix:
@@ -116,14 +120,17 @@ class WaveletMatrix:
 class WordEncoder:
     """Encode texts with a tokenizer that never joins characters across white space.
 
-    Each distinct word is encoded once by the tokenizer and then looked up; A-Z
-    are folded first if the tokenizer lower-cases.  The words kept are bounded.
+    Each distinct word is encoded once by the tokenizer and then looked up.
+    Words are first brought to fewer forms, where the tokenizer allows it: A-Z
+    are folded if it lower-cases, and a last full stop or comma is cut off if
+    it always stands alone.  The words kept are bounded.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.folds = '"Lowercase"' in tokenizer_json and self.encode("<|A|>") == self.encode("<|a|>")
+        self.cuts = all(self.encode(f"the{m} the") == self.encode(f"the {m} the") for m in ".,")
         self._forget()
 
     def _forget(self) -> None:
@@ -143,10 +150,16 @@ class WordEncoder:
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         self.ends = np.concatenate([self.ends, ends])
 
+    def _words(self, text: bytes) -> list[bytes]:
+        if b"<|" not in text:  # special tokens are matched as written
+            text = text.lower() if self.folds else text
+            for mark, place in _LAST_MARKS.items() if self.cuts else ():
+                text = place.sub(b" " + mark, text)
+        return text.split()
+
     def encode_all(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end_id`` after each, and each text's number of ids; null texts are empty."""
-        split = [(t or "").encode() for t in texts]
-        split = [(t.lower() if self.folds and b"<|" not in t else t).split() for t in split]
+        split = [self._words((t or "").encode()) for t in texts]
         if len(self.number) > CACHED_WORDS:
             self._forget()
         if unknown := list({w for words in split for w in words}.difference(self.number)):
