@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -131,12 +132,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.folds = '"Lowercase"' in tokenizer_json and self.encode("<|A|>") == self.encode("<|a|>")
         self.cuts = all(self.encode(f"the{m} the") == self.encode(f"the {m} the") for m in ".,")
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64)
 
+    def _forget(self) -> None:
+        """Keep the half of the words that was met first; frequent words are met early."""
+        kept = len(self.number) // 2
+        self.number = dict(islice(self.number.items(), kept))
+        self.ends = self.ends[:kept + 1]
+
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
