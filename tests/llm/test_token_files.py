@@ -49,3 +49,11 @@ def test_files_hold_all_documents_in_order(spark):
         start += len(ids)
     assert got == want
     assert written_and_read(docs.limit(0), PATH, [F.col("doc_id")]).count() == 0
+
+
+def test_a_full_word_cache_changes_nothing(monkeypatch):
+    monkeypatch.setattr("clinicalflow.llm.token_files.CACHED_WORDS", 5)
+    with open(PATH, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    for text in ["a b c d e f, g.", "h i a b j", "f g, k l m n o p q", "a b c d q r s t u v w"] * 2:
+        assert encoder.encode_all([text], 1)[0].tolist() == [*encoder.encode(text), 1]
