@@ -171,9 +171,9 @@ def most_common(spark, root, kind):
     return top[text_col] if top else None
 
 
-MOST_COMMON_CONDITION_SQL = """SELECT condition_text FROM conditions WHERE condition_text IS NOT NULL
+MOST_COMMON_CONDITION = """SELECT condition_text FROM conditions WHERE condition_text IS NOT NULL
     GROUP BY condition_text ORDER BY count(*) DESC, condition_text LIMIT 1"""
-MOST_COMMON_MEDICATION_SQL = """SELECT medication_text FROM medications WHERE medication_text IS NOT NULL
+MOST_COMMON_MEDICATION = """SELECT medication_text FROM medications WHERE medication_text IS NOT NULL
     GROUP BY medication_text ORDER BY count(*) DESC, medication_text LIMIT 1"""
 
 
@@ -189,7 +189,7 @@ def condition_cohort(spark, root):
 
 CONDITION_COHORT_SQL = f"""
 SELECT * FROM patients WHERE patient_id IN
-  (SELECT patient_id FROM conditions WHERE condition_text = ({MOST_COMMON_CONDITION_SQL}))
+  (SELECT patient_id FROM conditions WHERE condition_text = ({MOST_COMMON_CONDITION}))
 """
 
 
@@ -205,7 +205,7 @@ def medication_cohort(spark, root):
 
 MEDICATION_COHORT_SQL = f"""
 SELECT * FROM patients WHERE patient_id IN
-  (SELECT patient_id FROM medications WHERE medication_text = ({MOST_COMMON_MEDICATION_SQL}))
+  (SELECT patient_id FROM medications WHERE medication_text = ({MOST_COMMON_MEDICATION}))
 """
 
 
