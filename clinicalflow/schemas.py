@@ -29,6 +29,9 @@ INGEST_OUTCOMES = _schema(("file_name", StringType()), ("run_at", TimestampType(
 STREAM_ARRIVALS = _schema(("file_name", StringType()), ("fetched_at", TimestampType()), ("status", StringType()),
                           ("patient_id", StringType()), ("conditions_added", LongType()),
                           ("medications_added", LongType()))
+# Rows of the core tables that were taken out because they failed an integrity check.
+SET_ASIDE_ROWS = _schema(("check_name", StringType()), ("id", LongType()), ("patient_id", StringType()),
+                         ("value", StringType()), ("data_inclusao", TimestampType()))
 GENDER_STATS = _schema(("gender", StringType()), ("count", LongType()),
                        ("data_inclusao", TimestampType()))
 
@@ -44,6 +47,7 @@ TABLES = {
     "gender_stats": GENDER_STATS,
     "ingest_outcomes": INGEST_OUTCOMES,
     "stream_arrivals": STREAM_ARRIVALS,
+    "set_aside_rows": SET_ASIDE_ROWS,
 }
 
 # The four core tables, parents first.

@@ -87,6 +87,10 @@ class TableStore:
     def batch_path(self, name: str, batch: str) -> str:
         return f"{self.work_dir}/{name}/batch={batch}"
 
+    def read_batch(self, name: str, batch: str) -> DataFrame:
+        """One written batch of a table, committed or not."""
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.batch_path(name, batch))
+
     def read(self, name: str, commits: list[CommitEntry] | None = None) -> DataFrame:
         """The current table: base plus committed appends since the last replace."""
         schema = schemas.TABLES[name]
