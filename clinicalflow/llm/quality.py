@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,16 @@ class Features:
         sums = np.concatenate([[0.0], np.cumsum(weights[self.indexes] * self.values)])
         return sums[self.ends[1:]] - sums[self.ends[:-1]]
 
+    def take(self, rows: np.ndarray) -> Features:
+        sizes = np.diff(self.ends)[rows]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(self.ends[rows] - ends[:-1], sizes) + np.arange(ends[-1])
+        return Features(ends, self.indexes[at], self.values[at])
+
+    def run(self, start: int, stop: int) -> Features:
+        ends = self.ends[start:stop + 1]
+        return Features(ends - ends[0], self.indexes[ends[0]:ends[-1]], self.values[ends[0]:ends[-1]])
+
 
 def word_features(data: np.ndarray, offsets: np.ndarray) -> Features:
     """Distinct hashed words of each text, each row of length 1."""
@@ -48,18 +59,21 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> Features:
     return Features(ends, distinct % WORD_FEATURES, np.repeat(1 / np.sqrt(np.maximum(np.diff(ends), 1)), np.diff(ends)))
 
 
+@lru_cache(1 << 14)
 def _bucket(text: str) -> int:
     code = np.frombuffer(text.encode().ljust(8, b"\0"), np.uint8)
     values = mix(code.astype(np.uint64) + np.uint64(256) * np.arange(1, len(code) + 1, dtype=np.uint64))
     return int(values.sum() % np.uint64(METADATA_FEATURES))
 
 
-def metadata_features(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Features:
-    """Source, language, length and layout, each measure in a few steps, as hashed names."""
+def metadata_features(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, distinct: np.ndarray) -> Features:
+    """Source, language, length and layout, each measure in a few steps, as hashed names.
+
+    ``distinct`` is the number of distinct words of each text.
+    """
     size = np.maximum(np.diff(offsets), 1)
     total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags[data])])[offsets])
     words = np.diff(word_spans(data, offsets)[1])
-    distinct = np.diff(word_features(data, offsets).ends)
     measures = {
         "bytes": np.log2(size), "upper": total(_UPPER) / size * 20, "digit": total(_DIGIT) / size * 20,
         "symbol": total(_SYMBOL) / size * 40, "line": total(_LINE) / size * 100,
@@ -71,15 +85,20 @@ def metadata_features(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarr
     return Features(np.arange(len(batch) + 1) * len(columns), indexes, np.full(len(indexes), len(columns) ** -0.5))
 
 
-def _fit(rows: Features, labels: np.ndarray, weights: np.ndarray, size: int, steps: int = 200, rate: float = 8.0) -> np.ndarray:
-    """Logistic regression by gradient descent with momentum; the last weight is the bias.  Rows of weight 0 don't count."""
-    model, speed, row = np.zeros(size + 1), np.zeros(size + 1), np.repeat(np.arange(len(labels)), np.diff(rows.ends))
-    for _ in range(steps):
-        error = weights * (_chance(rows.dot(model) + model[-1]) - labels)
-        slope = np.bincount(rows.indexes, rows.values * error[row], minlength=size + 1)
-        slope[-1] = error.sum() * 0.1
-        speed = 0.9 * speed - rate / weights.sum() * slope - 1e-5 * model
-        model = model + speed
+def _fit(rows: Features, labels: np.ndarray, weights: np.ndarray, size: int, steps: int = 3000, rate: float = 16.0,
+         step_rows: int = 32) -> np.ndarray:
+    """Logistic regression by gradient descent in small steps; the last weight is the bias.  Rows of weight 0 don't count."""
+    used, model = np.random.default_rng(0).permutation(np.flatnonzero(weights)), np.zeros(size + 1)
+    rows, labels, weights = rows.take(used), labels[used], weights[used]
+    parts = -(-len(used) // step_rows)
+    for step in range(steps):
+        start = step % parts * step_rows
+        own = slice(start, min(start + step_rows, len(used)))
+        part = rows.run(own.start, own.stop)
+        error = weights[own] * (_chance(part.dot(model) + model[-1]) - labels[own])
+        error *= rate * (1 - step / steps) / len(error)
+        np.subtract.at(model, part.indexes, part.values * np.repeat(error, np.diff(part.ends)))
+        model[-1] -= error.sum() * 0.1
     return model
 
 
@@ -131,30 +150,36 @@ def co_train(words: Features, metadata: Features, labels: np.ndarray, rounds: in
     return QualityModel(*models, mixture)
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unlabelled: int = 4000) -> QualityModel | None:
-    """Co-train on bounded samples, chosen by a hash of doc_id; ``labels`` has doc_id and good (0 or 1).
+def _views(part: pa.RecordBatch) -> tuple[Features, Features]:
+    columns = text_bytes(part.column("text"))
+    words = word_features(*columns)
+    return words, metadata_features(part, *columns, np.diff(words.ends))
+
+
+def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unlabelled: int = 4000) -> dict[str, QualityModel | None]:
+    """Co-train a model for each column of ``labels`` but doc_id, on bounded samples chosen by a hash of doc_id.
 
-    None if there are no labels of both kinds.
+    The columns hold 1 (good), 0 or null; of several labels of a document the
+    lowest counts.  A column without labels of both kinds has no model.
     """
-    some = lambda df, n: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    labelled = dict(map(tuple, some(labels.where("doc_id is not null and good is not null").select("doc_id", "good"), max_labelled).collect()))
-    if len(set(labelled.values())) < 2:
-        return None
-    # Other hashes than those of the labelled rows, so the sample isn't made of them.
-    free = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(max_unlabelled).collect()
-    chosen = docs.where(F.col("doc_id").isin([*labelled, *(r[0] for r in free)]))
+    targets = [c for c in labels.columns if c != "doc_id"]
+    some = lambda df, n, *salt: df.where("doc_id is not null").orderBy(F.xxhash64("doc_id", *salt), "doc_id").limit(n)
+    labelled = some(labels.where(F.coalesce(*targets).isNotNull()), max_labelled)
+    # Another hash than that of the labelled rows, so the sample isn't made of them.
+    free = some(docs.select("doc_id"), max_unlabelled, F.lit(1))
+    chosen = labelled.unionByName(free, allowMissingColumns=True).groupBy("doc_id").agg(*[F.min(t).cast("int").alias(t) for t in targets])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch):
-                columns = text_bytes(part.column("text"))
-                cells = []
-                for rows in (word_features(*columns), metadata_features(part, *columns)):
-                    cells.append(pa.ListArray.from_arrays(pa.array(rows.ends, pa.int32()), pa.array(rows.indexes, pa.int32())))
+                cells = [pa.ListArray.from_arrays(pa.array(rows.ends, pa.int32()), pa.array(rows.indexes, pa.int32()))
+                         for rows in _views(part)]
                 yield pa.record_batch([part.column("doc_id"), *cells], names=["doc_id", "words", "metadata"])
 
-    rows = chosen.select("doc_id", "text", "source", "lang").mapInArrow(
-        features, "doc_id long, words array<int>, metadata array<int>").toArrow().sort_by("doc_id")
+    # At most max_labelled + max_unlabelled ids.
+    texts = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    rows = texts.mapInArrow(features, "doc_id long, words array<int>, metadata array<int>").toArrow().sort_by("doc_id")
+    known = {r["doc_id"]: r for r in chosen.collect()}
 
     def view(name: str) -> Features:
         column = rows.column(name).combine_chunks()
@@ -162,7 +187,12 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unla
         values = np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
         return Features(np.concatenate([[0], np.cumsum(sizes)]), column.flatten().to_numpy(), values)
 
-    return co_train(view("words"), view("metadata"), np.array([labelled.get(i, -1) for i in rows.column("doc_id").to_pylist()]))
+    models = {}
+    for target in targets:
+        marks = [known[i][target] for i in rows.column("doc_id").to_pylist()]
+        both = len({m for m in marks if m is not None}) == 2
+        models[target] = co_train(view("words"), view("metadata"), np.array([-1 if m is None else m for m in marks])) if both else None
+    return models
 
 
 def score_documents(docs: DataFrame, models: dict[str, QualityModel | None]) -> DataFrame:
@@ -174,8 +204,7 @@ def score_documents(docs: DataFrame, models: dict[str, QualityModel | None]) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch):
-                columns = text_bytes(part.column("text"))
-                views = word_features(*columns), metadata_features(part, *columns)
+                views = _views(part)
                 scores = [pa.array(m.chances(*views)) if m else pa.nulls(len(part), pa.float64()) for m in models.values()]
                 yield pa.record_batch([part.column("doc_id"), *scores], names=["doc_id", *models])
 
@@ -186,6 +215,5 @@ def score_documents(docs: DataFrame, models: dict[str, QualityModel | None]) ->
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """For every document the probability of good quality and of being harmless, and whether to keep it."""
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
-    models = {"quality": learn(docs, labels.withColumn("good", F.col("quality"))),
-              "harmless": learn(docs, labels.withColumn("good", 1 - F.col("toxic")))}
+    models = learn(docs, labels.select("doc_id", "quality", (1 - F.col("toxic")).alias("harmless")))
     return score_documents(docs, models).withColumn("keep", F.expr("quality >= 0.5 and harmless >= 0.5"))

@@ -14,10 +14,11 @@ def test_ranks_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
     test = F.xxhash64("doc_id", F.lit(7)) % 4 == 0
-    for target, least in ((F.col("quality"), 0.9), (1 - F.col("toxic"), 0.8)):
-        model = learn(docs, labels.where(~test).withColumn("good", target))
-        got = score_documents(docs, {"score": model}).join(labels.where(test).withColumn("good", target), "doc_id").collect()
-        area = area_under_curve(*([r.score for r in got if r.good == g] for g in (1, 0)))
+    labels = labels.select("doc_id", "quality", (1 - F.col("toxic")).alias("harmless"))
+    scores = score_documents(docs, learn(docs, labels.where(~test))).withColumnsRenamed({"quality": "q", "harmless": "h"})
+    got = scores.join(labels.where(test), "doc_id").collect()
+    for target, score, least in (("quality", "q", 0.9), ("harmless", "h", 0.8)):
+        area = area_under_curve(*([r[score] for r in got if r[target] == g] for g in (1, 0)))
         print("area", area)
         assert area > least
 
@@ -28,8 +29,8 @@ def test_odd_rows(spark):
     rows += [(100, None, None, None), (101, "", "s", None), (102, "fine " * 30_000, "s", "en"), (102, "x", "s", "en"), (None, "fine", "s", "en")]
     docs = spark.createDataFrame([(*r, 3) for r in rows], "doc_id long, text string, source string, lang string, words int")
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(None, 1), (70, None)], "doc_id long, good int")
-    got = score_documents(docs, {"score": learn(docs, labels)}).collect()
+    got = score_documents(docs, {"score": learn(docs, labels)["good"]}).collect()
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
     assert min(r.score for r in got if r.doc_id in (71, 73)) > max(r.score for r in got if r.doc_id in (72, 74))
-    assert learn(docs, labels.limit(0)) is None
+    assert learn(docs, labels.limit(0)) == {"good": None}
     assert score_documents(docs.limit(0), {"score": None}).count() == 0
