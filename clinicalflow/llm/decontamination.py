@@ -1,15 +1,10 @@
-"""Find benchmark items in documents, also with edits, by CGK embedding and bit sampling.
-
-The CGK embedding reads a sequence by a random walk: at each step it emits the
-current word and then moves on or stays, as a random function of step and word
-decides.  Two sequences a few edits apart fall into step again after each
-edit, so their edit distance becomes a small Hamming distance.  Sampling a few
-steps of the walk gives a key that near sequences often share; several walks
-reach the wanted recall.  Matches are then verified by exact edit distance.
-
-Windows are as long as the items.  A window starts where two words in a row
-are also two of an item's first words, which any copy keeps unless all its
-first words are changed.
+"""Find benchmark items in documents, also with edits, by pieces that the edits must leave whole.
+
+An item that may have k edits is cut into k + 1 pieces.  An edit touches one
+piece at most, so any copy holds at least one piece unchanged, wherever the
+edits are.  Documents are searched for the words of all pieces at once, and
+the text around each match is then compared by exact edit distance, so no copy
+is missed.
 """
 
 from __future__ import annotations
@@ -23,42 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicalflow.llm.tables import read
-from clinicalflow.llm.wordcodes import BARE_WORDS, gram_codes, mix, small_slices, text_bytes, word_codes, word_spans
+from clinicalflow.llm.wordcodes import BARE_WORDS, gram_codes, small_slices, text_bytes, word_codes, word_spans
 
 MIN_WORDS = 8
-FIRST_WORDS = 8
-WALKS = 12
-SAMPLED_STEPS = 3
 BLOCK_BYTES = 8 << 20
 
 
-def _sampled_steps(walk: int, length: int) -> list[int]:
-    """The steps of a walk over ``length`` words whose output is compared."""
-    rng = np.random.default_rng([walk, length])
-    return sorted(rng.choice(np.arange(2, 2 * length - 2), SAMPLED_STEPS, replace=False).tolist())
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, length: int, walk: int, known: list[np.ndarray] | None = None):
-    """Follow one walk over ``words[start:start + length]`` for each start; yields (places in starts, keys) per sample.
-
-    With ``known`` keys for each sample, windows that share none are dropped at once.
-    """
-    at, place, key, step = starts.copy(), np.arange(len(starts)), np.zeros(len(starts), np.uint64), 0
-    ends = starts + length
-    for i, sampled in enumerate(_sampled_steps(walk, length)):
-        while True:
-            word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-            if step == sampled:
-                break
-            at = at + (mix(word ^ np.uint64((walk << 32) + step + 1)) & np.uint64(1)).astype(np.int64)
-            step += 1
-        key = mix(key * np.uint64(31) + word)
-        if known is not None:
-            alive = np.isin(key, known[i])
-            at, ends, place, key = at[alive], ends[alive], place[alive], key[alive]
-        yield place, key
-
-
 def closest(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """The fewest edits that turn ``item`` into a run of ``words``, and where the first such run ends.
 
@@ -82,61 +47,61 @@ def closest(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """The keys of a block of benchmark items, for windows that start at each of their first words."""
+    """The pieces of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], max_edit_share: float):
-        self.share, self.words, self.ids = max_edit_share, [], []
-        groups: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.words, self.ids, self.edits = [], [], []
+        pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             data, offsets = text_bytes(pa.array([text], pa.string()))
             words = word_codes(data, word_spans(data, offsets, BARE_WORDS)[0], BARE_WORDS)
             if len(words) < MIN_WORDS:
                 continue
-            for first in range(min(FIRST_WORDS, len(words) - MIN_WORDS + 1)):
-                # Lengths a quarter apart share their walks; windows are cut to the shortest.
-                length = int(MIN_WORDS * 1.25 ** int(np.log((len(words) - first) / MIN_WORDS) / np.log(1.25)))
-                groups[length].append((len(self.words), first))
+            edits = min(int(max_edit_share * len(words)), len(words) - 1)
+            size = len(words) // (edits + 1)
+            codes = gram_codes(words, size).tolist()
+            for first in range(0, (edits + 1) * size, size):
+                pieces[size][codes[first]].append((len(self.words), first))
             self.words.append(words)
             self.ids.append(item_id)
-        self.groups = []
-        for length, own in sorted(groups.items()):
-            windows = np.concatenate([self.words[i][first:first + length] for i, first in own])
-            starts, walks = np.arange(len(own)) * length, []
-            for walk in range(WALKS):
-                keys = [key for _, key in walk_keys(windows, starts, length, walk)]
-                by_key = defaultdict(list)
-                for pair, key in zip(own, keys[-1].tolist()):
-                    by_key[key].append(pair)
-                walks.append(([np.unique(k) for k in keys], by_key))
-            self.groups.append((length, np.unique(gram_codes(windows, 2)[starts]), walks))
+            self.edits.append(edits)
+        self.pieces = []
+        for size, places in sorted(pieces.items()):
+            known = np.array(sorted(places), np.uint64)
+            # Most codes are ruled out by their last bits alone.
+            last_bits = np.zeros(1 << max(16, (16 * len(known)).bit_length()), bool)
+            last_bits[known & np.uint64(len(last_bits) - 1)] = True
+            self.pieces.append((size, known, last_bits, dict(places)))
+
+    def _near(self, words: np.ndarray, rows: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """Where copies would start by the pieces found, for each (row, item)."""
+        near = defaultdict(set)
+        for size, known, last_bits, places in self.pieces:
+            codes = gram_codes(words, size)
+            at = np.flatnonzero(last_bits[codes & np.uint64(len(last_bits) - 1)])
+            at = at[np.isin(codes[at], known)]
+            row = np.searchsorted(rows, at, side="right") - 1
+            whole = at + size <= rows[row + 1]
+            for start, r, code in zip(at[whole].tolist(), row[whole].tolist(), codes[at[whole]].tolist()):
+                for item, first in places[code]:
+                    near[r, item].add(start - first)
+        return near
 
     def find(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item_id, first_word, end_word, edits) for the closest copy of each item in each row."""
-        pairs, found = gram_codes(words, 2), {}
-        for length, first_pairs, walks in self.groups:
-            starts = np.flatnonzero(np.isin(pairs, first_pairs))
-            for walk, (known, by_key) in enumerate(walks):
-                *_, (place, keys) = walk_keys(words, starts, length, walk, known)
-                for start, key in zip(starts[place].tolist(), keys.tolist()):
-                    for item, first in by_key[key]:
-                        found.setdefault((item, start - first), None)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for item, start in found:
-            own, row = self.words[item], int(np.searchsorted(rows, max(start, 0), side="right")) - 1
-            slack = int(self.share * len(own))
-            # A copy may begin before its row's first word only on paper, if the item's start is missing.
-            for row in {row, int(np.searchsorted(rows, start + FIRST_WORDS, side="right")) - 1}:
-                if not 0 <= row < len(rows) - 1:
-                    continue
-                low, high = max(rows[row], start - slack), min(rows[row + 1], start + len(own) + slack)
-                if high - low < len(own) - slack:
-                    continue
-                edits, end = closest(own, words[low:high])
-                if edits <= slack and edits < best.get((row, item), (len(own),))[0]:
-                    _, size = closest(own[::-1], words[low:low + end][::-1])
-                    best[row, item] = edits, low + end - size - rows[row], low + end - rows[row]
-        for (row, item), (edits, first, end) in sorted(best.items()):
-            yield row, self.ids[item], int(first), int(end), edits
+        for (row, item), starts in sorted(self._near(words, rows).items()):
+            own, slack, stretches = self.words[item], self.edits[item], []
+            for start in sorted(starts):
+                low, high = max(int(rows[row]), start - slack), min(int(rows[row + 1]), start + len(own) + slack)
+                if stretches and low <= stretches[-1][1]:
+                    stretches[-1][1] = high
+                else:
+                    stretches.append([low, high])
+            edits, end, low = min((edits, low + end, low) for low, high in stretches
+                                  for edits, end in [closest(own, words[low:high])])
+            if edits <= slack:
+                _, size = closest(own[::-1], words[low:end][::-1])
+                yield row, self.ids[item], end - size - int(rows[row]), end - int(rows[row]), edits
 
 
 def _find(index: ItemIndex):

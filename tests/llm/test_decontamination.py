@@ -61,3 +61,20 @@ def test_reports_where_the_copy_is(spark):
     benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
     got = sorted(map(tuple, find_benchmark_items(docs, benchmark).collect()))
     assert got == [(1, 5, 0, 10, 0), (1, 5, 3, 13, 0), (2, 5, 0, 10, 1)]
+
+
+def test_finds_copies_wherever_a_fifth_of_the_words_is_edited(spark):
+    r = random.Random(5)
+    items, docs = {}, []
+    for n in range(8, 70):
+        items[n] = [f"w{r.randrange(5000)}" for _ in range(n)]
+        edits = n // 5
+        for places in (range(edits), range(1, 2 * edits, 2), range(n - edits, n), range(2, n, 5), r.sample(range(n), edits)):
+            for new in (["new"], [], None):
+                words = list(items[n])
+                for at in sorted(list(places)[:edits], reverse=True):
+                    words[at:at + 1] = ["new", words[at]] if new is None else new
+                docs.append((len(docs), n, " ".join(["before"] * 3 + words + ["after"] * 3)))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, item long, text string"), benchmark)
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == {(d, n) for d, n, _ in docs}
