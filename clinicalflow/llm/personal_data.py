@@ -4,10 +4,11 @@ Strict patterns with checks (digit counts, the Luhn sum, byte ranges) give the
 certain spans.  Looser generators propose more, such as phone numbers without
 a country code; one number may be proposed as several kinds.  Gradient-boosted
 trees judge those by their format and the text around them.  The trees learn
-from the corpus itself which formats and contexts go with spans that pass the
-strict checks, without seeing the checked properties, and each kind's threshold
-is calibrated on candidates kept aside.  All of it is column expressions, so
-each text is searched where it is read and nothing is shuffled.
+from the corpus itself: certain spans, rewritten into the looser forms, are the
+right examples, and candidates that are certainly something else the wrong
+ones.  Candidates that may be either teach nothing.  Each kind's threshold is
+calibrated on examples kept aside, from all documents.  All of it is column
+expressions, so each text is searched where it is read and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -37,16 +38,33 @@ STRICT = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", f"{_DIGITS} between 8 and 15", "contains(text, '+')"),
 }
 
-# Generators of further candidates, with the kinds that each proposes.
+# Generators of further candidates, with the kinds that each proposes.  There are
+# none for IP addresses: four numbers that fail the strict check are no address.
 LOOSE = {
     r"[A-Za-z0-9._%+-]++\x20?[(\[](?:at|AT)[)\]]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[](?:dot|DOT)[)\]]\x20?)[A-Za-z0-9-]++)++":
         ({"email": "true"}, "text rlike r'[(\\[](?:at|AT)[)\\]]'"),
     r"(?<![A-Za-z0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![A-Za-z0-9])":
-        ({"ip": "x.match rlike r'^[0-9]+(?:[.][0-9]+){3}$'", "card": f"{_DIGITS} between 13 and 19", "phone": f"{_DIGITS} between 7 and 15"},
+        ({"card": f"{_DIGITS} between 13 and 19", "phone": f"{_DIGITS} between 7 and 15"},
          "text rlike '[0-9][ ().-]{0,2}[0-9]'"),
 }
 
-# What the trees see of a candidate x; neither check sums nor a leading plus sign.
+# How a strict span x of each kind looks in the looser forms.
+REWRITTEN = {
+    "email": ("replace(x.match, '@', ' (at) ')", "replace(x.match, '@', '[at]')", "replace(replace(x.match, '@', ' (at) '), '.', ' (dot) ')"),
+    "card": ("regexp_replace(x.match, r'[ -]?[0-9]$', '')", "regexp_replace(x.match, r'(?:[ -]?[0-9]){2}$', '')"),
+    "phone": ("substr(x.match, 2)", r"regexp_replace(x.match, r'^[+](?:[0-9]{1,3}(?=[ (.-])[ .-]*)?', '')"),
+}
+
+# Candidates x that are certainly not of their kind: a wrong check sum, a date, or a number introduced as another one.
+WRONG = {
+    "email": "false",
+    "card": "not luhn_check(regexp_replace(x.match, '[^0-9]', ''))",
+    "phone": r"""x.before rlike '(?i)(?<![a-z])(?:version|order|isbn|id)(?: no)?[ .:#]*$'
+        or x.match rlike '^(?:19|20)[0-9]{2}([-. ]?)(?:0[1-9]|1[0-2])\\1(?:0[1-9]|[12][0-9]|3[01])(?![0-9])'
+        or x.match rlike '^(?:0?[1-9]|[12][0-9]|3[01])([-.])(?:0?[1-9]|1[0-2])\\1(?:19|20)[0-9]{2}(?![0-9])'""",
+}
+
+# What the trees see of a candidate x; nothing that tells the examples apart by itself.
 FEATURES = {
     "kind": "x.kind",
     "digits": _DIGITS,
@@ -59,7 +77,6 @@ FEATURES = {
     "zero_first": "cast(x.match like '0%' as int)",
     "phone_word": "cast(x.before rlike '(?i)(?:tel|phone|call|fax|mobil)' as int)",
     "card_word": "cast(x.before rlike '(?i)(?:card|visa|credit|iban|account)' as int)",
-    "number_word": "cast(x.before rlike '(?i)(?:version|order|isbn|id|no)[ .:#]*$' as int)",
     "quoted": "cast(x.before rlike '[\"=:]\\\\s*$' as int)",
     "line_start": "cast(x.before = '' or x.before rlike '\\\\n$' as int)",
     "sentence_goes_on": "cast(x.after rlike '^ [a-z]' as int)",
@@ -123,20 +140,43 @@ class SpanModel:
     least: dict[str, float] = field(default_factory=dict)
 
 
-def learn(docs: DataFrame, sample_docs: int = 4000, precision: float = 0.95, trees: int = 10) -> SpanModel:
-    """Fit the trees on the candidates in at most ``sample_docs`` documents, chosen by a hash of doc_id.
+def _wrong() -> str:
+    """Whether a candidate x is certainly not of its kind by itself."""
+    return "case x.kind " + " ".join(f"when {KINDS.index(k)} then {sql}" for k, sql in WRONG.items()) + " else false end"
+
 
-    A quarter of the candidates is kept aside.  Each kind's threshold is the
-    lowest score above which at least ``precision`` of those, and 20 at least,
-    pass the strict checks; a kind without such a score adds nothing.
+def _examples(docs: DataFrame) -> DataFrame:
+    """Right and wrong candidates of all documents: of_kind, label (1 or 0), part (0 to 999, by document) and the features."""
+    forms = " ".join(f"when {KINDS.index(k)} then array({', '.join(sqls)})" for k, sqls in REWRITTEN.items())
+    right = f"""flatten(transform(strict, x -> transform(case x.kind {forms} else cast(array() as array<string>) end,
+        m -> struct(x.kind as kind, x.start as start, x.stop as stop, m as match, x.before as before, x.after as after))))"""
+    # A span of another kind in the same place makes a candidate wrong, one of its own kind makes it nothing new.
+    wrong = f"""filter(loose, x -> not exists(strict, s -> s.kind = x.kind and s.start < x.stop and x.start < s.stop)
+        and ({_wrong()} or exists(strict, s -> s.start < x.stop and x.start < s.stop)))"""
+    found = _with_candidates(docs.select("doc_id", "text")).select("doc_id", F.explode(F.expr(
+        f"concat(transform({right}, x -> struct(1D as label, x as x)), transform({wrong}, x -> struct(0D as label, x as x)))")).alias("e"))
+    found = found.select(F.expr("pmod(xxhash64(doc_id), 1000)").alias("part"), "e.label", "e.x")
+    return found.select(F.col("x.kind").alias("of_kind"), "label", "part",
+                        *[F.expr(f"cast({sql} as double)").alias(name) for name, sql in FEATURES.items()])
+
+
+def learn(docs: DataFrame, fit_examples: int = 20_000, precision: float = 0.95, trees: int = 10) -> SpanModel:
+    """Fit the trees on half of the examples, or about ``fit_examples`` of each kind and label if that is less.
+
+    All other examples are kept aside.  Each kind's threshold is the lowest
+    score above which at least ``precision`` of those, and 20 at least, are
+    right; a kind without such a score adds nothing.
     """
-    ids = [r[0] for r in docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_docs).collect()]
-    found = _with_candidates(docs.where(F.col("doc_id").isin(ids)).select("doc_id", "text"))
-    known = F.expr("exists(strict, s -> s.kind = x.kind and s.start < x.stop and x.start < s.stop)")
-    rows = found.select("doc_id", "strict", F.explode("loose").alias("x"))
-    rows = stored(rows.select(F.col("x.kind").alias("of_kind"), known.cast("double").alias("label"),
-                              (F.xxhash64("doc_id", "x.start") % 4 == 0).alias("aside"),
-                              *[F.expr(f"cast({sql} as double)").alias(name) for name, sql in FEATURES.items()]), "spans")
+    rows = stored(_examples(docs), "spans")
+    sizes = {(r["of_kind"], r["label"]): r["count"] for r in rows.groupBy("of_kind", "label").count().collect()}
+    if not any(label for _, label in sizes):
+        return SpanModel()
+    if all(label for _, label in sizes):
+        # Nothing to tell apart; only the form of e-mail addresses is telling by itself.
+        return SpanModel(least={"email": 0.0} if sizes.get((0, 1.0), 0) >= 20 else {})
+    parts = " ".join(f"when of_kind = {k} and label = {label} then {max(1, int(1000 * min(0.5, fit_examples / n)))}"
+                     for (k, label), n in sizes.items())
+    rows = rows.withColumn("aside", F.expr(f"part >= case {parts} end"))
     fit = rows.where("not aside")
     if fit.select("label").distinct().count() < 2:
         return SpanModel()
@@ -169,7 +209,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     if not model.least:
         return found.select("doc_id", "text", spans("strict").alias("strict"), spans("slice(loose, 1, 0)").alias("added"))
     least = " ".join(f"when {KINDS.index(k)} then {v!r}" for k, v in model.least.items())
-    free = "not exists(strict, s -> s.start < x.stop and x.start < s.stop)"
+    free = f"not exists(strict, s -> s.start < x.stop and x.start < s.stop) and not ({_wrong()})"
     chosen = f"""filter(transform(filter(loose, x -> {free}), x -> struct(-({model.score}) as rank, x.kind as kind,
         x.start as start, x.stop as stop, x.match as match)), x -> -x.rank >= case x.kind {least} else double('infinity') end)"""
     found = found.withColumn("_chosen", F.array_sort(F.expr(chosen)))

@@ -57,3 +57,18 @@ def test_learns_formats_and_keeps_strict_spans(spark):
     assert [(x.start, x.stop) for x in got[1000].added] == [(12, 26)] and not got[1001].added
     texts = {x.doc_id: x.text for x in redact(found).collect()}
     assert texts[1000] == "please call [phone] today" and texts[1].startswith("please call [phone] today, order")
+
+
+def test_finds_loose_forms_that_are_rare_in_the_corpus(spark):
+    r = random.Random(6)
+    number = lambda n: "".join(r.choice("0123456789") for _ in range(n))
+    rows = [(i, "plain words only") for i in range(6000)]
+    for i in range(0, 6000, 40):
+        rows[i] = (i, f"write to user{i}@mail{i % 7}.example.org or call +1 ({number(3)}) 555-{number(4)} now")
+        rows[i + 1] = (i + 1, f"we sent order {number(9)} on 2021-03-{10 + i % 19} to them")
+    rows += [(7000, "write to jane.roe (at) mail.example.org today"), (7001, "or call (212) 555-0100 now"), (7002, "it was 2021-03-14 then")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_personal_data(docs, learn(docs))
+    texts = {x.doc_id: x.text for x in redact(found).where("doc_id >= 7000").collect()}
+    assert texts == {7000: "write to [email] today", 7001: "or call [phone] now", 7002: "it was 2021-03-14 then"}
+    assert not found.where("doc_id < 7000 and size(added) > 0").count()
