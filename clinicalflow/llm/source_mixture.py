@@ -1,103 +1,81 @@
-"""Interleave sources by target weights with proportionate-fair (Pfair) scheduling.
-
-Documents of a source form blocks.  With weight w, block j (from 0) of a
-source is released at slot floor(j / w) and due by slot ceil((j + 1) / w);
-taking the released block with the earliest deadline at every slot keeps each
-source within one block of its target share at all times.  Weights are whole
-units of 1/RESOLUTION, so the order repeats and one short period describes it.
+"""Interleave sources by target weights with deadlines in virtual time.
+
+In one unit of virtual time a source of weight w is due w documents, as long
+as it has any.  So document j (from 0) of a source is due at (j + phase) / w,
+and taking all documents by their deadlines mixes the sources.  When a source
+runs out, the others share its weight in proportion.  Weights are used as they
+are, so no error adds up, and each deadline follows from the document's number
+alone, for any number of sources.
+
+At any time a source is less than one document from its due, and the sum of
+all sources' such differences moves the target by the source's share of it.
+Phases differ between sources, so the differences mostly cancel out.
 """
 
 from __future__ import annotations
 
-import heapq
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicalflow.llm.tables import numbered, read
 
-RESOLUTION = 1000
-MAX_SOURCES = 200
-
-
-def one_period(units: dict[int, int]) -> dict[int, list[int]]:
-    """The slots that each source gets in a period of sum(units) slots, by earliest deadline first."""
-    length = sum(units.values())
-    window = lambda j, u: (j * length // u, -(-(j + 1) * length // u))
-    waiting = sorted((*window(j, u), s) for s, u in units.items() for j in range(u))[::-1]
-    slots, ready = {s: [] for s in units}, []
-    for slot in range(length):
-        while waiting and waiting[-1][0] <= slot:
-            heapq.heappush(ready, waiting.pop()[1:])
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def stretches(blocks: dict[int, int], units: dict[int, int]) -> list[tuple]:
-    """Cut the order where a source runs out; the others then share its weight in proportion.
-
-    Returns (source, first_block, end_block, first_slot, period, slots) rows:
-    the blocks of each source in each stretch and where they go.
-    """
-    done, start, rows = dict.fromkeys(blocks, 0), 0, []
-    while active := {s: units[s] for s, n in blocks.items() if done[s] < n}:
-        slots, period = one_period(active), sum(active.values())
-        # The slot after the last block of the source that runs out first.
-        length = min((n - 1) // active[s] * period + slots[s][(n - 1) % active[s]] + 1
-                     for s in active if (n := blocks[s] - done[s]))
-        for s, u in active.items():
-            taken = length // period * u + sum(x < length % period for x in slots[s])
-            rows.append((s, done[s], done[s] + taken, start, period, slots[s]))
-            done[s] += taken
-        start += length
-    return rows
-
-
-def mix_sources(docs: DataFrame, weights: dict[str, float], rest: float = 0.0, block_rows: int = 16) -> DataFrame:
-    """Add ``slot`` (long) and ``place`` (int) to ``docs``: the mixed order and the place within a block.
-
-    ``weights`` holds at most MAX_SOURCES sources; all others, and null, form
-    one further group of weight ``rest``.  Every group gets at least one unit
-    of weight and no document is dropped or repeated: when a group runs out,
-    the others share its weight in proportion.
+ROWS_PER_BUCKET = 1000
+BROADCAST_SOURCES = 1_000_000
+
+
+def _with_deadlines(docs: DataFrame, weights: DataFrame, rest: float) -> tuple[DataFrame, float]:
+    """Add ``_due``, ``_group`` and ``_number``, which order the documents, and tell the sum of all weights."""
+    sources, total = weights.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
+    total = total + rest or 1.0
+    weights = weights.select(F.col("source").alias("_group"), F.col("weight").alias("_weight"))
+    weights = F.broadcast(weights) if sources <= BROADCAST_SOURCES else weights
+    rows = docs.join(weights, F.col("source") == F.col("_group"), "left")
+    # A source without weight would never be due; it gets a thousandth.
+    weight = F.coalesce("_weight", F.lit(float(rest)))
+    rows = rows.withColumn("_weight", F.when(weight > 0, weight).otherwise(total / 1000))
+    keys = [F.col(c) for c in ("doc_id", "text") if c in docs.columns]
+    rows = numbered(rows, keys, F.col("_group"), "_number")
+    phase = (F.pmod(F.xxhash64("_group"), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    return rows.withColumn("_due", (F.col("_number") + phase) / F.col("_weight")), total
+
+
+def mix_sources(docs: DataFrame, weights: dict[str, float] | DataFrame, rest: float = 0.0, block_rows: int = 16) -> DataFrame:
+    """Add ``slot`` (long) and ``place`` (int) to ``docs``: the block in the mixed order and the place within it.
+
+    ``weights`` holds any number of sources, as a dict or as rows (source,
+    weight); all others, and null, form one further group of weight ``rest``.
+    No document is dropped or repeated: when a group runs out, the others
+    share its weight in proportion.
     """
-    if len(weights) > MAX_SOURCES:
-        raise ValueError(f"at most {MAX_SOURCES} weighted sources; put the others under rest")
-    spark, names = docs.sparkSession, list(weights)
-    total = sum(weights.values()) + rest or 1.0
-    units = {i: max(1, round(RESOLUTION * w / total)) for i, w in enumerate([*weights.values(), rest])}
-    known = F.create_map(*[x for i, s in enumerate(names) for x in (F.lit(s), F.lit(i))]) if names else None
-    group: Column = F.coalesce(F.try_element_at(known, "source"), F.lit(len(names))) if names else F.lit(0)
-    keys = [c for c in ("doc_id", "text") if c in docs.columns]
-    rows = numbered(docs.withColumn("_source", group), [F.col(c) for c in keys], F.col("_source"), "_number")
-    # One count for each weighted source, and one for the rest.
-    counts = docs.groupBy(group.alias("g")).count().collect()
-    plan = stretches({r["g"]: -(-r["count"] // block_rows) for r in counts}, units)
-    plan = spark.createDataFrame(plan, "_g int, _first long, _end long, _start long, _period long, _slots array<int>")
-    block = F.expr(f"_number div {block_rows}")
-    rows = rows.withColumn("_block", block).join(
-        F.broadcast(plan), (F.col("_source") == F.col("_g")) & F.col("_block").between(F.col("_first"), F.col("_end") - 1))
-    slot = F.expr("_start + (_block - _first) div size(_slots) * _period"
-                  " + element_at(_slots, cast((_block - _first) % size(_slots) as int) + 1)")
-    return rows.select(*docs.columns, slot.alias("slot"), (F.col("_number") % block_rows).cast("int").alias("place"))
-
-
-def smoothed_weights(docs: DataFrame, power: float = 0.5) -> tuple[dict[str, float], float]:
+    if isinstance(weights, dict):
+        weights = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    rows, total = _with_deadlines(docs, weights, rest)
+    # At most about ROWS_PER_BUCKET documents are due in a bucket's time, so each is numbered by itself.
+    rows = rows.withColumn("_bucket", F.floor(F.col("_due") * (total / ROWS_PER_BUCKET)))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_bucket").count().select(
+        F.col("_bucket").alias("_b"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_bucket").orderBy("_due", "_group", "_number")
+    rows = rows.withColumn("_at", F.row_number().over(within) - 1).join(starts, F.col("_bucket") == F.col("_b"))
+    at = F.col("_start") + F.col("_at")
+    return rows.select(*docs.columns, F.floor(at / block_rows).alias("slot"), (at % block_rows).cast("int").alias("place"))
+
+
+def smoothed_weights(docs: DataFrame, power: float = 0.5) -> tuple[DataFrame, float]:
     """Target weights that grow as a power of each source's documents, so large sources dominate less.
 
-    The MAX_SOURCES largest sources get their own weight; the second value is that of all others together.
+    Returns rows (source, weight), and the weight of the documents without a source.
     """
-    counts = docs.groupBy("source").count()
-    top = counts.where("source is not null").orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()
-    others = counts.agg(F.sum("count")).first()[0] or 0
-    others -= sum(r["count"] for r in top)
-    return {r["source"]: r["count"] ** power for r in top}, others ** power
+    counts = docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
+    unnamed = counts.where("source is null").first()
+    return counts.where("source is not null"), unnamed["weight"] if unnamed else 0.0
 
 
 def in_mixed_order(docs: DataFrame, power: float = 0.5) -> DataFrame:
     """The rows of ``docs``, laid out so that reading the partitions in turn gives the mixed order."""
-    mixed = mix_sources(docs, *smoothed_weights(docs, power))
-    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*docs.columns)
+    rows, _ = _with_deadlines(docs, *smoothed_weights(docs, power))
+    order = ["_due", "_group", "_number"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

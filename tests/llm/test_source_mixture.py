@@ -1,26 +1,48 @@
+from collections import Counter
+
 import pytest
 
-from clinicalflow.llm.source_mixture import in_mixed_order, mix_sources, one_period, stretches
+from clinicalflow.llm.source_mixture import in_mixed_order, mix_sources, smoothed_weights
+
+
+def in_order(mixed):
+    return [r.source for r in sorted(mixed.select("source", "slot", "place").collect(), key=lambda r: (r.slot, r.place))]
+
+
+def most_off(order, sizes, weights):
+    """The most documents by which a source is ever off its target; those that run out leave their weight to the others."""
+    had, due, most = Counter(), dict.fromkeys(sizes, 0.0), 0.0
+    for source in order:
+        had[source] += 1
+        left = 1.0
+        while left > 1e-9 and (active := [s for s in sizes if sizes[s] - due[s] > 1e-6]):
+            total = sum(weights[s] for s in active)
+            step = min(left, *((sizes[s] - due[s]) * total / weights[s] for s in active))
+            for s in active:
+                due[s] += step * weights[s] / total
+            left -= step
+        most = max(most, *(abs(had[s] - due[s]) for s in sizes))
+    return most
+
+
+def documents(spark, sizes):
+    return spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))], "doc_id long, source string")
 
 
 @pytest.mark.parametrize("units", [[1], [5, 3, 2], [997, 1, 1, 1], [1] * 30 + [470, 500], [333, 333, 334]])
-def test_each_source_stays_within_one_block(units):
-    slots, length = one_period(dict(enumerate(units))), sum(units)
-    owner = {x: s for s, own in slots.items() for x in own}
-    assert sorted(owner) == list(range(length))
-    had = [0] * len(units)
-    for t in range(length):
-        had[owner[t]] += 1
-        assert all(abs(had[s] - u * (t + 1) / length) < 1 for s, u in enumerate(units))
-
-
-def test_stretches_cover_all_blocks_once():
-    blocks = {0: 1000, 1: 3, 2: 50, 3: 0}
-    rows, taken = stretches(blocks, {0: 500, 1: 100, 2: 300, 3: 100}), []
-    for s, first, end, start, period, slots in rows:
-        taken += [(start + (b - first) // len(slots) * period + slots[(b - first) % len(slots)], s) for b in range(first, end)]
-    assert sorted(t for t, _ in taken) == list(range(1053))
-    assert {s: sum(x == s for _, x in taken) for s in blocks} == blocks
+def test_each_source_stays_within_one_block(spark, units):
+    weights = {f"s{i}": u for i, u in enumerate(units)}
+    sizes = {s: 4 * u + 50 for s, u in weights.items()}
+    order = in_order(mix_sources(documents(spark, sizes), weights))
+    assert Counter(order) == sizes and most_off(order, sizes, weights) < 16
+
+
+def test_every_one_of_many_sources_has_its_own_weight(spark):
+    sizes = {f"site{i}": 2 + i % 23 for i in range(300)} | {"large": 900}
+    docs = documents(spark, sizes)
+    order = in_order(mix_sources(docs, *smoothed_weights(docs)))
+    assert Counter(order) == sizes and most_off(order, sizes, {s: n ** 0.5 for s, n in sizes.items()}) < 16
+    assert mix_sources(docs, {s: 1.0 for s in sizes}).count() == len(order)
 
 
 def test_documents_are_kept_and_mixed(spark):
