@@ -56,3 +56,10 @@ def test_documents_are_kept_and_mixed(spark):
     assert abs(early.count("a") - 400) <= 8 and abs(early.count(None) - 200) <= 8
     assert in_mixed_order(docs).columns == docs.columns and in_mixed_order(docs).count() == len(rows)
     assert in_mixed_order(docs.limit(0)).count() == 0
+
+
+def test_fine_weights_stay_on_target_in_a_long_order(spark):
+    sizes, weights = {"small": 100, "large": 50_000}, {"small": 0.00149, "large": 0.99851}
+    docs = spark.range(sum(sizes.values())).selectExpr("id as doc_id", "if(id < 100, 'small', 'large') as source")
+    order = in_order(mix_sources(docs, weights))
+    assert Counter(order) == sizes and most_off(order, sizes, weights) < 16
