@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicalflow.llm.components import components
@@ -38,14 +38,21 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(high.view(">i8")[0])
 
 
+def _row_key() -> Column:
+    """Tells rows apart by doc_id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint long) for every row of ``docs``."""
+    """(doc_id, row_key, fingerprint), all long, for every row of ``docs``."""
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": pa.array(values, pa.int64())})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
+                                   "fingerprint": pa.array(values, pa.int64())})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), "text").mapInArrow(
+        prints, "doc_id long, row_key long, fingerprint long")
 
 
 def _tiles(nodes: DataFrame) -> DataFrame:
@@ -143,9 +150,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of their group of near duplicates."""
-    firsts = near_duplicates(docs, shingle_words, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """Exactly one row of each group of near duplicates in ``docs``: the one with the smallest doc_id, null last.
+
+    Groups are told by their fingerprints, so null and repeated doc_ids neither join groups nor lose them.
+    """
+    prints = stored(fingerprints(docs, shingle_words), "simhash")
+    groups = near_groups(prints.select(F.col("doc_id").alias("id"), "row_key", F.col("fingerprint").alias("doc_id"), "fingerprint"), distance)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row_key")).getField("row_key")
+    firsts = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    kept = docs.withColumn("_row", _row_key()).join(firsts, "_row", "left_semi")
+    # Rows equal in doc_id and text are all kept so far.
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return kept.withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
