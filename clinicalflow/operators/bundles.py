@@ -39,9 +39,7 @@ JSON_OPTIONS = {
 
 UTF8_BOM_HEX = "EFBBBF"
 
-# A Variant has a size limit, so larger documents are read as an array of one
-# Variant per entry.  Such a document whose ``entry`` is no array counts as
-# empty, and one whose root is no object as a syntax error.
+# A Variant has a size limit, so the entries of larger documents are read as one Variant each.
 ONE_VARIANT_BYTES = 16 << 20
 
 # The resource fields the loader reads; other fields are never extracted.
@@ -144,7 +142,7 @@ def parse_bundles(landed: DataFrame, content_col: str = "content",
                   one_variant_bytes: int = ONE_VARIANT_BYTES) -> DataFrame:
     """Add the parse outcome of each row's bytes.
 
-    Added columns: ``size_bytes``, ``readable`` (one JSON object), ``entry_count``
+    Added columns: ``size_bytes``, ``content_sha256``, ``readable`` (one JSON object), ``entry_count``
     (NULL unless readable with an array or absent ``entry``), ``has_entry_array``,
     ``status`` (ok / no_patient / error), ``reason`` (encoding / syntax / shape /
     label / no_patient, NULL for ok), ``owner_id`` and ``owner_gender`` (first
@@ -158,34 +156,35 @@ def parse_bundles(landed: DataFrame, content_col: str = "content",
     encoding_ok = F.is_valid_utf8(text) & (F.hex(F.substring(content, 1, 3)) != F.lit(UTF8_BOM_HEX))
     out = (landed
            .withColumn("size_bytes", F.length(content).cast("long"))
+           .withColumn("content_sha256", F.sha2(content, 256))
            .withColumn("_encoding_ok", encoding_ok)
-           .withColumn("_large", F.when(F.col("_encoding_ok") & (F.length(content) > one_variant_bytes), F.from_json(
-               F.concat(F.lit("["), text, F.lit('\n,{"end": ' + END_MARKER_JSON + "}]")),
-               "array<struct<entry: array<variant>, end: string>>", JSON_OPTIONS)))
-           .withColumn("_wrapped", F.when(F.col("_encoding_ok") & (F.length(content) <= one_variant_bytes), F.from_json(
+           .withColumn("_large", F.length(content) > one_variant_bytes)
+           .withColumn("_wrapped", F.when(F.col("_encoding_ok") & ~F.col("_large"), F.from_json(
                F.concat(F.lit("["), text, F.lit("\n," + END_MARKER_JSON + "]")), "variant", JSON_OPTIONS)))
            .withColumnRenamed(content_col, "_content"))
-    wrapped, large = F.col("_wrapped"), F.col("_large")
-    large_single = F.coalesce((F.size(large) == 2) & (F.get(large, 1)["end"] == F.lit(END_MARKER)), F.lit(False))
-    single = large_single | F.coalesce(
+    text, wrapped, large = F.col("_content").cast("string"), F.col("_wrapped"), F.col("_large")
+    values = F.when(F.col("_encoding_ok") & large, F.from_json(
+        F.concat(F.lit("["), text, F.lit("\n," + END_MARKER_JSON + "]")), "array<string>", JSON_OPTIONS))
+    single = F.when(large, (F.size(values) == 2) & (F.get(values, 1) == F.lit(END_MARKER))).otherwise(
         F.col("_encoding_ok")
         & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)),
-        F.lit(False))
-    out = (out.withColumn("_single", single)
-           .withColumn("_root", F.when(F.col("_single"),
-                                       F.try_variant_get(wrapped, "$[0]", "struct<entry: variant>")))
-           .withColumn("_large", F.when(F.col("_single"), F.get(large, 0)))
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)))
+    out = (out.withColumn("_single", F.coalesce(single, F.lit(False)))
+           .withColumn("_root", F.when(F.col("_single"), F.try_variant_get(wrapped, "$[0]", "struct<entry: variant>")))
            .drop("_wrapped"))
-    readable = F.col("_single") & (F.col("_root").isNotNull() | F.col("_large").isNotNull())
-    entry_v = F.col("_root").getField("entry")
-    out = (out.withColumn("readable", readable)
-           .withColumn("_entry_v", F.when(readable, entry_v))
+    large_object = large & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    out = (out.withColumn("readable", F.col("_single") & (F.col("_root").isNotNull() | large_object))
+           .withColumn("_large_arr", F.when(F.col("readable") & large, F.from_json(
+               text, "struct<entry: array<variant>>", JSON_OPTIONS)["entry"])))
+    # An entry that is no array is judged as a Variant too, unless it is too large to be an empty one.
+    small_entry = F.coalesce(F.length(F.get_json_object(text, "$.entry")) <= ONE_VARIANT_BYTES, F.lit(True))
+    large_entry = F.when(F.col("_large_arr").isNull(), F.when(small_entry, F.from_json(
+        text, "struct<entry: variant>", JSON_OPTIONS)["entry"]).otherwise(F.parse_json(F.lit("0"))))
+    out = (out.withColumn("_entry_v", F.when(F.col("readable"), F.when(large, large_entry).otherwise(F.col("_root.entry"))))
            .withColumn("_entry_schema", F.schema_of_variant(F.col("_entry_v")))
-           .withColumn("_arr", F.coalesce(F.try_variant_get(F.col("_entry_v"), "$", "array<variant>"),
-                                          F.col("_large.entry")))
-           .withColumn("_large", F.col("_large.entry").isNotNull())
-           .drop("_root"))
+           .withColumn("_arr", F.coalesce(F.col("_large_arr"), F.try_variant_get(F.col("_entry_v"), "$", "array<variant>")))
+           .withColumn("_large", F.col("_large_arr").isNotNull())
+           .drop("_root", "_large_arr"))
     readable = F.col("readable")
     entry_v = F.col("_entry_v")
     schema = F.col("_entry_schema")

@@ -82,3 +82,54 @@ def top_list_chart_series(top: DataFrame, kind: str, text_col: str) -> DataFrame
             .select(F.lit(kind).alias("kind"),
                     F.transform("s", lambda x: x[text_col]).alias("labels"),
                     F.transform("s", lambda x: x["count"]).alias("counts")))
+
+
+class Has:
+    """Patients with a label, to be combined: ``Has("condition", a) & ~Has("medication", b)``.
+
+    Labels combine with ``&`` (and), ``|`` (or) and ``~`` (not).
+    """
+
+    def __init__(self, kind: str, text: str | None):
+        self.labels = [(check_kind(kind), text)]
+        self.holds = lambda flags: flags[kind, text]
+
+    def _with(self, others: list[Has], holds) -> Has:
+        out = object.__new__(Has)
+        out.labels, out.holds = list(dict.fromkeys(label for part in (self, *others) for label in part.labels)), holds
+        return out
+
+    def __and__(self, other: Has) -> Has:
+        return self._with([other], lambda flags: self.holds(flags) & other.holds(flags))
+
+    def __or__(self, other: Has) -> Has:
+        return self._with([other], lambda flags: self.holds(flags) | other.holds(flags))
+
+    def __invert__(self) -> Has:
+        return self._with([], lambda flags: ~self.holds(flags))
+
+
+def cohort_by_expression(patients: DataFrame, facts: dict[str, DataFrame], wanted: Has) -> DataFrame:
+    """Patient rows for which the expression ``wanted`` is true; ``facts`` holds the fact tables by kind.
+
+    Only facts with one of the expression's labels are read.  They become one
+    row per patient that tells which of them it has, so the patients are joined
+    once, however long the expression is.  Patients without an id have no
+    label, and nobody has a label without text.
+    """
+    marked = None
+    for kind, rows in facts.items():
+        text = F.col(FACT_TABLES[kind][1])
+        texts = [t for k, t in wanted.labels if k == kind and t is not None]
+        if texts:
+            rows = rows.where(text.isin(texts) & F.col("patient_id").isNotNull()).select(
+                F.col("patient_id").alias("_id"), F.lit(kind).alias("kind"), text.alias("text"))
+            marked = rows if marked is None else marked.unionByName(rows)
+    if marked is None:
+        return patients.where(wanted.holds({label: F.lit(False) for label in wanted.labels}))
+    names = {label: f"_has{i}" for i, label in enumerate(wanted.labels)}
+    has = [F.coalesce(F.bool_or((F.col("kind") == kind) & (F.col("text") == F.lit(text))), F.lit(False)).alias(names[kind, text])
+           for kind, text in wanted.labels]
+    found = patients.join(marked.groupBy("_id").agg(*has), F.col("patient_id") == F.col("_id"), "left")
+    flags = {label: F.coalesce(F.col(name), F.lit(False)) for label, name in names.items()}
+    return found.where(wanted.holds(flags)).select(*patients.columns)

@@ -118,3 +118,22 @@ def ingest_batches(ledger: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"),
                  F.min("data_inclusao").alias("first_recorded"),
                  F.max("data_inclusao").alias("last_recorded")))
+
+
+def ingest_sessions(ledger: DataFrame, minutes: int = 30) -> DataFrame:
+    """Ledger entries per ingest run: a new run begins more than ``minutes`` after the entry before.
+
+    Entries within one slot of that length always belong together, so slots
+    are summed up first; only their bounds, which grow with the time span and
+    not with the ledger, are put in order.  Entries without a time are left out.
+    """
+    from clinicalflow.functions.text import batch_label
+    at = F.unix_micros("data_inclusao")
+    length = minutes * 60_000_000
+    slots = ledger.where("data_inclusao is not null").groupBy(F.floor(at / length).alias("slot")).agg(
+        F.min("data_inclusao").alias("started_at"), F.max("data_inclusao").alias("ended_at"), F.count("*").alias("files"))
+    order = Window.orderBy("slot")
+    gap = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(order))
+    runs = slots.withColumn("new", (gap > length).cast("int")).withColumn("run", F.sum(F.coalesce("new", F.lit(0))).over(order))
+    return runs.groupBy("run").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("files").alias("files")).select(
+        batch_label(F.col("started_at")).alias("batch_label"), "started_at", "ended_at", "files")

@@ -35,7 +35,7 @@ from clinicalflow.session import configure, current_load_time, ensure_checkpoint
 from clinicalflow.schemas import TABLES
 from clinicalflow.sources.landing import (file_manifest, join_keys, latest_landed, latest_parsed,
                                           pending_files)
-from clinicalflow.sources.store import TableStore
+from clinicalflow.sources.store import TableStore, read_table
 
 OUTCOME_COLUMNS = ["file_name", "status", "patient_id", "patient_added",
                    "conditions_added", "medications_added"]
@@ -48,19 +48,17 @@ class IngestPlan:
     pending: DataFrame        # file_name
     parsed: DataFrame         # latest parse of each landed pending name
     outcomes: DataFrame       # OUTCOME_COLUMNS
-    patients: DataFrame       # patient_id, gender, file_name, data_inclusao
-    conditions: DataFrame     # id, patient_id, condition_text, data_inclusao, file_name, position
-    medications: DataFrame    # id, patient_id, medication_text, data_inclusao, file_name, position
-    ledger: DataFrame         # file_name, data_inclusao
+    tables: dict[str, DataFrame]  # the rows to add to each table; patients and facts with their file_name
     rejects: DataFrame        # file_name, fetched_at, reason, size_bytes
     history: DataFrame        # file_name, run_at, outcome: what this run adds to the stored history
 
 
 def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
-                   order_cols: tuple[str, ...] = ("file_name",), commits=None):
+                   order_cols: tuple[str, ...] = ("file_name",),
+                   commits=None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rows that ``ok`` files (one parsed row per file) add to the store.
 
-    Returns (patients, conditions, medications, ledger, added_files).
+    Returns them by table name, and the names of the files that add a patient.
     Patients: NULL ids always, other ids only if neither stored nor seen in
     an earlier file (by ``order_cols``).  Facts: ids continue after the
     stored maximum, in (file order, entry position).
@@ -79,12 +77,16 @@ def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
     # Fact ids: stored maximum + facts in earlier files + rank within the file.
     # Offsets are computed on (order, counts) only, then joined back per file.
     offsets = exclusive_prefix_sums(
-        ok.select(*dict.fromkeys(["file_name", *order_cols]), "conditions_found", "medications_found"),
-        list(order_cols), ["conditions_found", "medications_found"]
-    ).select("file_name", "conditions_found_before", "medications_found_before")
-    numbered = join_keys(ok.select("file_name", "owner_id", "entries"), offsets, "file_name")
+        ok.select(*dict.fromkeys(["file_name", *order_cols]), "content_sha256", "conditions_found", "medications_found"),
+        list(order_cols), ["conditions_found", "medications_found"])
+    numbered = join_keys(ok.select("file_name", "owner_id", "entries"),
+                         offsets.select("file_name", "conditions_found_before", "medications_found_before"), "file_name")
     base_cond = F.lit(store.max_id("conditions", commits)).cast("long")
     base_med = F.lit(store.max_id("medications", commits)).cast("long")
+    origins = offsets.select(
+        "file_name", "content_sha256", (base_cond + F.col("conditions_found_before") + 1).alias("first_condition_id"),
+        F.col("conditions_found").alias("conditions"), (base_med + F.col("medications_found_before") + 1).alias("first_medication_id"),
+        F.col("medications_found").alias("medications"))
 
     def facts(kind, text_col, before_col, base):
         rows = explode_facts(
@@ -93,11 +95,11 @@ def merge_ok_files(store: TableStore, ok: DataFrame, load_time: dt.datetime,
         return (rows.select((base + F.col(before_col) + F.col("fact_index") + F.lit(1)).cast("long").alias("id"),
                             "patient_id", text_col, ts.alias("data_inclusao"), "file_name", "position"))
 
-    return (added.select("patient_id", "gender", "file_name", ts.alias("data_inclusao")),
-            facts("condition", "condition_text", "conditions_found_before", base_cond),
-            facts("medication", "medication_text", "medications_found_before", base_med),
-            ok.select("file_name", ts.alias("data_inclusao")),
-            added_files)
+    return {"patients": added.select("patient_id", "gender", "file_name", ts.alias("data_inclusao")),
+            "conditions": facts("condition", "condition_text", "conditions_found_before", base_cond),
+            "medications": facts("medication", "medication_text", "medications_found_before", base_med),
+            "file_facts": origins,
+            "processed_files": ok.select("file_name", ts.alias("data_inclusao"))}, added_files
 
 
 def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
@@ -119,8 +121,7 @@ def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
 
     parsed = with_fact_counts(latest_parsed(landed, pending)).checkpoint(eager=True)
     ok = parsed.where(F.col("status") == F.lit("ok"))
-    patients, conditions, medications, ledger, added_files = merge_ok_files(
-        store, ok, load_time, ("file_name",), commits)
+    tables, added_files = merge_ok_files(store, ok, load_time, ("file_name",), commits)
 
     outcomes = (pending.join(parsed.select("file_name", "status", "owner_id",
                                            "conditions_found", "medications_found"),
@@ -141,8 +142,7 @@ def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
          .when(F.col("status") == F.lit("ok"), F.lit("ok")).otherwise(F.col("reason")).alias("outcome"))
     return IngestPlan(
         history=unrecorded(store, history, load_time, commits),
-        pending=pending, parsed=parsed, outcomes=outcomes, patients=patients,
-        conditions=conditions, medications=medications, ledger=ledger,
+        pending=pending, parsed=parsed, outcomes=outcomes, tables=tables,
         rejects=parsed.where(~is_ok).select("file_name", "fetched_at", "reason", "size_bytes"))
 
 
@@ -194,8 +194,7 @@ def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
     write_quarantine(store, plan, run_id)
     if on_write:
         on_write("quarantine")
-    tables = {"patients": plan.patients, "conditions": plan.conditions, "medications": plan.medications,
-              "processed_files": plan.ledger} if ingested else {}
+    tables = plan.tables if ingested else {}
     write_core_batches(store, run_id, {**tables, "ingest_outcomes": plan.history}, on_write)
     return outcomes.select(*OUTCOME_COLUMNS)
 
@@ -251,7 +250,8 @@ def _store(spark: SparkSession, root: str, job: str) -> TableStore:
 
 
 def _inputs(store: TableStore):
-    return store.base("file_listing"), store.base("bundle_files")
+    """The listing and the landed files; a missing one is an error, not an empty table."""
+    return tuple(read_table(store.spark, store.base_dir, name) for name in ("file_listing", "bundle_files"))
 
 
 def ingest_bundles_job(spark, root, load_time=None):
@@ -277,8 +277,8 @@ def _plan(spark, root, job, load_time=None) -> IngestPlan:
 def assign_row_ids(spark, root):
     """Ids the next ingest would give its new condition and medication rows."""
     plan = _plan(spark, root, "assign_row_ids")
-    cond = plan.conditions.select(F.lit("condition").alias("kind"), "id", "file_name", "position")
-    med = plan.medications.select(F.lit("medication").alias("kind"), "id", "file_name", "position")
+    cond = plan.tables["conditions"].select(F.lit("condition").alias("kind"), "id", "file_name", "position")
+    med = plan.tables["medications"].select(F.lit("medication").alias("kind"), "id", "file_name", "position")
     return cond.unionByName(med)
 
 
@@ -300,7 +300,9 @@ def ingest_summary(spark, root):
 
 
 def failing_files(history: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Files that failed at ``load_time`` and at an earlier run: how often, since when and why."""
+    """Files that failed at ``load_time`` and at an earlier run, and didn't succeed then: how often, since when and why."""
+    at_time = history.where(F.col("run_at") == F.lit(load_time).cast("timestamp"))
+    history = history.join(at_time.where("outcome = 'ok'").select("file_name"), "file_name", "left_anti")
     failed = history.where(F.col("outcome") != F.lit("ok"))
     now = F.col("run_at") == F.lit(load_time).cast("timestamp")
     return (failed.groupBy("file_name")
@@ -323,9 +325,9 @@ def insert_new_patients_job(spark, root, load_time=None):
     listing, landed = _inputs(store)
     plan = plan_ingest(store, listing, landed, load_time)
     run_id = uuid.uuid4().hex
-    store.write_batch("patients", plan.patients, run_id)
+    store.write_batch("patients", plan.tables["patients"], run_id)
     path = f"{store.work_dir}/runs/{run_id}/inserted"
-    plan.patients.write.mode("overwrite").parquet(path)
+    plan.tables["patients"].write.mode("overwrite").parquet(path)
     store.commit(run_id, [("patients", run_id, "append")])
     return spark.read.parquet(path).select("patient_id", "gender", "file_name", "data_inclusao")
 
@@ -337,7 +339,7 @@ def record_processed_job(spark, root, load_time=None):
     plan = plan_ingest(store, listing, landed, load_time)
     run_id = uuid.uuid4().hex
     path = f"{store.work_dir}/runs/{run_id}/recorded"
-    plan.ledger.write.mode("overwrite").parquet(path)
+    plan.tables["processed_files"].write.mode("overwrite").parquet(path)
     recorded = spark.read.parquet(path)
     store.write_batch("processed_files", recorded, run_id)
     store.commit(run_id, [("processed_files", run_id, "append")])

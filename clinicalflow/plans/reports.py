@@ -6,13 +6,16 @@ the parameterised functions take any value.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicalflow.operators import cohorts, counts, profiles, quality, sketches, variants
+from clinicalflow.operators import cohorts, counts, patterns, profiles, quality, sketches, variants
 from clinicalflow.schemas import FACT_TABLES
-from clinicalflow.session import configure, work_root
-from clinicalflow.sources.store import read_table
+from clinicalflow.session import configure, ensure_checkpoint_dir, work_root
+from clinicalflow.sources.store import TableStore, read_table
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -587,3 +590,72 @@ STALE_SUMMARY_LABELS_SQL = (
     + " UNION ALL "
     + _stale_sql("medications", "aggregated_medications", "medications", "medication_text",
                  TOP_MEDICATIONS_SQL))
+
+
+# -- runs, periods and patterns --------------------------------------------
+
+def ingest_sessions(spark, root):
+    """Ledger entries grouped into the ingest runs that wrote them."""
+    (ledger,) = _tables(spark, root, "processed_files")
+    return counts.ingest_sessions(ledger)
+
+
+INGEST_SESSIONS_SQL = """
+SELECT 'data_process_' || strftime(min(data_inclusao), '%Y%m%d_Hs%H-%M') AS batch_label,
+       min(data_inclusao) AS started_at, max(data_inclusao) AS ended_at, count(*) AS files
+FROM (SELECT data_inclusao, sum(new) OVER (ORDER BY data_inclusao) AS run
+      FROM (SELECT data_inclusao, CASE WHEN data_inclusao - lag(data_inclusao) OVER (ORDER BY data_inclusao)
+                                            > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+            FROM processed_files WHERE data_inclusao IS NOT NULL))
+GROUP BY run
+"""
+
+
+def store_daily_patients(store: TableStore) -> None:
+    """Store one sketch of distinct patients per label and load date, for ``patients_in_period``."""
+    facts = [sketches.daily_patient_sketches(store.read(table), kind, text) for kind, (table, text) in FACT_TABLES.items()]
+    run_id = f"daily-{uuid.uuid4().hex}"
+    store.write_batch("daily_patients", facts[0].unionByName(facts[1]), run_id)
+    store.commit(run_id, [("daily_patients", run_id, "replace")])
+
+
+def patients_in_period(spark, root, first=dt.date(2025, 1, 1), last=dt.date(2025, 12, 31)):
+    """Estimated distinct patients per condition and medication between two load dates, from stored daily sketches."""
+    configure(spark)
+    store = TableStore(spark, base_dir=root, work_dir=work_root(spark, "patients_in_period"))
+    store_daily_patients(store)
+    return sketches.patients_in_period(store.read("daily_patients"), first, last)
+
+
+def cohort_by_expression(spark, root, wanted=None):
+    """Patients for whom an expression of labels is true.
+
+    By default: those with the most common condition and the most common
+    medication, but not the second most common condition.
+    """
+    patients, conditions, medications = _tables(spark, root, "patients", "conditions", "medications")
+    if wanted is None:
+        # A missing label is one that nobody has.
+        first, second = ([r["condition_text"] for r in counts.top_labels(conditions, "condition_text", 2).orderBy("rank").collect()] + [None] * 2)[:2]
+        drug = ([r["medication_text"] for r in counts.top_labels(medications, "medication_text", 1).collect()] + [None])[0]
+        wanted = cohorts.Has("condition", first) & cohorts.Has("medication", drug) & ~cohorts.Has("condition", second)
+    return cohorts.cohort_by_expression(patients, {"condition": conditions, "medication": medications}, wanted)
+
+
+COHORT_BY_EXPRESSION_SQL = """
+WITH top AS (SELECT condition_text AS text, row_number() OVER (ORDER BY count(*) DESC, condition_text NULLS FIRST) AS rank
+             FROM conditions GROUP BY condition_text),
+     drug AS (SELECT medication_text AS text FROM medications GROUP BY medication_text
+              ORDER BY count(*) DESC, medication_text NULLS FIRST LIMIT 1)
+SELECT patient_id, gender, data_inclusao FROM patients p
+WHERE EXISTS (SELECT 1 FROM conditions c, top WHERE c.patient_id = p.patient_id AND c.condition_text = top.text AND rank = 1)
+  AND EXISTS (SELECT 1 FROM medications m, drug WHERE m.patient_id = p.patient_id AND m.medication_text = drug.text)
+  AND NOT EXISTS (SELECT 1 FROM conditions c, top WHERE c.patient_id = p.patient_id AND c.condition_text = top.text AND rank = 2)
+"""
+
+
+def conditions_occurring_together(spark, root):
+    """Groups of conditions that at least a tenth of all patients have together."""
+    (conditions,) = _tables(spark, root, "conditions")
+    ensure_checkpoint_dir(spark)
+    return patterns.conditions_occurring_together(conditions)

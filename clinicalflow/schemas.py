@@ -1,6 +1,6 @@
 """Fixed schemas of the stored tables and the landing inputs (never inferred)."""
 
-from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
+from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 
@@ -32,6 +32,14 @@ STREAM_ARRIVALS = _schema(("file_name", StringType()), ("fetched_at", TimestampT
 # Rows of the core tables that were taken out because they failed an integrity check.
 SET_ASIDE_ROWS = _schema(("check_name", StringType()), ("id", LongType()), ("patient_id", StringType()),
                          ("value", StringType()), ("data_inclusao", TimestampType()))
+# Which bytes of a file the stored facts come from, and the ids of those facts: as many from the first one on.
+FILE_FACTS = _schema(("file_name", StringType()), ("content_sha256", StringType()),
+                     ("first_condition_id", LongType()), ("conditions", LongType()),
+                     ("first_medication_id", LongType()), ("medications", LongType()))
+# Rows per label of the stored tables, and the commit up to which they are counted.
+LABEL_COUNTS = _schema(("summary", StringType()), ("label", StringType()), ("count", LongType()), ("as_of", LongType()))
+# One distinct-patients sketch per kind, text and load date.
+DAILY_PATIENTS = _schema(("kind", StringType()), ("label", StringType()), ("load_date", DateType()), ("sketch", BinaryType()))
 GENDER_STATS = _schema(("gender", StringType()), ("count", LongType()),
                        ("data_inclusao", TimestampType()))
 
@@ -48,6 +56,9 @@ TABLES = {
     "ingest_outcomes": INGEST_OUTCOMES,
     "stream_arrivals": STREAM_ARRIVALS,
     "set_aside_rows": SET_ASIDE_ROWS,
+    "file_facts": FILE_FACTS,
+    "label_counts": LABEL_COUNTS,
+    "daily_patients": DAILY_PATIENTS,
 }
 
 # The four core tables, parents first.

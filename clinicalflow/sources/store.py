@@ -74,15 +74,20 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def commits(self) -> list[CommitEntry]:
-        """Committed entries in commit order (the log is tiny: one row per table per job)."""
+    def commits(self, until: int | None = None) -> list[CommitEntry]:
+        """Committed entries in commit order (the log is tiny: one row per table per job).
+
+        ``until`` leaves out later commits: reading with these entries gives
+        the tables as they were then (0: before any commit).
+        """
         if not self.work_dir:
             return []
         log = _read_parquet_or_none(self.spark, f"{self.work_dir}/commit_log", COMMIT_SCHEMA)
         if log is None:
             return []
         rows = log.orderBy("seq", "table_name").collect()
-        return [CommitEntry(r.seq, r.run_id, r.table_name, r.batch, r.mode) for r in rows]
+        return [CommitEntry(r.seq, r.run_id, r.table_name, r.batch, r.mode) for r in rows
+                if until is None or r.seq <= until]
 
     def batch_path(self, name: str, batch: str) -> str:
         return f"{self.work_dir}/{name}/batch={batch}"
@@ -91,45 +96,45 @@ class TableStore:
         """One written batch of a table, committed or not."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.batch_path(name, batch))
 
+    def parts(self, name: str, commits: list[CommitEntry] | None = None) -> list[str | None]:
+        """The batches that make up the table: those since the last replace, or None for the base and all."""
+        batches: list[str | None] = [None]
+        for c in self.commits() if commits is None else commits:
+            if c.table_name == name:
+                batches = [c.batch] if c.mode == "replace" else [*batches, c.batch]
+        return batches
+
+    def read_parts(self, name: str, parts: list[str | None]) -> DataFrame:
+        """The rows of some of a table's ``parts``."""
+        paths = [self.batch_path(name, batch) for batch in parts if batch is not None]
+        written = self.spark.read.schema(schemas.TABLES[name]).parquet(*paths) if paths else None
+        if None not in parts:
+            return written if paths else self.spark.createDataFrame([], schemas.TABLES[name])
+        return self.base(name).unionByName(written) if paths else self.base(name)
+
     def read(self, name: str, commits: list[CommitEntry] | None = None) -> DataFrame:
         """The current table: base plus committed appends since the last replace."""
-        schema = schemas.TABLES[name]
-        entries = [c for c in (self.commits() if commits is None else commits)
-                   if c.table_name == name]
-        replaced = [i for i, c in enumerate(entries) if c.mode == "replace"]
-        if replaced:
-            entries = entries[replaced[-1]:]
-            frames = []
-        else:
-            frames = [self.base(name)]
-        paths = [self.batch_path(name, c.batch) for c in entries]
-        if paths:
-            frames.append(self.spark.read.schema(schema).parquet(*paths))
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        return self.read_parts(name, self.parts(name, commits))
 
     def max_id(self, name: str, commits: list[CommitEntry] | None = None) -> int:
-        """Largest ``id`` of a fact table, without scanning the whole table.
+        """Largest ``id`` that a fact table has ever given, without scanning the whole table.
 
-        Ids grow with load order, so the newest committed batch that has
-        rows holds the maximum; before any batch it is the base table's
-        maximum, computed once and kept in the work folder (the base is
+        Ids grow with load order, so the newest batch of a table that has rows
+        holds its maximum.  Rows may have been taken out since, so the batches
+        that were replaced count as well, and so does the base table, whose
+        maximum is computed once and kept in the work folder (it is
         read-only).
         """
         entries = [c for c in (self.commits() if commits is None else commits)
                    if c.table_name == name]
+        highest, found = self._base_max_id(name), False
         for entry in reversed(entries):
-            top = (self.spark.read.schema(schemas.TABLES[name])
-                   .parquet(self.batch_path(name, entry.batch)).agg(F.max("id")).collect()[0][0])
-            if top is not None:
-                return int(top)
-            if entry.mode == "replace":
-                return 0
-        return self._base_max_id(name)
+            if not found:
+                top = self.read_batch(name, entry.batch).agg(F.max("id")).first()[0]
+                highest, found = max(highest, top or 0), top is not None
+            # What a replaced version held before it is found in its own newest batch.
+            found = found and entry.mode != "replace"
+        return int(highest)
 
     def _base_max_id(self, name: str) -> int:
         cache = f"{self.work_dir}/stats/{name}_base_max_id" if self.work_dir else None

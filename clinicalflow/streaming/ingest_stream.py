@@ -80,8 +80,7 @@ def ingest_micro_batch(store: TableStore, batch: DataFrame, run_id: str,
         batch = listed_arrivals(batch, listing)
     rated = classify_arrivals(store, batch).checkpoint(eager=True)
     ok = rated.where(F.col("stream_status") == F.lit("ok"))
-    patients, conditions, medications, ledger, _ = merge_ok_files(
-        store, ok, load_time, ARRIVAL_ORDER)
+    tables, _ = merge_ok_files(store, ok, load_time, ARRIVAL_ORDER)
     is_ok = F.col("stream_status") == F.lit("ok")
     outcomes = rated.select(
         "file_name", "fetched_at", F.col("stream_status").alias("status"),
@@ -95,9 +94,7 @@ def ingest_micro_batch(store: TableStore, batch: DataFrame, run_id: str,
     (rejects.select("file_name", "fetched_at", "reason", "size_bytes",
                     F.col("rejected_content").alias("content"))
         .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={run_id}"))
-    write_core_batches(store, run_id, {"patients": patients, "conditions": conditions,
-                                       "medications": medications, "processed_files": ledger,
-                                       "stream_arrivals": outcomes, "ingest_outcomes": history}, on_write)
+    write_core_batches(store, run_id, {**tables, "stream_arrivals": outcomes, "ingest_outcomes": history}, on_write)
 
 
 def _query_id(spark: SparkSession, checkpoint: str) -> str:

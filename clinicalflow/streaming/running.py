@@ -20,12 +20,13 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` that land in ``folder``.
 
-    ``<name>*.parquet`` may be files or folders of part files.
+    ``<name>.parquet`` may be a file or a folder of part files; the pattern in
+    its name lets the file source take either.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _publisher(sink: str, shape):

@@ -110,9 +110,11 @@ def _land_files(spark, folder, rows, index):
     df = spark.createDataFrame(rows, "file_name string, fetched_at timestamp, content binary")
     df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{index}")
     import glob
+    import os
     import shutil
     src = glob.glob(f"{folder}/part{index}/*.parquet")[0]
-    shutil.copy(src, f"{folder}/bundle_files_{index:03d}.parquet")
+    os.makedirs(f"{folder}/bundle_files.parquet", exist_ok=True)
+    shutil.copy(src, f"{folder}/bundle_files.parquet/{index:03d}.parquet")
 
 
 def test_stream_matches_batch_and_restarts(spark, scratch):

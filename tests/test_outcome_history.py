@@ -49,10 +49,16 @@ def test_replayed_micro_batch_loses_nothing(spark, scratch, stop_after):
 
 
 def test_documents_beyond_one_variant_parse_alike(spark):
-    landed = golden_tables(spark)[1].where("file_name <> '10.json'")
-    columns = ["file_name", "readable", "entry_count", "status", "reason", "owner_id", "patient_count"]
+    # Made-up documents with every kind of root and entry.
+    odd = [b"[]", b"3", b'"{"', b" \n{}", b"null", b'{"entry": {"a": 1}}', b'{"entry": {}}', b'{"entry": ""}', b'{"entry": "{}"}', b'{"entry": "["}',
+           b'{"entry": null}', b'{"entry": []}', b'{"entry": 1} {}', b'{"entry": [1]}', b'{"entry": NaN}', b'{"entry": 1, "entry": []}', b""]
+    landed = golden_tables(spark)[1].unionByName(spark.createDataFrame(
+        [(f"odd{n:02}.json", T1, bytearray(x)) for n, x in enumerate(odd)], "file_name string, fetched_at timestamp, content binary"))
+    columns = ["file_name", "readable", "entry_count", "has_entry_array", "status", "reason", "owner_id", "patient_count"]
     rows = lambda limit: {r.file_name: r for r in parse_bundles(landed, one_variant_bytes=limit).select(*columns).collect()}
-    assert rows(0) == rows(1 << 20)
+    small, large = rows(1 << 20), rows(-1)
+    assert {n: (small[n], large[n]) for n in small if small[n] != large[n]} == {}
+    assert small["10.json"].reason == "shape"
 
 
 def test_a_batch_reads_only_its_own_partition(spark, scratch):
@@ -71,6 +77,22 @@ def test_streams_read_tables_of_several_files(spark, scratch, data_dir):
     assert got == reports.top_conditions(spark, scratch).orderBy("rank").collect() and len(got) == 10
 
 
+def test_streams_leave_other_datasets_alone(spark, scratch, data_dir):
+    from clinicalflow.plans import reports
+    from clinicalflow.streaming import running
+    patients = spark.read.parquet(f"{data_dir}/odd/patients.parquet")
+    for name in ("patients", "patients_2024", "patients2"):
+        patients.write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda df: {(r.gender, r["count"]) for r in df.collect()}
+    assert rows(running.stream_gender_counts(spark, scratch)) == rows(reports.gender_counts(spark, scratch))
+
+
+def test_a_success_at_the_same_time_ends_a_failure(spark):
+    history = spark.createDataFrame([("a", T1, "syntax"), ("a", T2, "syntax"), ("a", T2, "ok"), ("b", T1, "shape"), ("b", T2, "label")],
+                                    "file_name string, run_at timestamp, outcome string")
+    assert [r.file_name for r in failing_files(history, T2).collect()] == ["b"]
+
+
 def test_missing_table_is_an_error(spark, scratch):
     from clinicalflow.plans import reports
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

@@ -17,9 +17,9 @@ def _split(spark, data_dir, scratch, name, parts):
 
 def _land(folder, files, index_from):
     import os
-    os.makedirs(folder, exist_ok=True)
+    os.makedirs(f"{folder}/{NAME}.parquet", exist_ok=True)
     for i, src in enumerate(files):
-        shutil.copy(src, f"{folder}/" + f"{NAME}_{index_from + i:03d}.parquet")
+        shutil.copy(src, f"{folder}/{NAME}.parquet/{index_from + i:03d}.parquet")
 
 
 NAME = "conditions"
