@@ -53,19 +53,16 @@ def _with_fresh_ids(facts: DataFrame) -> DataFrame:
     return facts.withColumn("id", F.monotonically_increasing_id() + F.lit(1))
 
 
-def _copy_core(source: TableStore, target: TableStore, run_id: str) -> dict[str, int]:
-    """Write the four tables (parents first) as replacing batches and commit them together."""
+def _write_core(source: TableStore, target: TableStore, run_id: str) -> dict[str, int]:
+    """Write the four tables (parents first) as batches that a commit can put in place of the old ones; count their rows."""
     commits = source.commits()
     written = {}
-    entries = []
     for name in ("patients", "processed_files", "conditions", "medications"):
         df = source.read(name, commits)
         if name in ("conditions", "medications"):
             df = _with_fresh_ids(df)
         target.write_batch(name, df, run_id)
         written[name] = target.spark.read.parquet(target.batch_path(name, run_id)).count()
-        entries.append((name, run_id, "replace"))
-    target.commit(run_id, entries)
     return written
 
 
@@ -87,20 +84,19 @@ def publish_tables(source: TableStore, target: TableStore,
     """Copy the core tables unless the target is already published; then publish summaries.
 
     Order: publish status, validation (any offender blocks), copy with
-    parents first, then the summary upsert.  A failing write raises, and so
-    does a NULL summary key: the copied tables stay, and later runs try the
-    summaries again until they are there.
+    parents first, then the summary upsert.  The copies and the summaries become
+    visible in one commit, so a failing write or a NULL summary key raises
+    and leaves the target as it was.
     """
-    spark = source.spark
+    spark, run_id = source.spark, uuid.uuid4().hex
     configure(spark)
     if is_published(target):
-        if not {table for table, _ in SUMMARY_TABLES.values()} <= {c.table_name for c in target.commits()}:
-            publish_aggregates(source, target, load_time)
         return _action_rows(spark, "skipped")
     if _validation_failed(source):
         return _action_rows(spark, "blocked")
-    written = _copy_core(source, target, uuid.uuid4().hex)
-    publish_aggregates(source, target, load_time)
+    summaries = upserted_summaries(source, target, load_time)
+    written = _write_core(source, target, run_id)
+    _commit_summaries(target, summaries, run_id, tuple(written))
     return _action_rows(spark, "copied", written)
 
 
@@ -110,7 +106,9 @@ def refresh_publish(source: TableStore, target: TableStore) -> DataFrame:
     configure(spark)
     if _validation_failed(source):
         return _action_rows(spark, "blocked")
-    written = _copy_core(source, target, uuid.uuid4().hex)
+    run_id = uuid.uuid4().hex
+    written = _write_core(source, target, run_id)
+    target.commit(run_id, [(name, run_id, "replace") for name in written])
     return _action_rows(spark, "replaced", written)
 
 
@@ -138,9 +136,11 @@ def summaries_view(target: TableStore) -> DataFrame:
     return out
 
 
-def _commit_summaries(target: TableStore, new_versions: dict[str, DataFrame]) -> None:
-    run_id = uuid.uuid4().hex
-    entries = []
+def _commit_summaries(target: TableStore, new_versions: dict[str, DataFrame], run_id: str | None = None,
+                      with_tables: tuple[str, ...] = ()) -> None:
+    """Write new summary versions and commit them together with tables already written under ``run_id``."""
+    run_id = run_id or uuid.uuid4().hex
+    entries = [(table, run_id, "replace") for table in with_tables]
     for summary, df in new_versions.items():
         table, _ = SUMMARY_TABLES[summary]
         target.write_batch(table, df, run_id)
@@ -148,12 +148,9 @@ def _commit_summaries(target: TableStore, new_versions: dict[str, DataFrame]) ->
     target.commit(run_id, entries)
 
 
-def upsert_summaries(source: TableStore, target: TableStore, load_time: dt.datetime | None = None,
-                     which: tuple[str, ...] = tuple(SUMMARY_TABLES)) -> None:
-    """Upsert the current values into the chosen summaries in one commit.
-
-    Raises ``NullKeyError`` (and writes nothing) if any new key is NULL.
-    """
+def upserted_summaries(source: TableStore, target: TableStore, load_time: dt.datetime | None = None,
+                       which: tuple[str, ...] = tuple(SUMMARY_TABLES)) -> dict[str, DataFrame]:
+    """The chosen summaries of ``target`` with the current values of ``source``; raises ``NullKeyError`` if a new key is NULL."""
     values, load_time = _current_values(source), load_time or current_load_time()
     commits = target.commits()
     for summary in which:
@@ -163,7 +160,13 @@ def upsert_summaries(source: TableStore, target: TableStore, load_time: dt.datet
     for summary in which:
         table, key = SUMMARY_TABLES[summary]
         new_versions[summary] = upsert_counts(target.read(table, commits), values[summary], key, load_time)
-    _commit_summaries(target, new_versions)
+    return new_versions
+
+
+def upsert_summaries(source: TableStore, target: TableStore, load_time: dt.datetime | None = None,
+                     which: tuple[str, ...] = tuple(SUMMARY_TABLES)) -> None:
+    """Upsert the current values into the chosen summaries in one commit, or write nothing if a new key is NULL."""
+    _commit_summaries(target, upserted_summaries(source, target, load_time, which))
 
 
 def publish_aggregates(source: TableStore, target: TableStore,

@@ -121,15 +121,17 @@ def test_create_tables_makes_empty_tables_once(spark, scratch):
     assert target.create_tables(publish.PUBLISHED) == []
 
 
-def test_null_gender_fails_visibly_until_summaries_are_there(spark, scratch):
+def test_null_gender_leaves_nothing_behind(spark, scratch):
     src = clean_source(spark, scratch, gender_null=True)
     target = TableStore(spark, work_dir=f"{scratch}/target")
-    for _ in range(2):
-        with pytest.raises(NullKeyError):
-            publish.publish_tables(src, target, T)
-        assert target.read("conditions").count() == 3
-    fixed = spark.createDataFrame([("p1", "male", T0)], "patient_id string, gender string, data_inclusao timestamp")
+    with pytest.raises(NullKeyError):
+        publish.publish_tables(src, target, T)
+    assert target.commits() == []
+    fixed = src.read("patients").na.fill("other", ["gender"]).checkpoint()
     src.write_batch("patients", fixed, "fixed")
     src.commit("fixed", [("patients", "fixed", "replace")])
-    assert {r.action for r in publish.publish_tables(src, target, T).collect()} == {"skipped"}
-    assert publish.summaries_view(target).where("summary = 'gender'").count() == 1
+    assert {r.action for r in publish.publish_tables(src, target, T).collect()} == {"copied"}
+    commits = target.commits()
+    # Core tables and summaries came together, and a second run writes nothing.
+    assert len({c.seq for c in commits}) == 1 and len(commits) == 7
+    assert {r.action for r in publish.publish_tables(src, target, T).collect()} == {"skipped"} and target.commits() == commits
