@@ -3,8 +3,8 @@
 One classifier reads the text's words; the other sees only page metadata:
 source, language, length and layout (shares of upper case, digits, symbols and
 line breaks, word lengths, repetition).  Both start from the labelled sample.  In each round
-each gives the unlabelled sample documents that it is surest about to the
-other as further examples.  Each view's scores are then calibrated on labelled
+each scores all unlabelled documents and gives those that it is surest about to
+the other as further examples.  Each view's scores are then calibrated on labelled
 documents kept aside, and their weighted sum scores every document.
 """
 
@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicalflow.llm.tables import read
+from clinicalflow.llm.tables import read, stored
 from clinicalflow.llm.wordcodes import BARE_WORDS, mix, small_slices, text_bytes, word_codes, word_spans
 
 WORD_FEATURES = 1 << 16
 METADATA_FEATURES = 1 << 10
+VIEWS = ("words", "metadata")
 _UPPER, _DIGIT, _LINE, _SPACE = (np.isin(np.arange(256), list(x)) for x in (range(65, 91), range(48, 58), [10], [32, *range(9, 14)]))
 _SYMBOL = np.array([b < 128 and not chr(b).isalnum() and not _SPACE[b] and chr(b) not in ".,;:'\"?!-()" for b in range(256)])
 
@@ -119,35 +120,60 @@ class QualityModel:
         return _chance(views[0] * self.mixture[0] + views[1] * self.mixture[1] + self.mixture[2])
 
 
-def co_train(words: Features, metadata: Features, labels: np.ndarray, rounds: int = 3, share: float = 0.05) -> QualityModel:
-    """Fit both views; ``labels`` has 0, 1, or -1 for unlabelled rows.
-
-    Every fourth labelled row is kept aside for the calibration.  Per round a
-    view hands over ``share`` of the unlabelled rows, in the proportion of the
-    labels, those it is surest about; they count half.
-    """
-    known = np.flatnonzero(labels >= 0)
-    aside, good = known[3::4], labels[known].mean()
-    views = [(words, WORD_FEATURES), (metadata, METADATA_FEATURES)]
-    taught = [np.where(np.isin(np.arange(len(labels)), aside), -1, labels).astype(float) for _ in views]
-    trust = [(t >= 0).astype(float) for t in taught]
-    free = labels < 0
-    for turn in range(rounds + 1):
-        models = [_fit(rows, np.maximum(t, 0), w, size) for (rows, size), t, w in zip(views, taught, trust)]
-        if turn == rounds:
-            break
-        for view, other in ((0, 1), (1, 0)):
-            score = views[view][0].dot(models[view])
-            open_ = np.flatnonzero(free & (trust[other] == 0))
-            order, count = open_[np.argsort(score[open_])], share * free.sum()
-            low, high = order[:int(count * (1 - good))], order[len(order) - int(count * good):]
-            taught[other][low], taught[other][high] = 0, 1
-            trust[other][low] = trust[other][high] = 0.5
-    scores = np.stack([rows.dot(m) + m[-1] for (rows, _), m in zip(views, models)], axis=1)[aside]
-    scores, mixture = np.column_stack([scores, np.ones(len(aside))]), np.array([0.5, 0.5, 0.0])
-    for _ in range(500):
-        mixture = mixture - 0.1 * scores.T @ (_chance(scores @ mixture) - labels[aside]) / max(1, len(aside)) / 4
-    return QualityModel(*models, mixture)
+class Examples:
+    """What the two views learn one target from: for each view, documents with a label and how much it counts."""
+
+    def __init__(self, labels: dict[int, int]):
+        known = sorted(labels.items())
+        # Every fourth labelled document is kept aside for the calibration.
+        self.aside, self.good = dict(known[3::4]), sum(labels.values()) / len(labels)
+        self.taught = [{i: (label, 1.0) for n, (i, label) in enumerate(known) if n % 4 != 3} for _ in VIEWS]
+
+    def add(self, view: int, docs: list[int], label: int) -> None:
+        """Pseudo-labels count half, and never replace a label."""
+        for i in docs:
+            self.taught[view].setdefault(i, (label, 0.5))
+
+    def fit(self, features: Sample) -> list[np.ndarray]:
+        models = []
+        for name, size, taught in zip(VIEWS, (WORD_FEATURES, METADATA_FEATURES), self.taught):
+            docs = sorted(taught)
+            labels, weights = np.array([taught[i] for i in docs]).T
+            models.append(_fit(features.rows(name, docs), labels, weights, size))
+        return models
+
+    def calibrated(self, models: list[np.ndarray], features: Sample) -> QualityModel:
+        docs = sorted(self.aside)
+        labels, mixture = np.array([self.aside[i] for i in docs]), np.array([0.5, 0.5, 0.0])
+        scores = [features.rows(name, docs).dot(model) + model[-1] for name, model in zip(VIEWS, models)]
+        scores = np.column_stack([*scores, np.ones(len(docs))])
+        for _ in range(500):
+            mixture = mixture - 0.1 * scores.T @ (_chance(scores @ mixture) - labels) / max(1, len(docs)) / 4
+        return QualityModel(*models, mixture)
+
+
+class Sample:
+    """Features of the documents used as examples, a bounded number of them."""
+
+    def __init__(self, docs: DataFrame):
+        self.docs, self.table, self.at = docs, None, {}
+
+    def load(self, wanted: set[int]) -> None:
+        """Read the features of documents that aren't known yet."""
+        ids = sorted(wanted.difference(self.at))
+        if not ids:
+            return
+        chosen = self.docs.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long")
+        rows = self.docs.join(F.broadcast(chosen), "doc_id", "left_semi").mapInArrow(
+            _example_features, "doc_id long, words array<int>, metadata array<int>").toArrow().sort_by("doc_id")
+        self.table = rows if self.table is None else pa.concat_tables([self.table, rows])
+        self.at = {i: n for n, i in enumerate(self.table.column("doc_id").to_pylist())}
+
+    def rows(self, name: str, docs: list[int]) -> Features:
+        column = self.table.column(name).combine_chunks()
+        sizes = column.value_lengths().to_numpy().astype(np.int64)
+        features = Features(np.concatenate([[0], np.cumsum(sizes)]), column.flatten().to_numpy(), np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes))
+        return features.take(np.array([self.at[i] for i in docs], np.int64))
 
 
 def _views(part: pa.RecordBatch) -> tuple[Features, Features]:
@@ -156,43 +182,57 @@ def _views(part: pa.RecordBatch) -> tuple[Features, Features]:
     return words, metadata_features(part, *columns, np.diff(words.ends))
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unlabelled: int = 4000) -> dict[str, QualityModel | None]:
-    """Co-train a model for each column of ``labels`` but doc_id, on bounded samples chosen by a hash of doc_id.
+def _example_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in small_slices(batch):
+            cells = [pa.ListArray.from_arrays(pa.array(rows.ends, pa.int32()), pa.array(rows.indexes, pa.int32()))
+                     for rows in _views(part)]
+            yield pa.record_batch([part.column("doc_id"), *cells], names=["doc_id", *VIEWS])
 
-    The columns hold 1 (good), 0 or null; of several labels of a document the
-    lowest counts.  A column without labels of both kinds has no model.
-    """
-    targets = [c for c in labels.columns if c != "doc_id"]
-    some = lambda df, n, *salt: df.where("doc_id is not null").orderBy(F.xxhash64("doc_id", *salt), "doc_id").limit(n)
-    labelled = some(labels.where(F.coalesce(*targets).isNotNull()), max_labelled)
-    # Another hash than that of the labelled rows, so the sample isn't made of them.
-    free = some(docs.select("doc_id"), max_unlabelled, F.lit(1))
-    chosen = labelled.unionByName(free, allowMissingColumns=True).groupBy("doc_id").agg(*[F.min(t).cast("int").alias(t) for t in targets])
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _view_scores(docs: DataFrame, models: dict[str, list[np.ndarray]]) -> DataFrame:
+    """(doc_id, and for each target and view the view's own score) for every row of ``docs``."""
+    names = [f"{target} {view}" for target in models for view in VIEWS]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_slices(batch):
-                cells = [pa.ListArray.from_arrays(pa.array(rows.ends, pa.int32()), pa.array(rows.indexes, pa.int32()))
-                         for rows in _views(part)]
-                yield pa.record_batch([part.column("doc_id"), *cells], names=["doc_id", "words", "metadata"])
+                views = _views(part)
+                scores = [rows.dot(model) for pair in models.values() for rows, model in zip(views, pair)]
+                yield pa.record_batch([part.column("doc_id"), *map(pa.array, scores)], names=["doc_id", *names])
 
-    # At most max_labelled + max_unlabelled ids.
-    texts = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    rows = texts.mapInArrow(features, "doc_id long, words array<int>, metadata array<int>").toArrow().sort_by("doc_id")
-    known = {r["doc_id"]: r for r in chosen.collect()}
+    return docs.mapInArrow(score, ", ".join(["doc_id long", *(f"`{name}` double" for name in names)]))
 
-    def view(name: str) -> Features:
-        column = rows.column(name).combine_chunks()
-        sizes = column.value_lengths().to_numpy().astype(np.int64)
-        values = np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
-        return Features(np.concatenate([[0], np.cumsum(sizes)]), column.flatten().to_numpy(), values)
-
-    models = {}
-    for target in targets:
-        marks = [known[i][target] for i in rows.column("doc_id").to_pylist()]
-        both = len({m for m in marks if m is not None}) == 2
-        models[target] = co_train(view("words"), view("metadata"), np.array([-1 if m is None else m for m in marks])) if both else None
-    return models
+
+def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, rounds: int = 2, surest: int = 200) -> dict[str, QualityModel | None]:
+    """Co-train a model for each column of ``labels`` but doc_id, on at most ``max_labelled`` labelled documents.
+
+    The columns hold 1 (good), 0 or null; of several labels of a document the
+    lowest counts.  A column without labels of both kinds has no model.  In each
+    round all unlabelled documents are scored, and of the whole corpus each
+    view hands over the ``surest`` ones, in the proportion of the labels.
+    """
+    targets = [c for c in labels.columns if c != "doc_id"]
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), *[F.col(c).cast("string") for c in ("text", "source", "lang")])
+    labels = labels.where(F.col("doc_id").isNotNull() & F.coalesce(*targets).isNotNull())
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(*[F.min(t).cast("int").alias(t) for t in targets])
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).collect()
+    examples = {t: {r["doc_id"]: r[t] for r in known if r[t] is not None} for t in targets}
+    examples = {t: Examples(own) for t, own in examples.items() if len(set(own.values())) == 2}
+    sample = Sample(docs)
+    sample.load({r["doc_id"] for r in known})
+    models = {t: own.fit(sample) for t, own in examples.items()}
+    for _ in range(rounds if models else 0):
+        scores = stored(_view_scores(docs, models).join(labels.select("doc_id"), "doc_id", "left_anti"), "view_scores")
+        for target, own in examples.items():
+            for view, name in enumerate(VIEWS):
+                score = F.col(f"`{target} {name}`")
+                for label, order, count in ((0, score.asc(), surest * (1 - own.good)), (1, score.desc(), surest * own.good)):
+                    found = scores.orderBy(order, "doc_id").limit(round(count)).select("doc_id").collect()
+                    own.add(1 - view, [r["doc_id"] for r in found], label)
+        sample.load({i for own in examples.values() for taught in own.taught for i in taught})
+        models = {t: own.fit(sample) for t, own in examples.items()}
+    return {t: examples[t].calibrated(models[t], sample) if t in models else None for t in targets}
 
 
 def score_documents(docs: DataFrame, models: dict[str, QualityModel | None]) -> DataFrame:
