@@ -1,42 +1,96 @@
-"""Interleave sources by target weights with deadlines in virtual time.
-
-In one unit of virtual time a source of weight w is due w documents, as long
-as it has any.  So document j (from 0) of a source is due at (j + phase) / w,
-and taking all documents by their deadlines mixes the sources.  When a source
-runs out, the others share its weight in proportion.  Weights are used as they
-are, so no error adds up, and each deadline follows from the document's number
-alone, for any number of sources.
-
-At any time a source is less than one document from its due, and the sum of
-all sources' such differences moves the target by the source's share of it.
-Phases differ between sources, so the differences mostly cancel out.
+"""Interleave sources by target weights with Pfair schedules of two.
+
+The sources are the leaves of a tree whose nodes each merge two streams.  In a
+schedule of two with shares p and 1 - p, document j of the first stream is
+released at slot j / p and due before slot (j + 1) / p.  Taking the document due
+earliest puts the first stream's documents just before their deadlines and the
+second's at their releases, so both slots follow from j alone, and neither
+stream is ever a whole document away from its share.  When one stream ends,
+the other takes the remaining slots.
+
+A document's place is found by climbing from its source to the root.  Heavy
+sources sit near the root: a source of weight w is about log2(1 / w) nodes deep, and
+what the nodes above add to its deviation shrinks with its share of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicalflow.llm.tables import numbered, read
+from clinicalflow.llm.tables import numbered, read, stored
+from clinicalflow.operators.merge import exclusive_prefix_sums
 
-ROWS_PER_BUCKET = 1000
-BROADCAST_SOURCES = 1_000_000
+WEIGHT_BITS = 40  # weights are whole parts of a trillionth, so the target isn't a document off before a trillion documents
+BROADCAST_GROUPS = 20_000
 
 
-def _with_deadlines(docs: DataFrame, weights: DataFrame, rest: float) -> tuple[DataFrame, float]:
-    """Add ``_due``, ``_group`` and ``_number``, which order the documents, and tell the sum of all weights."""
-    sources, total = weights.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
-    total = total + rest or 1.0
-    weights = weights.select(F.col("source").alias("_group"), F.col("weight").alias("_weight"))
-    weights = F.broadcast(weights) if sources <= BROADCAST_SOURCES else weights
-    rows = docs.join(weights, F.col("source") == F.col("_group"), "left")
+def _weighted_groups(docs: DataFrame, weights: DataFrame, rest: float) -> DataFrame:
+    """(source, group, docs, weight): sources without a weight share the null group, and weights are whole numbers."""
+    sources = docs.groupBy("source").agg(F.count("*").alias("docs"))
+    weights = weights.select(F.col("source").alias("group"), F.col("weight").cast("double").alias("given"))
+    sources = stored(sources.join(weights, F.col("source") == F.col("group"), "left"), "sources")
+    groups = sources.groupBy("group").agg(F.sum("docs").alias("docs"), F.coalesce(F.max("given"), F.lit(float(rest))).alias("given"))
+    total = groups.agg(F.sum(F.greatest("given", F.lit(0.0)))).first()[0] or 1.0
     # A source without weight would never be due; it gets a thousandth.
-    weight = F.coalesce("_weight", F.lit(float(rest)))
-    rows = rows.withColumn("_weight", F.when(weight > 0, weight).otherwise(total / 1000))
+    share = F.when(F.col("given") > 0, F.col("given") / total).otherwise(0.001)
+    weight = F.greatest(F.round(share * 2 ** WEIGHT_BITS), F.lit(1)).cast("long")
+    groups = groups.select(F.col("group").alias("_g"), F.col("docs").alias("group_docs"), weight.alias("weight"))
+    return sources.select("source", "group", "docs").join(groups, F.col("group").eqNullSafe(F.col("_g"))).drop("_g")
+
+
+def _paths(groups: DataFrame) -> DataFrame:
+    """(group, path): for each node from the group up to the root, its side, share and the other side's documents.
+
+    ``groups`` has group, group_docs and weight.  Laid end to end, the weights cut a line into
+    intervals.  The leading bits of an interval's middle, one more than its
+    share of the line needs, lie in no other interval and are the way down to it.
+    """
+    placed = exclusive_prefix_sums(groups, ["weight", "group"], ["weight"])
+    total = groups.agg(F.sum("weight")).first()[0] or 1
+    bits = int(total).bit_length() + 1
+    middle = F.col("weight_before") * 2 + F.col("weight")
+    depth = F.least(F.lit(bits), F.ceil(F.log2(F.lit(2.0 ** (bits - 1)) / F.col("weight"))) + 1).cast("int")
+    steps = placed.withColumns({"_middle": middle, "depth": F.explode(F.sequence(F.lit(1), depth))})
+    steps = steps.withColumn("node", F.expr(f"shiftright(_middle, {bits} - depth)"))
+    nodes = stored(steps.groupBy("depth", "node").agg(F.sum("weight").alias("node_weight"), F.sum("group_docs").alias("node_docs")), "mixture_nodes")
+    other = nodes.select("depth", F.col("node").bitwiseXOR(F.lit(1)).alias("node"), F.col("node_weight").alias("other_weight"),
+                         F.col("node_docs").alias("other_docs"))
+    splits = steps.select("group", "depth", "node").join(nodes.join(other, ["depth", "node"]), ["depth", "node"])
+    split = F.struct((-F.col("depth")).alias("height"), (F.col("node") % 2).alias("side"), "node_weight", "other_weight", "other_docs")
+    return splits.groupBy("group").agg(F.array_sort(F.collect_list(split)).alias("path"))
+
+
+def _merged_place(number: Column, path: Column) -> Column:
+    """The place among all documents of a group's document ``number``, from its group's path.
+
+    The first side's document j takes the last slot before its deadline, the second's the
+    first from its release on.  Whole numbers of 38 digits keep both exact.
+    """
+    def up(j: Column, split: Column) -> Column:
+        own, other = split["node_weight"], split["other_weight"]
+        slots = lambda n: n.cast("decimal(19,0)") * (own + other).cast("decimal(19,0)")
+        due, released = F.call_function("div", slots(j + 1) - 1, own.cast("decimal(19,0)")), F.call_function("div", slots(j), own.cast("decimal(19,0)"))
+        return F.least(j + split["other_docs"], F.when(split["side"] == 0, due).otherwise(released))
+    return F.when(path.isNull(), number).otherwise(F.aggregate(path, number, up))
+
+
+def _with_places(docs: DataFrame, weights: DataFrame, rest: float) -> DataFrame:
+    """Add ``_at``, each document's place in the mixed order, from 0 without gaps."""
+    sources = stored(_weighted_groups(docs, weights, rest), "mixture_sources")
+    groups = sources.select("group", "group_docs", "weight").distinct()
+    paths = _paths(groups).withColumnRenamed("group", "_g")
+    sources = stored(sources.join(paths, F.col("group").eqNullSafe(F.col("_g")), "left").select(
+        F.col("source").alias("_source"), F.col("group").alias("_group"), F.col("docs").alias("_docs"), "path"), "mixture_paths")
+    known = F.col("source").eqNullSafe(F.col("_source"))
+    if sources.count() <= BROADCAST_GROUPS:
+        rows = docs.join(F.broadcast(sources), known)
+    else:  # only so many sources can hold more than that part of all documents; the others are too small to burden a task
+        large = F.col("_docs") * BROADCAST_GROUPS > docs.count()
+        rows = docs.join(F.broadcast(sources.where(large)), known).unionByName(docs.join(sources.where(~large), known))
     keys = [F.col(c) for c in ("doc_id", "text") if c in docs.columns]
     rows = numbered(rows, keys, F.col("_group"), "_number")
-    phase = (F.pmod(F.xxhash64("_group"), F.lit(1 << 20)) + 0.5) / (1 << 20)
-    return rows.withColumn("_due", (F.col("_number") + phase) / F.col("_weight")), total
+    return rows.withColumn("_at", _merged_place(F.col("_number"), F.col("path"))).select(*docs.columns, "_at")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | DataFrame, rest: float = 0.0, block_rows: int = 16) -> DataFrame:
@@ -45,20 +99,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | DataFrame, rest: fl
     ``weights`` holds any number of sources, as a dict or as rows (source,
     weight); all others, and null, form one further group of weight ``rest``.
     No document is dropped or repeated: when a group runs out, the others
-    share its weight in proportion.
+    share its weight.  Rows equal in doc_id and text are interchangeable.
+    Columns of ``docs`` named slot or place come back as docs_slot and docs_place.
     """
     if isinstance(weights, dict):
         weights = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
-    rows, total = _with_deadlines(docs, weights, rest)
-    # At most about ROWS_PER_BUCKET documents are due in a bucket's time, so each is numbered by itself.
-    rows = rows.withColumn("_bucket", F.floor(F.col("_due") * (total / ROWS_PER_BUCKET)))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("_bucket").count().select(
-        F.col("_bucket").alias("_b"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_bucket").orderBy("_due", "_group", "_number")
-    rows = rows.withColumn("_at", F.row_number().over(within) - 1).join(starts, F.col("_bucket") == F.col("_b"))
-    at = F.col("_start") + F.col("_at")
-    return rows.select(*docs.columns, F.floor(at / block_rows).alias("slot"), (at % block_rows).cast("int").alias("place"))
+    docs = docs.withColumnsRenamed({"slot": "docs_slot", "place": "docs_place"})
+    rows = _with_places(docs, weights, rest)
+    return rows.select(*docs.columns, F.floor(F.col("_at") / block_rows).alias("slot"), (F.col("_at") % block_rows).cast("int").alias("place"))
 
 
 def smoothed_weights(docs: DataFrame, power: float = 0.5) -> tuple[DataFrame, float]:
@@ -72,10 +120,12 @@ def smoothed_weights(docs: DataFrame, power: float = 0.5) -> tuple[DataFrame, fl
 
 
 def in_mixed_order(docs: DataFrame, power: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, laid out so that reading the partitions in turn gives the mixed order."""
-    rows, _ = _with_deadlines(docs, *smoothed_weights(docs, power))
-    order = ["_due", "_group", "_number"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    """The rows of ``docs``, laid out so that reading the partitions in turn gives the mixed order.
+
+    Null is a source like any other; no column is changed.
+    """
+    rows = _with_places(docs, *smoothed_weights(docs, power))
+    return rows.repartitionByRange("_at").sortWithinPartitions("_at").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,17 @@ def test_fine_weights_stay_on_target_in_a_long_order(spark):
     docs = spark.range(sum(sizes.values())).selectExpr("id as doc_id", "if(id < 100, 'small', 'large') as source")
     order = in_order(mix_sources(docs, weights))
     assert Counter(order) == sizes and most_off(order, sizes, weights) < 16
+
+
+def test_a_large_source_beside_many_small_ones_stays_on_target(spark, monkeypatch):
+    docs = spark.range(24_000).selectExpr("id as doc_id", "if(id < 12000, 'large', concat('s', id % 6000)) as source", "7 as slot")
+    weights = docs.select("source").distinct().selectExpr("source", "if(source = 'large', 6000D, 1D) as weight")
+    for groups in (20_000, 50):
+        monkeypatch.setattr("clinicalflow.llm.source_mixture.BROADCAST_GROUPS", groups)
+        mixed = mix_sources(docs, weights)
+        assert mixed.columns == ["doc_id", "source", "docs_slot", "slot", "place"]
+        places, had = sorted((r.slot * 16 + r.place, r.source) for r in mixed.collect()), 0
+        assert [at for at, _ in places] == list(range(24_000))
+        for at, source in places:
+            had += source == "large"
+            assert abs(had - (at + 1) / 2) < 4
