@@ -110,7 +110,7 @@ def _find(index: ItemIndex):
             for part in small_slices(batch):
                 data, offsets = text_bytes(part.column("text"))
                 starts, rows = word_spans(data, offsets, BARE_WORDS)
-                if len(starts) < MIN_WORDS:
+                if not len(starts):
                     continue
                 hits = list(index.find(word_codes(data, starts, BARE_WORDS), rows))
                 row, *rest = (pa.array(x, pa.int64()) for x in (zip(*hits) if hits else [[]] * 5))

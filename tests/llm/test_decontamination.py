@@ -78,3 +78,11 @@ def test_finds_copies_wherever_a_fifth_of_the_words_is_edited(spark):
     benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, item long, text string"), benchmark)
     assert {(x.doc_id, x.item_id) for x in found.collect()} == {(d, n) for d, n, _ in docs}
+
+
+def test_short_copies_are_found_in_any_batch(spark):
+    items = spark.createDataFrame([(1, "one two three four five six seven eight")], "item_id long, text string")
+    copy = "one two three four five six seven"
+    for texts in ([copy], [copy, "something else that is longer than the copy"]):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        assert [(r.doc_id, r.item_id, r.edits) for r in find_benchmark_items(docs, items).collect()] == [(0, 1, 1)]
