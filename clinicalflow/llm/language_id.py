@@ -178,5 +178,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised, by a model learnt from their own labels."""
-    return identify(docs, learn(docs)).where(~F.col("rejected")).select(*docs.columns)
+    """The rows of ``docs`` whose language is recognised, by a model learnt from their own labels.
+
+    All columns come back as they are, whatever their names.  Null texts and
+    texts without a letter are dropped; without any label, all are.
+    """
+    packed = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return identify(packed, learn(docs), keep=["document"]).where(~F.col("rejected")).select("document.*")

@@ -23,7 +23,10 @@ def test_odd_rows(spark):
     got = {r.doc_id: (r.lang_pred, r.rejected) for r in identify(docs, model).collect()}
     assert all(got[i] == ("und", True) for i in (300, 301, 302)) and got[303][0] == "bb"
     assert got[5] == ("aa", False) and got[105] == ("bb", False)
+    # Columns named like those that ``identify`` adds keep their values.
+    docs = docs.withColumns({"lang_pred": F.lit("own"), "rejected": F.lit(7), "document": F.lit(1)})
     kept = in_known_languages(docs)
     assert kept.columns == docs.columns and kept.count() >= 120
+    assert {tuple(r) for r in kept.select("score", "lang_pred", "rejected", "document").collect()} == {(0.5, "own", 7, 1)}
     assert learn(docs.where(F.col("lang").isNull())) is None
     assert in_known_languages(docs.limit(0)).count() == 0
