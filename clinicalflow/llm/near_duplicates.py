@@ -15,6 +15,7 @@ from clinicalflow.llm.components import components
 from clinicalflow.llm.tables import read, stored
 
 TILE_ROWS = 512
+NAMELESS = 1 << 62  # real ids are smaller
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -118,8 +119,9 @@ def near_groups(prints: DataFrame, distance: int = 3) -> DataFrame:
     bits if the counts of their quarters differ by more in sum, so only tiles
     within that sum are compared, each pair of tiles exactly.  No bucket is capped.
     """
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"),
-                   "fingerprints")
+    # Fingerprints of null ids only still link others.  Those that share such a node differ in two bits at most.
+    nameless = F.lit(NAMELESS) + F.shiftrightunsigned("fingerprint", 2)
+    nodes = stored(prints.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), nameless).alias("node")), "fingerprints")
     tiles = stored(_tiles(nodes), "tiles")
     steps = [s for s in product(range(-distance, distance + 1), repeat=4) if sum(map(abs, s)) <= distance]
     codes = sorted(sum(s[i] * 32 ** i for i in range(4)) for s in steps)
@@ -146,7 +148,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     """
     prints = stored(fingerprints(docs, shingle_words), "simhash")
     return near_groups(prints, distance).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.when(F.col("component_id") < NAMELESS, F.col("component_id")).alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
