@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from clinicalflow.llm.tables import read
 from clinicalflow.llm.wordcodes import small_slices
 
-MAX_WORDS = 600_000
-MAX_PREFIXES = 600_000
+MAX_WORDS = 400_000
+MAX_PREFIXES = 400_000
 END = "\n"  # marks the last letter of a word; the byte alphabet of the vocabulary has no line break
 NEVER = 1 << 60
 LETTER = (-1, (-1, -1))  # no merge makes a single letter
@@ -208,21 +208,26 @@ def _codec(tokenizer_json: str) -> TrieCodec:
     return _codecs[tokenizer_json]
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_json: str, decode: bool = False) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text; other columns are ignored).
 
     ``ids`` are little-endian unsigned 32-bit integers, without special tokens
     at the ends.  Null and empty texts have none.  Whole texts are encoded, in
-    the task that reads them.
+    the task that reads them.  ``decode`` adds the column ``text`` of
+    ``decode_ids`` in the same pass.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer_json)
         for batch in batches:
             for part in small_slices(batch):
                 ids = codec.encode_all(part.column("text").to_pylist())
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())})
+                columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+                if decode:
+                    columns["text"] = pa.array(map(codec.decode, ids), pa.string())
+                yield pa.record_batch(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, ids binary" + (", text string" if decode else ""))
 
 
 def decode_ids(rows: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -243,6 +248,6 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer_path: str | None
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    rows = decode_ids(encode_texts(read(spark, root, "documents"), tokenizer_json), tokenizer_json)
+    rows = encode_texts(read(spark, root, "documents"), tokenizer_json, decode=True)
     return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
