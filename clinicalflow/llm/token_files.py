@@ -9,6 +9,7 @@ occurrence is.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -28,10 +29,12 @@ from clinicalflow.llm.tables import read
 FILE_SCHEMA = ("shard long, n_tokens long, doc_ids array<long>, lengths array<long>, "
                "ones array<long>, planes array<binary>")
 SHARD_TOKENS = 2 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 900_000
 
-# A single full stop or comma between a letter and white space is a token of its own.
-_LAST_MARKS = {mark: re.compile(re.escape(mark) + rb"(?=[ \n])(?<=[A-Za-z].)") for mark in (b".", b",")}
+# Marks that follow words; a tokenizer that splits there needn't see each word with each of them.
+MARKS = ".,!?;:#*%)"
+# UTF-8 of the letters A to Z and U+00C0 to U+023F, which no normalisation changes but lower-casing; not U+0130, which that splits.
+_PLAIN_LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc8][\x80-\xbf])+")
 
 
 class WaveletMatrix:
@@ -122,59 +125,68 @@ class WordEncoder:
     """Encode texts with a tokenizer that never joins characters across white space.
 
     Each distinct word is encoded once by the tokenizer and then looked up.
-    Words are first brought to fewer forms, where the tokenizer allows it: A-Z
-    are folded if it lower-cases, and a last full stop or comma is cut off if
-    it always stands alone.  The words kept are bounded.
+    New words go to it in one text, without the marks after their last letter,
+    where the tokenizer allows that.  The words kept are bounded.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer, model = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)["model"]
+        alone = lambda *words: [i for word in words for i in self.encode(word)]
+        if any(self.encode(f"The{space}cat ") != alone("The", "cat") for space in " \n\t"):
+            raise ValueError("the tokenizer joins characters across white space")
         self.folds = '"Lowercase"' in tokenizer_json and self.encode("<|A|>") == self.encode("<|a|>")
-        self.cuts = all(self.encode(f"the{m} the") == self.encode(f"the {m} the") for m in ".,")
-        self.number: dict[bytes, int] = {}
-        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64)
-
-    def _forget(self) -> None:
-        """Keep the half of the words that was met first; frequent words are met early."""
-        kept = len(self.number) // 2
-        self.number = dict(islice(self.number.items(), kept))
-        self.ends = self.ends[:kept + 1]
+        cuts = all(self.encode(f"the{m}{n}") == alone("the", m + n) for m in MARKS for n in MARKS)
+        self.marks = MARKS.encode() if cuts else b"\n"  # no word ends in a line break
+        # In a vocabulary that marks word ends, the ids of many words can be told apart in one text.
+        suffix = model.get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+        self.ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        ends = self.ends[-1] + np.cumsum([len(x) for x in ids])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.ends[-1]:ends[-1]] = [i for x in ids for i in x]
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        self.ends = np.concatenate([self.ends, ends])
+    def _encode_parts(self, parts: list[bytes]) -> None:
+        """Look up parts of words in the tokenizer; plain letters are one piece for it, so many of them can share a text."""
+        plain = [p for p in parts if _PLAIN_LETTERS.fullmatch(p)] if self.ends.any() else []
+        for start in range(0, len(plain), 50_000):
+            some = plain[start:start + 50_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids, np.uint32)
+            stops = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            if len(stops) == len(some):
+                data = ids.tobytes()
+                self.ids.update(zip(some, (data[a:b] for a, b in zip([0, *stops], stops))))
+        rest = [p for p in parts if p not in self.ids]
+        for part, encoding in zip(rest, self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False)):
+            self.ids[part] = np.array(encoding.ids, np.uint32).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        ids, stems = self.ids, {}
+        for word in words:
+            stem = word.rstrip(self.marks)
+            if len(stem) < len(word) and _PLAIN_LETTERS.fullmatch(stem):
+                stems[word] = stem
+        parts = words.difference(stems).union(stems.values(), (word[len(stem):] for word, stem in stems.items()))
+        self._encode_parts(list(parts.difference(ids)))
+        ids.update([(word, ids[stem] + ids[word[len(stem):]]) for word, stem in stems.items()])
 
     def _words(self, text: bytes) -> list[bytes]:
-        if b"<|" not in text:  # special tokens are matched as written
-            text = text.lower() if self.folds else text
-            for mark, place in _LAST_MARKS.items() if self.cuts else ():
-                text = place.sub(b" " + mark, text)
-        return text.split()
+        # Special tokens are matched as written, and a capital before a combining mark (U+0300 on) may compose otherwise.
+        as_written = b"<|" in text or b"\xcc" in text or b"\xcd" in text
+        return (text.lower() if self.folds and not as_written else text).split()
 
     def encode_all(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end_id`` after each, and each text's number of ids; null texts are empty."""
+        if len(self.ids) > CACHED_WORDS:  # the half met first stays; frequent words are met early
+            self.ids = dict(islice(self.ids.items(), len(self.ids) // 2))
         split = [self._words((t or "").encode()) for t in texts]
-        if len(self.number) > CACHED_WORDS:
-            self._forget()
-        if unknown := list({w for words in split for w in words}.difference(self.number)):
+        if unknown := set().union(*split).difference(self.ids):
             self._learn(unknown)
-        sizes = np.array([len(words) for words in split])
-        words = np.fromiter((self.number[w] for words in split for w in words), np.int64, int(sizes.sum()))
-        starts, lengths = self.ends[words], self.ends[words + 1] - self.ends[words]
-        after = np.cumsum(lengths)
-        ids = self.ids[np.repeat(starts - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)]
-        ends = np.concatenate([[0], after])[np.cumsum(sizes)]
-        return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
+        known, end = self.ids, np.array([end_id], np.uint32).tobytes()
+        found = [b"".join([known[word] for word in words]) + end for words in split]
+        return np.frombuffer(b"".join(found), np.uint32), np.array([len(ids) // 4 for ids in found], np.int64)
 
 
 _encoders: dict[int, WordEncoder] = {}
