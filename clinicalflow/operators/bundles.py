@@ -44,7 +44,7 @@ ONE_VARIANT_BYTES = 16 << 20
 
 # The resource fields the loader reads; other fields are never extracted.
 RESOURCE_FIELDS = ("struct<resourceType: variant, id: variant, gender: variant, "
-                   "code: variant, medicationCodeableConcept: variant>")
+                   "code: variant, medicationCodeableConcept: variant, onsetDateTime: variant>")
 
 PATIENT = "Patient"
 CONDITION = "Condition"
@@ -84,6 +84,7 @@ def _stage_fields(e: Column) -> Column:
         res.getField("medicationCodeableConcept").isNotNull().alias("med_present"),
         F.try_variant_get(res.getField("medicationCodeableConcept"), "$",
                           "struct<text: variant>").alias("med"),
+        F.try_variant_get(res.getField("onsetDateTime"), "$", "string").alias("onset"),
         res.getField("id").alias("id_v"),
         res.getField("gender").alias("gender_v"))
 
@@ -114,6 +115,7 @@ def _stage_label(e: Column) -> Column:
         patient_id.alias("patient_id"),
         gender.alias("gender"),
         F.when(is_condition, F.lit("condition")).when(is_medication, F.lit("medication")).alias("kind"),
+        F.when(is_condition, e.getField("onset")).alias("onset"),
         holder_present.alias("holder_present"),
         holder.isNull().alias("holder_not_object"),
         text_v.isNotNull().alias("text_present"),
@@ -134,6 +136,7 @@ def _stage_final(e: Column) -> Column:
         e.getField("patient_id").alias("patient_id"),
         e.getField("gender").alias("gender"),
         e.getField("kind").alias("kind"),
+        e.getField("onset").alias("onset"),
         F.when(text_is_string, e.getField("text_value")).alias("raw_label"),
         label_bad.alias("label_bad"))
 
@@ -309,6 +312,20 @@ def extract_conditions(parsed: DataFrame) -> DataFrame:
     return explode_facts(ok, "condition", "condition_text").drop("fact_index")
 
 
+def condition_onsets_by_month(parsed: DataFrame) -> DataFrame:
+    """Cases and distinct patients per condition and month of onset in the ok bundles.
+
+    The month is taken from the date as written; a missing or malformed date
+    gives a NULL month.  Patients without an id count as cases only.
+    """
+    cases = (parsed.where(F.col("status") == F.lit("ok"))
+             .select("owner_id", F.explode(fact_entries("condition")).alias("e"))
+             .select("owner_id", clean_text(F.col("e.raw_label")).alias("condition_text"),
+                     F.when(F.col("e.onset").rlike("^[0-9]{4}-(0[1-9]|1[0-2])"), F.substring("e.onset", 1, 7)).alias("month")))
+    per_patient = cases.groupBy("condition_text", "month", "owner_id").agg(F.count("*").alias("n"))
+    return per_patient.groupBy("condition_text", "month").agg(F.sum("n").alias("cases"), F.count("owner_id").alias("patients"))
+
+
 def extract_medications(parsed: DataFrame) -> DataFrame:
     ok = parsed.where(F.col("status") == F.lit("ok"))
     return explode_facts(ok, "medication", "medication_text").drop("fact_index")

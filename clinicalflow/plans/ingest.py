@@ -49,7 +49,7 @@ class IngestPlan:
     parsed: DataFrame         # latest parse of each landed pending name
     outcomes: DataFrame       # OUTCOME_COLUMNS
     tables: dict[str, DataFrame]  # the rows to add to each table; patients and facts with their file_name
-    rejects: DataFrame        # file_name, fetched_at, reason, size_bytes
+    rejects: DataFrame        # file_name, fetched_at, reason, content
     history: DataFrame        # file_name, run_at, outcome: what this run adds to the stored history
 
 
@@ -143,7 +143,7 @@ def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
     return IngestPlan(
         history=unrecorded(store, history, load_time, commits),
         pending=pending, parsed=parsed, outcomes=outcomes, tables=tables,
-        rejects=parsed.where(~is_ok).select("file_name", "fetched_at", "reason", "size_bytes"))
+        rejects=parsed.where(~is_ok).select("file_name", "fetched_at", "reason", F.col("rejected_content").alias("content")))
 
 
 def unrecorded(store: TableStore, history: DataFrame, load_time: dt.datetime, commits=None) -> DataFrame:
@@ -164,13 +164,6 @@ def write_core_batches(store: TableStore, run_id: str, tables: dict[str, DataFra
     store.commit(run_id, entries)
 
 
-def write_quarantine(store: TableStore, plan: IngestPlan, batch: str) -> None:
-    """Copy each rejected file's bytes and reason to ``<work>/quarantine/batch=<id>``."""
-    (plan.parsed.where(F.col("status") != F.lit("ok"))
-        .select("file_name", "fetched_at", "reason", F.col("rejected_content").alias("content"))
-        .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={batch}"))
-
-
 def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
                load_time: dt.datetime | None = None, names: DataFrame | None = None,
                run_id: str | None = None, outcomes_path: str | None = None,
@@ -191,11 +184,8 @@ def run_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
     outcomes = spark.read.parquet(result_path)
     ingested = outcomes.where(F.col("status") == F.lit("ok")).limit(1).count() > 0
 
-    write_quarantine(store, plan, run_id)
-    if on_write:
-        on_write("quarantine")
     tables = plan.tables if ingested else {}
-    write_core_batches(store, run_id, {**tables, "ingest_outcomes": plan.history}, on_write)
+    write_core_batches(store, run_id, {"quarantine": plan.rejects, **tables, "ingest_outcomes": plan.history}, on_write)
     return outcomes.select(*OUTCOME_COLUMNS)
 
 

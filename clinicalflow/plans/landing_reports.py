@@ -126,6 +126,13 @@ def extract_conditions(spark, root):
     return bundles.extract_conditions(_kept_parsed(spark, root))
 
 
+def condition_onsets_by_month(spark, root):
+    """When conditions began: cases and patients per condition and month, from every file's latest landing."""
+    ensure_checkpoint_dir(spark)
+    parsed = _latest_all(spark, root).select("status", "owner_id", "entries")
+    return bundles.condition_onsets_by_month(parsed.checkpoint())
+
+
 def extract_medications(spark, root):
     """Cleaned medication rows of each ingestible pending bundle."""
     return bundles.extract_medications(_kept_parsed(spark, root))

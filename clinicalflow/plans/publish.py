@@ -124,6 +124,12 @@ def _current_values(source: TableStore) -> dict[str, DataFrame]:
             "gender": gender}
 
 
+def _current_summaries(source: TableStore, load_time: dt.datetime | None) -> dict[str, DataFrame]:
+    """The current values as whole summary tables, stamped with the load time."""
+    ts = F.lit(load_time or current_load_time()).cast("timestamp")
+    return {summary: df.withColumn("data_inclusao", ts) for summary, df in _current_values(source).items()}
+
+
 def summaries_view(target: TableStore) -> DataFrame:
     """The three summary tables of ``target`` as (summary, label, count, data_inclusao)."""
     commits = target.commits()
@@ -179,13 +185,23 @@ def publish_aggregates(source: TableStore, target: TableStore,
 def replace_summaries(source: TableStore, target: TableStore,
                       load_time: dt.datetime | None = None) -> DataFrame:
     """Rewrite all three summaries to exactly the current values (NULL gender kept)."""
-    ts = F.lit(load_time or current_load_time()).cast("timestamp")
-    new_versions = {summary: df.withColumn("data_inclusao", ts)
-                    for summary, df in _current_values(source).items()}
-    _commit_summaries(target, new_versions)
+    _commit_summaries(target, _current_summaries(source, load_time))
     return summaries_view(target)
 
 
+def replace_all(source: TableStore, target: TableStore, load_time: dt.datetime | None = None) -> dict[str, int]:
+    """Replace core tables and summaries of ``target`` in one commit; return the rows of each core table.
+
+    Raises if the source fails an integrity check; the target then stays as it was.
+    """
+    if _validation_failed(source):
+        raise ValueError("the stored tables fail an integrity check; nothing was published")
+    run_id = uuid.uuid4().hex
+    written = _write_core(source, target, run_id)
+    _commit_summaries(target, _current_summaries(source, load_time), run_id, tuple(written))
+    return written
+
+
 # -- jobs over a folder of stored tables --------------------------------------
 
 def _stores(spark: SparkSession, root: str, job: str) -> tuple[TableStore, TableStore]:

@@ -32,6 +32,9 @@ STREAM_ARRIVALS = _schema(("file_name", StringType()), ("fetched_at", TimestampT
 # Rows of the core tables that were taken out because they failed an integrity check.
 SET_ASIDE_ROWS = _schema(("check_name", StringType()), ("id", LongType()), ("patient_id", StringType()),
                          ("value", StringType()), ("data_inclusao", TimestampType()))
+# Landed files that could not be ingested, with the first reason that applied.
+QUARANTINE = _schema(("file_name", StringType()), ("fetched_at", TimestampType()), ("reason", StringType()),
+                     ("content", BinaryType()))
 # Which bytes of a file the stored facts come from, and the ids of those facts: as many from the first one on.
 FILE_FACTS = _schema(("file_name", StringType()), ("content_sha256", StringType()),
                      ("first_condition_id", LongType()), ("conditions", LongType()),
@@ -56,6 +59,7 @@ TABLES = {
     "ingest_outcomes": INGEST_OUTCOMES,
     "stream_arrivals": STREAM_ARRIVALS,
     "set_aside_rows": SET_ASIDE_ROWS,
+    "quarantine": QUARANTINE,
     "file_facts": FILE_FACTS,
     "label_counts": LABEL_COUNTS,
     "daily_patients": DAILY_PATIENTS,

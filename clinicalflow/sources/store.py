@@ -148,6 +148,20 @@ class TableStore:
                 .write.mode("overwrite").parquet(cache)
         return int(top)
 
+    def unread_folders(self) -> list[str]:
+        """Folders that may hold rows the current tables no longer have.
+
+        Earlier versions of a table stay readable until their folders are
+        removed.  Whoever has to destroy data for good removes these.
+        """
+        commits, folders = self.commits(), [f"{self.work_dir}/runs"]
+        for name in sorted({c.table_name for c in commits}):
+            parts = self.parts(name, commits)
+            folders += [self.batch_path(name, c.batch) for c in commits if c.table_name == name and c.batch not in parts]
+            if self.base_dir and None not in parts:
+                folders.append(f"{self.base_dir}/{name}.parquet")
+        return folders
+
     def committed_runs(self) -> set[str]:
         return {c.run_id for c in self.commits()}
 

@@ -90,11 +90,9 @@ def ingest_micro_batch(store: TableStore, batch: DataFrame, run_id: str,
     run_at = F.lit(load_time).cast("timestamp").alias("run_at")
     history = rated.where(F.col("stream_status") != F.lit("skipped")).select(
         "file_name", run_at, F.coalesce("reason", F.lit("ok")).alias("outcome")).distinct()
-    rejects = rated.where(F.col("stream_status").isin("error", "no_patient"))
-    (rejects.select("file_name", "fetched_at", "reason", "size_bytes",
-                    F.col("rejected_content").alias("content"))
-        .write.mode("overwrite").parquet(f"{store.work_dir}/quarantine/batch={run_id}"))
-    write_core_batches(store, run_id, {**tables, "stream_arrivals": outcomes, "ingest_outcomes": history}, on_write)
+    rejects = rated.where(F.col("stream_status").isin("error", "no_patient")).select(
+        "file_name", "fetched_at", "reason", F.col("rejected_content").alias("content"))
+    write_core_batches(store, run_id, {"quarantine": rejects, **tables, "stream_arrivals": outcomes, "ingest_outcomes": history}, on_write)
 
 
 def _query_id(spark: SparkSession, checkpoint: str) -> str:
