@@ -143,8 +143,19 @@ class WordEncoder:
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+        self.letters = self._for_letters(json.loads(tokenizer_json))
         self.ids: dict[bytes, bytes] = {}
 
+    def _for_letters(self, parts: dict):
+        """The tokenizer without its normalisation, which plain letters in lower case don't need, if that gives the same ids."""
+        from tokenizers import Tokenizer
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        parts |= {"normalizer": None, "post_processor": None, "added_tokens": [],
+                  "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}
+        sample, short = "the quick zxqj \u00e9t\u00e9 \u00f8re na\u00efvet\u00e9", Tokenizer.from_str(json.dumps(parts))
+        same = self.folds and short.encode(sample, add_special_tokens=False).ids == self.encode(sample)
+        return short if same else self.tokenizer
+
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -153,7 +164,9 @@ class WordEncoder:
         plain = [p for p in parts if _PLAIN_LETTERS.fullmatch(p)] if self.ends.any() else []
         for start in range(0, len(plain), 50_000):
             some = plain[start:start + 50_000]
-            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids, np.uint32)
+            text = b" ".join(some).decode()
+            text = text.lower() if self.folds else text
+            ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             stops = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             if len(stops) == len(some):
                 data = ids.tobytes()
