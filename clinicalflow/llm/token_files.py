@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,6 @@ FILE_SCHEMA = ("shard long, n_tokens long, doc_ids array<long>, lengths array<lo
 SHARD_TOKENS = 2 << 20
 CACHED_WORDS = 900_000
 
-# Marks that follow words; a tokenizer that splits there needn't see each word with each of them.
-MARKS = ".,!?;:#*%)"
 # UTF-8 of the letters A to Z and U+00C0 to U+023F, which no normalisation changes but lower-casing; not U+0130, which that splits.
 _PLAIN_LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc8][\x80-\xbf])+")
 
@@ -53,7 +52,7 @@ class WaveletMatrix:
             planes.append(np.packbits(bit).tobytes())
             ones.append(int(np.count_nonzero(bit)))
             if level:
-                tokens = np.concatenate([tokens[~bit], tokens[bit]])
+                tokens = tokens[np.concatenate([np.flatnonzero(~bit), np.flatnonzero(bit)])]
         return cls(len(tokens), ones, planes)
 
     def _rank(self, plane: int, end: int) -> int:
@@ -115,8 +114,8 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             bit = np.unpackbits(self.planes[level], count=self.length).view(bool)
             upper = np.empty_like(out)
-            upper[~bit] = out[:self.zeros[level]]
-            upper[bit] = out[self.zeros[level]:] | (1 << (len(self.planes) - 1 - level))
+            upper[np.flatnonzero(~bit)] = out[:self.zeros[level]]
+            upper[np.flatnonzero(bit)] = out[self.zeros[level]:] | (1 << (len(self.planes) - 1 - level))
             out = upper
         return out
 
@@ -136,41 +135,60 @@ class WordEncoder:
         if any(self.encode(f"The{space}cat ") != alone("The", "cat") for space in " \n\t"):
             raise ValueError("the tokenizer joins characters across white space")
         self.folds = '"Lowercase"' in tokenizer_json and self.encode("<|A|>") == self.encode("<|a|>")
-        cuts = all(self.encode(f"the{m}{n}") == alone("the", m + n) for m in MARKS for n in MARKS)
-        self.marks = MARKS.encode() if cuts else b"\n"  # no word ends in a line break
+        # A tokenizer that splits before the marks after a word needn't see each word with each of them.
+        cuts = all(self.encode(f"the{m}{n}") == alone("the", m + n) for m in punctuation for n in punctuation)
+        self.marks = punctuation.encode() if cuts else b"\n"  # no word ends in a line break
         # In a vocabulary that marks word ends, the ids of many words can be told apart in one text.
         suffix = model.get("end_of_word_suffix")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+            self.plain = self._without_patterns(tokenizer_json, [t.removesuffix(suffix) for t in model["vocab"]])
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_parts(self, parts: list[bytes]) -> None:
-        """Look up parts of words in the tokenizer; plain letters are one piece for it, so many of them can share a text."""
-        plain = [p for p in parts if _PLAIN_LETTERS.fullmatch(p)] if self.ends.any() else []
-        for start in range(0, len(plain), 50_000):
-            some = plain[start:start + 50_000]
-            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids, np.uint32)
+    def _without_patterns(self, tokenizer_json: str, vocabulary: list[str]):
+        """The tokenizer without its search for pieces, which plain words in lower case don't need, if both agree on such words."""
+        from tokenizers import Tokenizer, pre_tokenizers as pieces
+        plain = Tokenizer.from_str(tokenizer_json)
+        plain.normalizer = None
+        plain.pre_tokenizer = pieces.Sequence([pieces.WhitespaceSplit(), pieces.ByteLevel(add_prefix_space=False, use_regex=False)])
+        sample = " ".join([word for word in vocabulary if word.isascii() and word.isalpha()][::10] + ["\u00e9t\u00e9", "\u0161\u0142o"])
+        sample = sample.lower() if self.folds else sample
+        return plain if plain.encode(sample, add_special_tokens=False).ids == self.encode(sample) else self.tokenizer
+
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """Look up words of plain letters, each one piece for the tokenizer, so that many can share a text; return those left over."""
+        for start in range(0, len(words), 50_000):
+            some = words[start:start + 50_000]
+            text = b" ".join(some).decode()
+            ids = self.plain.encode_batch_fast([text.lower() if self.folds else text], add_special_tokens=False)[0].ids
+            ids = np.array(ids, np.uint32)
             stops = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
-            if len(stops) == len(some):
-                data = ids.tobytes()
-                self.ids.update(zip(some, (data[a:b] for a, b in zip([0, *stops], stops))))
-        rest = [p for p in parts if p not in self.ids]
-        for part, encoding in zip(rest, self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False)):
-            self.ids[part] = np.array(encoding.ids, np.uint32).tobytes()
+            if len(stops) != len(some):
+                return words[start:]
+            data = ids.tobytes()
+            self.ids.update(zip(some, [data[a:b] for a, b in zip([0, *stops], stops)]))
+        return []
 
     def _learn(self, words: set[bytes]) -> None:
-        ids, stems = self.ids, {}
+        ids, plain, other, marked = self.ids, set(), set(), {}
         for word in words:
             stem = word.rstrip(self.marks)
-            if len(stem) < len(word) and _PLAIN_LETTERS.fullmatch(stem):
-                stems[word] = stem
-        parts = words.difference(stems).union(stems.values(), (word[len(stem):] for word, stem in stems.items()))
-        self._encode_parts(list(parts.difference(ids)))
-        ids.update([(word, ids[stem] + ids[word[len(stem):]]) for word, stem in stems.items()])
+            if stem.isalpha() or _PLAIN_LETTERS.fullmatch(stem):
+                plain.add(stem)
+                if len(stem) < len(word):
+                    marked[word] = stem
+            else:
+                other.add(word)
+        other.update([word[len(stem):] for word, stem in marked.items()])
+        new = list(plain.difference(ids))
+        rest = [*(self._encode_plain(new) if self.ends.any() else new), *other.difference(ids)]
+        for part, encoding in zip(rest, self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False)):
+            ids[part] = np.array(encoding.ids, np.uint32).tobytes()
+        ids.update(zip(marked, [ids[stem] + ids[word[len(stem):]] for word, stem in marked.items()]))
 
     def _words(self, text: bytes) -> list[bytes]:
         # Special tokens are matched as written, and a capital before a combining mark (U+0300 on) may compose otherwise.
@@ -182,10 +200,15 @@ class WordEncoder:
         if len(self.ids) > CACHED_WORDS:  # the half met first stays; frequent words are met early
             self.ids = dict(islice(self.ids.items(), len(self.ids) // 2))
         split = [self._words((t or "").encode()) for t in texts]
-        if unknown := set().union(*split).difference(self.ids):
-            self._learn(unknown)
         known, end = self.ids, np.array([end_id], np.uint32).tobytes()
-        found = [b"".join([known[word] for word in words]) + end for words in split]
+        found = [list(map(known.get, words)) for words in split]
+        unknown = [[at for at, ids in enumerate(part) if ids is None] for part in found]
+        if new := {words[at] for words, places in zip(split, unknown) for at in places}:
+            self._learn(new)
+            for words, part, places in zip(split, found, unknown):
+                for at in places:
+                    part[at] = known[words[at]]
+        found = [b"".join(ids) + end for ids in found]
         return np.frombuffer(b"".join(found), np.uint32), np.array([len(ids) // 4 for ids in found], np.int64)
 
 
