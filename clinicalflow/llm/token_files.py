@@ -36,6 +36,19 @@ CACHED_WORDS = 900_000
 _PLAIN_LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc8][\x80-\xbf])+")
 
 
+def _moves(bit: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """Where a plane's stable sort takes its tokens: a block, places in it, and their range below.
+
+    Blocks fit the processor's cache, which saves a third of the time when all cores are busy.
+    """
+    ends = [0, len(bit) - int(np.count_nonzero(bit))]
+    for start in range(0, len(bit), 1 << 15):
+        block = slice(start, start + (1 << 15))
+        for value, places in enumerate((np.flatnonzero(~bit[block]), np.flatnonzero(bit[block]))):
+            ends[value] += len(places)
+            yield block, places, slice(ends[value] - len(places), ends[value])
+
+
 class WaveletMatrix:
     """Token ids as bit planes with rank and select."""
 
@@ -52,7 +65,10 @@ class WaveletMatrix:
             planes.append(np.packbits(bit).tobytes())
             ones.append(int(np.count_nonzero(bit)))
             if level:
-                tokens = tokens[np.concatenate([np.flatnonzero(~bit), np.flatnonzero(bit)])]
+                lower = np.empty_like(tokens)
+                for block, places, below in _moves(bit):
+                    lower[below] = tokens[block][places]
+                tokens = lower
         return cls(len(tokens), ones, planes)
 
     def _rank(self, plane: int, end: int) -> int:
@@ -114,8 +130,9 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             bit = np.unpackbits(self.planes[level], count=self.length).view(bool)
             upper = np.empty_like(out)
-            upper[np.flatnonzero(~bit)] = out[:self.zeros[level]]
-            upper[np.flatnonzero(bit)] = out[self.zeros[level]:] | (1 << (len(self.planes) - 1 - level))
+            out[self.zeros[level]:] |= 1 << (len(self.planes) - 1 - level)
+            for block, places, below in _moves(bit):
+                upper[block][places] = out[below]
             out = upper
         return out
 

@@ -11,7 +11,8 @@ from clinicalflow.llm.token_files import WaveletMatrix, WordEncoder, written_and
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 TEXTS = ["Hello, World!", "don't 'S x'll ÀÉ é ΑΣ ΑΣ. σ", None, "", " \n\t", "<|endoftext|> a<|endoftext|>B <|ENDOFTEXT|>", "a b c \x1c\x85d",
-         "12 345 $$$,a.b", "日本語 text 🙂👍🏽", "́accent ́", "İI ıi ǅ", "x" * 3000]
+         "12 345 $$$,a.b", "日本語 text 🙂👍🏽", "́accent ́", "İI ıi ǅ", "x" * 3000,
+         "the'' a.b', \u00e9t\u00e9!? <|the|>, #tag() it's. IT'S' a&& b$ \u0160\u0142o- --- ...a _b_ 'tis' the\u2019s,"]
 
 
 @pytest.mark.parametrize("top", [1, 2, 300, 70_000])
@@ -29,6 +30,12 @@ def test_wavelet_matrix_answers(top):
             matrix.find(token, len(places))
 
 
+def test_wavelet_matrix_of_many_blocks():
+    tokens = np.random.default_rng(1).integers(0, 49_000, 100_001).astype(np.uint16)
+    matrix = WaveletMatrix.of(tokens)
+    assert (matrix.tokens() == tokens).all() and all(matrix[i] == tokens[i] for i in range(0, 100_001, 999))
+
+
 def test_words_encode_like_whole_texts():
     with open(PATH, encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
