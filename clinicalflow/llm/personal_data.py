@@ -240,6 +240,6 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Personal data per document: counts of the strict spans, their digest, and all spans."""
     docs = read(spark, root, "documents")
     found = find_personal_data(docs, learn(docs))
-    counts = [F.size(F.filter("strict", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    counts = [F.expr(f"cast(size(filter(strict, x -> x.kind = {i})) as long)").alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("strict")), 256).alias("base_sha256"),
                         span_list(F.concat("strict", "added")).alias("spans"))

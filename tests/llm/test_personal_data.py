@@ -1,11 +1,12 @@
 """Personal data in made-up texts; none of the addresses and numbers is real."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from clinicalflow.llm.personal_data import find_personal_data, learn, redact, span_list
+from clinicalflow.llm.personal_data import find_personal_data, learn, personal_data_in_documents, redact, span_list
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -72,3 +73,11 @@ def test_finds_loose_forms_that_are_rare_in_the_corpus(spark):
     texts = {x.doc_id: x.text for x in redact(found).where("doc_id >= 7000").collect()}
     assert texts == {7000: "write to [email] today", 7001: "or call [phone] now", 7002: "it was 2021-03-14 then"}
     assert not found.where("doc_id < 7000 and size(added) > 0").count()
+
+
+def test_counts_and_digest_of_each_document(spark, tmp_path):
+    texts = [None, "no numbers", "1.2.3.4 and 5.6.7.8, card 4111111111111111", "+1 (555) 010-9999 or a@b.c", *made_up_texts()[:100]]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256) for r in personal_data_in_documents(spark, str(tmp_path)).collect()}
+    spans = [expected(t) for t in texts]
+    assert got == {i: (*[len(re.findall(f"{k}:", s)) for k in PATTERNS], hashlib.sha256(s.encode()).hexdigest()) for i, s in enumerate(spans)}
