@@ -4,13 +4,15 @@ import datetime as dt
 import random
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from clinicalflow import schemas
 from clinicalflow.operators import sketches
 from clinicalflow.operators.cohorts import Has, cohort_by_expression
 from clinicalflow.operators.counts import ingest_sessions
-from clinicalflow.operators.patterns import conditions_occurring_together, same_person_candidates
+from clinicalflow.operators.patterns import conditions_occurring_together, same_person_candidates, set_signatures
 
 T = dt.datetime(2025, 1, 1)
 
@@ -45,6 +47,24 @@ def test_similar_ids(made_up):
     assert len(found) == len(set(found)) and set(found) == expected and expected
 
 
+def test_alike_sets_share_a_signature_and_others_seldom_do():
+    # Made-up sets of facts, each followed by one that lacks or has a few others.
+    r = np.random.default_rng(5)
+    labels = r.integers(-(1 << 63), (1 << 63) - 1, 1500)
+    sets = []
+    for size in r.integers(5, 90, 400):
+        one = set(r.choice(labels, size, replace=False).tolist())
+        sets += [one, set(sorted(one)[r.integers(0, size // 8 + 1):]) | set(r.choice(labels, r.integers(0, size // 12 + 1)).tolist())]
+    sets = [s for s in sets if len(s) >= 5]
+    batch = pd.DataFrame({"set": range(len(sets)), "facts": [np.array(sorted(s)) for s in sets]})
+    met = set()
+    for _, own in pd.concat(set_signatures(80, 5)([batch])).groupby("signature")["set"]:
+        met |= set(combinations(sorted(own), 2))
+    alike = {(a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * 80}
+    assert len(alike) > 200 and alike <= met
+    assert len(met - alike) < len(sets) ** 2 / 2 * 0.01
+
+
 def test_frequent_sets(made_up):
     sets, facts = made_up
     own = [{text for kind, text in s if kind == "condition"} for s in sets.values()]
