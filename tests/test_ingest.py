@@ -83,6 +83,23 @@ def test_batches_equal_one_run(spark, scratch, batch_size):
     assert snapshot(many) == snapshot(one)
 
 
+@pytest.mark.parametrize("read_ahead", [3, 500])
+def test_many_batches_take_few_spark_jobs_and_a_commit_each(spark, scratch, read_ahead):
+    listing, landed = golden_tables(spark)
+    one = TableStore(spark, work_dir=f"{scratch}/one")
+    run_ingest(one, listing, landed, T)
+    many, writes = TableStore(spark, work_dir=f"{scratch}/many"), []
+    rows = run_ingest_in_batches(many, listing, landed, T, 1, on_write=writes.append, read_ahead=read_ahead).collect()
+    assert snapshot(many) == snapshot(one)
+    assert len(writes) == len(set(writes)) * -(-len(rows) // read_ahead)
+    log = many.commits()
+    assert len({c.seq for c in log}) == len({c.run_id for c in log}) == len(rows) == 11
+    # Each commit adds the next names to the ledger, so that all earlier ones are complete.
+    ledger = [{r.file_name for r in many.read("processed_files", many.commits(until=n)).collect()} for n in range(12)]
+    ok = sorted(ledger[-1])
+    assert len(ok) == 5 and all(found == set(ok[:len(found)]) for found in ledger) and {len(found) for found in ledger} == set(range(6))
+
+
 @pytest.mark.parametrize("stop_after", ["quarantine", "patients", "conditions", "medications"])
 def test_stopped_run_then_rerun_equals_one_run(spark, scratch, stop_after):
     listing, landed = golden_tables(spark)
