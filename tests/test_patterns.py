@@ -6,13 +6,15 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from clinicalflow import schemas
 from clinicalflow.operators import sketches
 from clinicalflow.operators.cohorts import Has, cohort_by_expression
 from clinicalflow.operators.counts import ingest_sessions
-from clinicalflow.operators.patterns import conditions_occurring_together, same_person_candidates, set_signatures
+from clinicalflow.operators.patterns import (conditions_occurring_together, count_together, pack_patients, same_person_candidates,
+                                             set_signatures)
 
 T = dt.datetime(2025, 1, 1)
 
@@ -84,6 +86,17 @@ def test_frequent_sets(made_up):
     assert conditions_occurring_together(facts["condition"].limit(0)).count() == 0
 
 
+def test_packed_patients_are_counted_together():
+    # Made-up patients in batches that don't fill whole bytes; "other" is none of the wanted texts.
+    r, texts = random.Random(6), ["a", "b", "c", "d"]
+    batches = [[[t for t in [*texts, "other"] if r.random() < 0.6] for _ in range(n)] for n in (1, 13, 40)]
+    packed = pack_patients(texts)(pa.RecordBatch.from_pydict({"texts": pa.array(own, pa.list_(pa.string()))}) for own in batches)
+    groups = list(combinations(range(4), 3))
+    rows = pd.concat(count_together(groups, 4)(batch.to_pandas() for batch in packed))
+    expected = [sum({texts[n] for n in group} <= set(own) for own in sum(batches, [])) for group in groups]
+    assert rows["number"].tolist() == [0, 1, 2, 3] and rows["patients"].tolist() == expected
+
+
 def test_cohort_expressions(spark, made_up):
     sets, facts = made_up
     patients = spark.createDataFrame([(p, "male", T) for p in [*sets, "p01", "new", None]], schemas.PATIENTS)
