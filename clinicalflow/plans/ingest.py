@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clinicalflow.operators.bundles import explode_facts, with_fact_counts
+from clinicalflow.operators.bundles import explode_facts, with_only_facts
 from clinicalflow.operators.merge import exclusive_prefix_sums, new_patients
 from clinicalflow.session import configure, current_load_time, ensure_checkpoint_dir
 from clinicalflow.schemas import TABLES
@@ -122,7 +122,7 @@ def plan_ingest(store: TableStore, listing: DataFrame, landed: DataFrame,
         pending = pending.join(names.select("file_name"), "file_name", "left_semi")
     pending = pending.checkpoint(eager=True)
 
-    parsed = with_fact_counts(latest_parsed(landed, pending)).checkpoint(eager=True)
+    parsed = latest_parsed(landed, pending, with_only_facts).checkpoint(eager=True)
     ok = parsed.where(F.col("status") == F.lit("ok"))
     tables, added_files = merge_ok_files(store, ok, load_time, ("file_name",), commits)
 

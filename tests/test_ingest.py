@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bundles import FETCHED, golden_tables, doc, patient, condition
+from clinicalflow.operators.bundles import explode_facts, parse_bundles, with_only_facts
 from clinicalflow.plans.ingest import run_ingest, run_ingest_in_batches, store_row_counts
 from clinicalflow.sources.store import TableStore
 from clinicalflow.streaming.ingest_stream import run_ingest_stream
@@ -56,6 +57,16 @@ def test_golden_ingest_and_rerun(spark, scratch):
     assert snapshot(store) == tables
 
 
+def test_entries_without_a_label_are_left_out_before_rows_are_shuffled(spark):
+    parsed = parse_bundles(golden_tables(spark)[1]).cache()
+    short = with_only_facts(parsed).cache()
+    entries = short.selectExpr("inline(entries)")
+    assert entries.columns == ["position", "kind", "raw_label"] and entries.where("kind is null or raw_label is null").count() == 0
+    for kind in ("condition", "medication"):
+        rows = lambda df: sorted(map(str, explode_facts(df.where("status = 'ok'"), kind, "text").collect()))
+        assert rows(short) == rows(parsed) != []
+
+
 def test_ids_continue_stored_sequence(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     store = TableStore(spark, base_dir=root, work_dir=scratch)
