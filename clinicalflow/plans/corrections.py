@@ -18,7 +18,7 @@ from clinicalflow.operators.bundles import parse_bundles, with_fact_counts
 from clinicalflow.plans.ingest import merge_ok_files
 from clinicalflow.schemas import FACT_TABLES
 from clinicalflow.session import configure, current_load_time, ensure_checkpoint_dir
-from clinicalflow.sources.landing import spread
+from clinicalflow.sources.landing import join_keys, landings_of
 from clinicalflow.sources.store import TableStore
 
 ID_COLUMNS = {"condition": ("first_condition_id", "conditions"), "medication": ("first_medication_id", "medications")}
@@ -27,12 +27,12 @@ ID_COLUMNS = {"condition": ("first_condition_id", "conditions"), "medication": (
 def changed_files(landed: DataFrame, origins: DataFrame) -> DataFrame:
     """The latest accepted landing, parsed, of each file in ``origins`` whose bytes are others than stored.
 
-    Only files that landed more than once are read.  Of different bytes landed
-    at one time, those with the higher hash count as later.
+    Only the files that landed with other bytes are parsed, with all their
+    landings.  Of different bytes landed at one time, those with the higher hash
+    count as later.
     """
-    again = landed.groupBy("file_name").agg(F.count("*").alias("_n")).where("_n > 1")
     known = origins.select("file_name", F.col("content_sha256").alias("_stored"))
-    rows = spread(landed).join(again.join(known, "file_name").select("file_name"), "file_name", "left_semi")
+    rows = landings_of(landed, lambda meta: meta.join(known, "file_name").where(F.col("content_sha256") != F.col("_stored")))
     parsed = with_fact_counts(parse_bundles(rows)).where("status = 'ok'").checkpoint()
     last = parsed.groupBy("file_name").agg(F.max(F.struct("fetched_at", "content_sha256")).alias("_last"))
     last = last.join(known, "file_name").where(F.col("_last.content_sha256") != F.col("_stored"))
@@ -44,7 +44,7 @@ def stored_facts(store: TableStore, kind: str, origins: DataFrame, commits=None)
     """The facts of one kind that the files in ``origins`` gave: file_name and the stored columns."""
     first, count = (F.col(c) for c in ID_COLUMNS[kind])
     ids = origins.where(count > 0).select("file_name", F.explode(F.sequence(first, first + count - 1)).alias("id"))
-    return store.read(FACT_TABLES[kind][0], commits).join(ids, "id")
+    return join_keys(store.read(FACT_TABLES[kind][0], commits), ids, "id")
 
 
 def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -75,15 +75,15 @@ def apply_changed_bundles(store: TableStore, landed: DataFrame, load_time: dt.da
     changed = changed_files(landed, origins).checkpoint()
     names = changed.select("file_name")
     tables, _ = merge_ok_files(store, changed, load_time or current_load_time(), ("file_name",), commits)
-    replaced = origins.join(names, "file_name", "left_semi")
+    replaced = origins.join(names, "file_name", "left_semi").checkpoint()
     old, new, written = None, None, {}
     for kind, (table, text) in FACT_TABLES.items():
         columns = ["file_name", F.lit(kind).alias("kind"), "patient_id", F.col(text).alias("text")]
-        gone = stored_facts(store, kind, replaced, commits)
+        gone = stored_facts(store, kind, replaced, commits).checkpoint()
         added = tables[table].select(*columns)
         old = gone.select(*columns) if old is None else old.unionByName(gone.select(*columns))
         new = added if new is None else new.unionByName(added)
-        kept = store.read(table, commits).join(gone.select("id"), "id", "left_anti")
+        kept = join_keys(store.read(table, commits), gone.select("id"), "id", "left_anti")
         written[table] = kept.unionByName(tables[table].select(*kept.columns))
     # Before the tables are replaced, what they are compared with has to be stored.
     report = names.join(changed.select("file_name", F.col("owner_id").alias("patient_id")), "file_name").join(

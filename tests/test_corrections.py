@@ -9,6 +9,7 @@ from clinicalflow import schemas
 from clinicalflow.plans import history, repair
 from clinicalflow.plans.corrections import apply_changed_bundles
 from clinicalflow.plans.ingest import run_ingest
+from clinicalflow.sources.landing import landings_of
 from clinicalflow.sources.store import TableStore
 
 T0, T1, T2, T3 = (dt.datetime(2025, 1, day) for day in (1, 2, 3, 4))
@@ -78,6 +79,18 @@ def test_facts_follow_changed_bundles(spark, scratch):
     assert again == {key: (count, 0) for key, (count, _) in counts.items()} and store.commits() == commits
 
 
+def test_landings_of_chosen_files_are_found_without_moving_the_others(spark, scratch):
+    names = ["a", "b", "a", "c", "c"]
+    made_up = [(n, T0 + dt.timedelta(hours=i), bytearray(b"same" if n == "c" else f"{n}{i}".encode())) for i, n in enumerate(names)]
+    spark.createDataFrame(made_up, schemas.BUNDLE_FILES).write.parquet(f"{scratch}/landed")
+    landed = spark.read.parquet(f"{scratch}/landed")
+    changed = lambda meta: meta.groupBy("file_name").agg(F.count_distinct("content_sha256").alias("n")).where("n > 1")
+    for most, join in ((10, "BroadcastHashJoin"), (0, "Join")):
+        found = landings_of(landed, changed, most)
+        assert sorted((r.file_name, bytes(r.content)) for r in found.collect()) == [("a", b"a0"), ("a", b"a2")]
+        assert join in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ids_taken_out_are_not_given_again(spark, scratch):
     store = TableStore(spark, work_dir=scratch)
     for name, values in {"patients": [("p1", "male", T0)], "conditions": [(1, "p1", "Flu", T0), (9, "gone", "Flu", T0)], "medications": []}.items():
