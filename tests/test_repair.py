@@ -50,6 +50,18 @@ def test_blocking_rows_are_set_aside_and_the_rest_can_be_published(spark, scratc
     assert store.commits() == commits
 
 
+def test_facts_meet_only_the_ids_of_no_patient(spark, scratch, monkeypatch):
+    store = made_up_store(spark, scratch)
+    facts = {kind: store.read(f"{kind}s") for kind in ("condition", "medication")}
+    orphans = repair.orphan_ids(store.read("patients"), facts)
+    assert sorted(r.patient_id for r in orphans.collect()) == ["", "P1", "gone"]
+    found = lambda: repair.rows_to_set_aside(store.read("patients"), facts, orphans)
+    few = found()
+    assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(repair, "BROADCAST_ORPHANS", 0)
+    assert sorted(found().collect(), key=str) == sorted(few.collect(), key=str) and few.count() == 8
+
+
 def test_kept_and_set_aside_rows_add_up(spark, data_dir, scratch):
     store = TableStore(spark, base_dir=f"{data_dir}/odd", work_dir=f"{scratch}/store")
     before = {name: store.read(name).count() for name in CORE}
