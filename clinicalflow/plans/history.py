@@ -2,6 +2,8 @@
 
 Two versions of a table share most of their batches.  Only the batches that one
 of them has alone are read, so after an append the cost is that of the new rows.
+A repair rewrites whole tables, but stores the rows that it took out: these are
+read instead.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicalflow.plans.repair import rows_taken_out
 from clinicalflow.session import configure
 from clinicalflow.sources.store import TableStore
 
@@ -19,8 +22,32 @@ VALUES = {"patients": "gender", "conditions": "condition_text", "medications": "
 COUNTED = {"conditions": "conditions", "medications": "medications", "gender": "patients"}
 
 
+def _steps(store: TableStore, table: str, first: int, last: int) -> list[tuple[DataFrame, int]] | None:
+    """What each commit after ``first`` up to ``last`` added (1) or took out (-1); None if one of them doesn't tell."""
+    commits, steps = store.commits(until=last), []
+    set_aside = {c.run_id: c.batch for c in commits if c.table_name == "set_aside_rows" and c.mode == "append"}
+    for c in commits:
+        if c.table_name == table and c.seq > first:
+            if c.mode == "replace" and c.run_id not in set_aside:
+                return None
+            steps.append((store.read_batch(table, c.batch), 1) if c.mode != "replace" else
+                         (rows_taken_out(store, table, set_aside[c.run_id]), -1))
+    return steps
+
+
 def signed_rows(store: TableStore, table: str, before: int, after: int) -> DataFrame | None:
-    """Rows of the batches that only one version has, with ``copies`` 1 (after) or -1 (before); None if all are shared."""
+    """Rows added or taken out in between, with ``copies`` 1 or -1; None if both versions have the same batches.
+
+    Where a table was replaced by other means than a repair, these are all rows
+    of the batches that only one version has.
+    """
+    steps = _steps(store, table, *sorted((before, after)))
+    if steps is not None:
+        found = None
+        for rows, sign in steps:
+            rows = rows.withColumn("copies", F.lit(sign if before <= after else -sign).cast("long"))
+            found = rows if found is None else found.unionByName(rows)
+        return found
     old, new = (store.parts(table, store.commits(until=seq)) for seq in (before, after))
     found = None
     for parts, sign in (([p for p in new if p not in old], 1), ([p for p in old if p not in new], -1)):

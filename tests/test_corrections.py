@@ -98,3 +98,22 @@ def test_ids_taken_out_are_not_given_again(spark, scratch):
     store.commit("seed", [(name, "seed", "append") for name in ("patients", "conditions", "medications")])
     repair.repair_before_publish(store)
     assert store.read("conditions").count() == 1 and store.max_id("conditions") == 9
+
+
+def test_changes_by_a_repair_are_read_from_the_rows_it_took_out(spark, scratch):
+    store = TableStore(spark, work_dir=scratch)
+    stored = {"patients": [("p1", "male", T0), (None, "male", T0), (None, "male", T0)], "medications": [(1, "p1", "Drug", T0)],
+              "conditions": [(1, "p1", "Flu", T0), (2, "gone", "Flu", None), (3, None, None, T0)]}
+    for name, values in stored.items():
+        store.write_batch(name, spark.createDataFrame(values, schemas.TABLES[name]), "seed")
+    store.commit("seed", [(name, "seed", "append") for name in stored])
+    repair.repair_before_publish(store)
+    expected = [("conditions", 2, "gone", "Flu", None, 1), ("conditions", 3, None, None, T0, 1), ("patients", None, None, "male", T0, 2)]
+    for before, after, change in ((1, 2, "removed"), (2, 1, "added")):
+        changes = history.table_changes(store, before, after)
+        assert rows(changes.drop("change")) == sorted(expected, key=str)
+        assert {r.change for r in changes.collect()} == {change}
+        assert not [path for path in changes.inputFiles() if "/set_aside_rows/" not in path]
+    added = history.table_changes(store, 0, 2)
+    assert rows(added.select("table_name", "id", "change")) == sorted(
+        [("conditions", 1, "added"), ("medications", 1, "added"), ("patients", None, "added")], key=str)
